@@ -5,26 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Reading order: newest window first; ties broken so the choice never
-#: depends on file or partition order.
-READING_ORDER: tuple[Column, ...] = (
-    F.col("ts").desc_nulls_last(),
-    F.col("sample_count").desc_nulls_last(),
-    F.col("building_id").asc_nulls_last(),
-    F.col("created_at").desc_nulls_last(),
-    F.col("avg_value").desc_nulls_last(),
-)
-
-#: Reading order with the sensor type as the second key, for "newest reading
-#: of any sensor type" questions.
-READING_ORDER_ANY_SENSOR: tuple[Column, ...] = (
-    F.col("ts").desc_nulls_last(),
-    F.col("sensor_type").asc_nulls_last(),
-    F.col("sample_count").desc_nulls_last(),
-    F.col("building_id").asc_nulls_last(),
-    F.col("created_at").desc_nulls_last(),
-    F.col("avg_value").desc_nulls_last(),
-)
+
+def reading_order() -> tuple[Column, ...]:
+    """Reading order: newest window first, ties broken so the choice never
+    depends on file or partition order."""
+    return (
+        F.col("ts").desc_nulls_last(),
+        F.col("sample_count").desc_nulls_last(),
+        F.col("building_id").asc_nulls_last(),
+        F.col("created_at").desc_nulls_last(),
+        F.col("avg_value").desc_nulls_last(),
+    )
+
+
+def reading_order_any_sensor() -> tuple[Column, ...]:
+    """Reading order with the sensor type as second key, for "newest reading
+    of any sensor type" questions."""
+    return (
+        F.col("ts").desc_nulls_last(),
+        F.col("sensor_type").asc_nulls_last(),
+        F.col("sample_count").desc_nulls_last(),
+        F.col("building_id").asc_nulls_last(),
+        F.col("created_at").desc_nulls_last(),
+        F.col("avg_value").desc_nulls_last(),
+    )
+
 
 READING_ORDER_SQL = ("ts DESC NULLS LAST, sample_count DESC NULLS LAST, building_id ASC NULLS LAST, "
                      "created_at DESC NULLS LAST, avg_value DESC NULLS LAST")

@@ -106,7 +106,7 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
     delivery; partial aggregation merges copies before the shuffle.
     """
     null_payload = F.col("payload").isNull()
-    order = F.struct("kafka_ts", "kpartition", "koffset")
+    order = F.struct("kafka_ts", "kpartition", "koffset", F.col("msg_key").isNull(), "msg_key")
     keep = F.struct("kafka_ts", "kpartition", "koffset", "msg_key")
     grouped = messages.groupBy(
         "topic", "payload",

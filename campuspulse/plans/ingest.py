@@ -109,16 +109,19 @@ FROM sensor_readings
 """
 
 DEDUPE_MESSAGES_SQL = """
-SELECT topic,
-       arg_min(kpartition, (kafka_ts, kpartition, koffset)) AS kpartition,
-       arg_min(koffset, (kafka_ts, kpartition, koffset)) AS koffset,
-       min(kafka_ts) AS kafka_ts,
-       arg_min(msg_key, (kafka_ts, kpartition, koffset)) AS msg_key,
-       payload, count(*) AS copies
-FROM sensor_messages
-GROUP BY topic, payload,
-         CASE WHEN payload IS NULL THEN kpartition END,
-         CASE WHEN payload IS NULL THEN koffset END
+WITH kept AS (
+  SELECT topic, payload,
+         arg_min({'kpartition': kpartition, 'koffset': koffset, 'kafka_ts': kafka_ts, 'msg_key': msg_key},
+                 (kafka_ts, kpartition, koffset, msg_key IS NULL, msg_key)) AS k,
+         count(*) AS copies
+  FROM sensor_messages
+  GROUP BY topic, payload,
+           CASE WHEN payload IS NULL THEN kpartition END,
+           CASE WHEN payload IS NULL THEN koffset END
+)
+SELECT topic, k.kpartition AS kpartition, k.koffset AS koffset, k.kafka_ts AS kafka_ts, k.msg_key AS msg_key,
+       payload, copies
+FROM kept
 """
 
 EVENT_LATENESS_PROFILE_SQL = "WITH " + ACCEPTED_EVENTS_CTE + """,

@@ -37,12 +37,12 @@ def _norm(v):
         if math.isnan(v):
             return ("nan",)
         return ("f", round(v, 6))
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, dict):
         return ("map", tuple(sorted((k, _norm(x)) for k, x in v.items())))
     if isinstance(v, (list, tuple)):
         return ("seq", tuple(_norm(x) for x in v))
-    if hasattr(v, "asDict"):
-        return _norm(tuple(v))
     if v is None:
         return ("null",)
     return ("v", v)
