@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuspulse.functions.joins import broadcast_if_small
-from campuspulse.functions.ordering import reading_order, reading_order_any_sensor
+from campuspulse.functions.ordering import TIE_BREAK_COLUMNS, reading_order, reading_order_any_sensor
 
 #: Sensor types a room has when its sensor list is not recorded.
 DEFAULT_ROOM_SENSORS = ("occupancy", "temperature", "energy")
@@ -201,7 +201,7 @@ def compact_changelog(readings: DataFrame) -> DataFrame:
     keys = ["ts", "room_id", "building_id", "sensor_type"]
     rest = ["avg_value", "min_value", "max_value", "sample_count", "anomaly_flag", "anomaly_type",
             "window_start", "window_end", "created_at"]
-    order = F.struct("created_at", "sample_count", "avg_value")
+    order = F.struct("created_at", "sample_count", "avg_value", *TIE_BREAK_COLUMNS)
     agg = readings.groupBy(*keys).agg(
         F.max_by(F.struct(*rest), order).alias("_k"), F.count(F.lit(1)).alias("versions"))
     return agg.select(*keys, *[F.col(f"_k.{c}").alias(c) for c in rest], "versions")

@@ -124,7 +124,9 @@ READINGS_CHANGELOG_COMPACT_SQL = """
 SELECT ts, room_id, building_id, sensor_type, avg_value, min_value, max_value, sample_count, anomaly_flag,
        anomaly_type, window_start, window_end, created_at, versions FROM (
   SELECT *, row_number() OVER (PARTITION BY ts, room_id, building_id, sensor_type
-           ORDER BY created_at DESC NULLS LAST, sample_count DESC NULLS LAST, avg_value DESC NULLS LAST) AS rn,
+           ORDER BY created_at DESC NULLS LAST, sample_count DESC NULLS LAST, avg_value DESC NULLS LAST,
+                    min_value DESC NULLS LAST, max_value DESC NULLS LAST, window_start DESC NULLS LAST,
+                    window_end DESC NULLS LAST, anomaly_flag DESC NULLS LAST, anomaly_type DESC NULLS LAST) AS rn,
          count(*) OVER (PARTITION BY ts, room_id, building_id, sensor_type) AS versions
   FROM sensor_readings) WHERE rn = 1
 """
