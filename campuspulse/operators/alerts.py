@@ -58,16 +58,19 @@ def room_update_events(readings: DataFrame) -> DataFrame:
     return readings.select(*fields, payload.alias("payload"))
 
 
-def merge_new_alerts(alerts: DataFrame, events: DataFrame) -> DataFrame:
-    """The alerts table plus events whose id is not stored yet; stored rows never change."""
-    incoming = events.select(
+def as_alert_rows(events: DataFrame) -> DataFrame:
+    """Alert events as new, unresolved rows of the alerts table (one per id)."""
+    return events.select(
         "alert_id", "room_id", F.lit("CRITICAL").alias("severity"), "anomaly_type", "message",
         "triggered_at", F.lit(False).alias("resolved"), F.lit(None).cast("timestamp").alias("resolved_at"),
         F.lit(None).cast("string").alias("resolution_note"), F.lit(None).cast("string").alias("resolved_by"),
         F.lit(None).cast("string").alias("notes"), F.col("triggered_at").alias("created_at"),
-        F.col("triggered_at").alias("updated_at"))
-    incoming = incoming.dropDuplicates(["alert_id"])
-    new = incoming.join(alerts.select("alert_id"), on="alert_id", how="left_anti")
+        F.col("triggered_at").alias("updated_at")).dropDuplicates(["alert_id"])
+
+
+def merge_new_alerts(alerts: DataFrame, events: DataFrame) -> DataFrame:
+    """The alerts table plus events whose id is not stored yet; stored rows never change."""
+    new = as_alert_rows(events).join(alerts.select("alert_id"), on="alert_id", how="left_anti")
     return alerts.select(*ALERT_COLUMNS).unionByName(new)
 
 

@@ -158,15 +158,17 @@ def correlation_matrix(df: DataFrame, target: str, max_columns: int = 20, keep:
         chosen = set(ranked[:keep - 1]) | {target}
         cols = [c for c in cols if c in chosen]
     pairs = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i)]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        r = corr(a, b)
-        n = F.regr_count(a, b)
-        aggs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                             F.when(n >= 2, r).alias("corr"), n.alias("n")).alias(f"p{k}"))
-    wide = frame.groupBy("dataset").agg(*aggs)
-    long = wide.select("dataset", F.explode(F.array(*[F.col(f"p{k}") for k in range(len(pairs))])).alias("p"))
-    return long.select("dataset", "p.col_a", "p.col_b", "p.corr", "p.n")
+    # One row per input row and column pair; the aggregation then has four
+    # functions whatever the number of columns, and runs partially per
+    # partition before the (tiny) shuffle.
+    stacked = frame.select("dataset", F.explode(F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("x"), F.col(b).alias("y"))
+        for a, b in pairs])).alias("p"))
+    stats = stacked.groupBy("dataset", "p.col_a", "p.col_b").agg(
+        F.regr_count("p.x", "p.y").alias("n"), F.regr_sxy("p.x", "p.y").alias("_sxy"),
+        F.regr_sxx("p.x", "p.y").alias("_sxx"), F.regr_syy("p.x", "p.y").alias("_syy"))
+    r = F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy")))
+    return stats.select("dataset", "col_a", "col_b", F.when(F.col("n") >= 2, r).alias("corr"), "n")
 
 
 def weekend_comparison(df: DataFrame, target: str, bins: int = 50) -> DataFrame:
