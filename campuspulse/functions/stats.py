@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 from campuspulse.functions.joins import broadcast_if_small
 
 
+def round_decimal(col: Column | str, digits: int) -> Column:
+    """Half-away-from-zero rounding of the decimal value a double approximates.
+
+    Rounding first at 9 decimals removes binary arithmetic noise (a mean or
+    an interpolated quantile of few-decimal data that is exactly on a
+    rounding tie must not round down because it came out as ...4999999).
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.round(F.round(c, 9), digits)
+
+
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                     probs: Mapping[str, float]) -> DataFrame:
     """Exact quantiles with linear interpolation between closest ranks.

@@ -14,6 +14,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campuspulse.functions.stats import round_decimal
+
 
 @dataclass(frozen=True)
 class Preset:
@@ -37,13 +39,25 @@ def feature_columns(features: DataFrame, target: str) -> list[str]:
     return [c for c in features.columns if c not in (target, "is_test", "_split")]
 
 
+#: Training rows per partition; boosting runs one distributed pass per tree
+#: level, so small inputs train fastest in few partitions.
+ROWS_PER_PARTITION = 250_000
+
+
+def sized(features: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Repartition training rows to one partition per ``rows_per_partition`` rows (at least one)."""
+    n = features.count()
+    return features.repartition(max(1, -(-n // rows_per_partition)))
+
+
 def train(features: DataFrame, preset: Preset, seed: int = 42) -> PipelineModel:
     """Fit assembler + gradient-boosted regression trees on the training rows."""
+    features = sized(features)
     cols = feature_columns(features, preset.target)
     assembler = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol=preset.target, predictionCol="predicted",
                        maxIter=preset.trees, maxDepth=preset.depth, stepSize=preset.learning_rate, seed=seed,
-                       maxBins=64, cacheNodeIds=True, checkpointInterval=10)
+                       maxBins=32, cacheNodeIds=True, checkpointInterval=25)
     return Pipeline(stages=[assembler, gbt]).fit(features)
 
 
@@ -72,17 +86,52 @@ def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-def save_version(model: PipelineModel, dictionary: DataFrame, store: str, name: str) -> str:
-    """Save the model and its label dictionary as a new version; returns the version folder."""
+def save_version(model: PipelineModel, dictionary: DataFrame, predictions: DataFrame, store: str, name: str,
+                 fingerprint: str) -> str:
+    """Save model, label dictionary and test predictions as a new version; returns its folder.
+
+    ``fingerprint`` identifies the input the model was trained on; it is
+    written last, so a version without it is incomplete and never reused.
+    """
     folder = os.path.join(store, name, new_version())
     model.write().save(os.path.join(folder, "model"))
     dictionary.write.mode("errorifexists").parquet(os.path.join(folder, "dictionary"))
+    predictions.write.mode("errorifexists").parquet(os.path.join(folder, "test_predictions"))
+    spark = SparkSession.getActiveSession()
+    spark.createDataFrame([(fingerprint,)], "fingerprint string").coalesce(1).write.mode(
+        "errorifexists").json(os.path.join(folder, "fingerprint"))
     return folder
 
 
-def load_version(spark: SparkSession, folder: str) -> tuple[PipelineModel, DataFrame]:
-    """Load a saved model version and its label dictionary."""
-    return PipelineModel.load(os.path.join(folder, "model")), spark.read.parquet(os.path.join(folder, "dictionary"))
+def load_version(spark: SparkSession, folder: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """Load a saved version: model, label dictionary and test predictions."""
+    return (PipelineModel.load(os.path.join(folder, "model")), spark.read.parquet(os.path.join(folder, "dictionary")),
+            spark.read.parquet(os.path.join(folder, "test_predictions")))
+
+
+def latest_version(spark: SparkSession, store: str, name: str, fingerprint: str) -> str | None:
+    """Newest complete version of ``name`` trained on input with ``fingerprint``, if any."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(store, name))
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return None
+    versions = sorted((st.getPath().toString() for st in fs.listStatus(jpath) if st.isDirectory()), reverse=True)
+    for folder in versions:
+        marker = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "fingerprint"))
+        if fs.exists(marker) and spark.read.json(marker.toString()).first()["fingerprint"] == fingerprint:
+            return folder
+    return None
+
+
+def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Text identifying input files by path, size and modification time."""
+    parts = []
+    for p in paths:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(p)
+        fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        for st in fs.listStatus(jpath):
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return "|".join(sorted(parts))
 
 
 def write_predictions_csv(predictions: DataFrame, path: str) -> None:
@@ -101,10 +150,10 @@ def insights_rows(predictions: DataFrame, preset: Preset) -> DataFrame:
     mae_label = f"MAE ({preset.unit})" if preset.unit else "MAE (occupancy)"
     r2 = F.when(F.col("sst") != 0, 1 - F.col("sse") / F.col("sst"))
     entries = F.array(
-        F.struct(F.lit("R² Score").alias("metric"), F.round(r2, 4).alias("value")),
-        F.struct(F.lit(mae_label).alias("metric"), F.round("mae", 4).alias("value")),
-        F.struct(F.lit(f"Mean Actual{unit}").alias("metric"), F.round("mean_actual", 4).alias("value")),
-        F.struct(F.lit(f"Mean Predicted{unit}").alias("metric"), F.round("mean_predicted", 4).alias("value")),
+        F.struct(F.lit("R² Score").alias("metric"), round_decimal(r2, 4).alias("value")),
+        F.struct(F.lit(mae_label).alias("metric"), round_decimal("mae", 4).alias("value")),
+        F.struct(F.lit(f"Mean Actual{unit}").alias("metric"), round_decimal("mean_actual", 4).alias("value")),
+        F.struct(F.lit(f"Mean Predicted{unit}").alias("metric"), round_decimal("mean_predicted", 4).alias("value")),
         F.struct(F.lit("Test Set Size").alias("metric"), F.col("n").cast("double").alias("value")))
     return agg.select(F.lit(preset.name).alias("model"), F.explode(entries).alias("e")).select(
         "model", "e.metric", "e.value")

@@ -117,9 +117,14 @@ def energy_features(energy: DataFrame, dictionary: DataFrame, seed: int = 42,
 
 
 def congestion_features(space: DataFrame, dictionary: DataFrame, dataset: str, seed: int = 42,
-                        keep_split_hash: bool = False) -> DataFrame:
-    """Model-ready half-hour rows of one space data set (leaking summaries dropped)."""
+                        keep_split_hash: bool = False, keep_raw: Sequence[str] = ()) -> DataFrame:
+    """Model-ready half-hour rows of one space data set (leaking summaries dropped).
+
+    ``keep_raw`` names input columns to carry unencoded as ``raw_<name>``
+    (to address predictions to rooms and times).
+    """
     rows = space.filter(F.col("dataset") == dataset)
+    rows = rows.select("*", *[F.col(c).alias(f"raw_{c}") for c in keep_raw])
     base = rows.select("*", *temporal_columns(), (F.minute("timestamp") / 30).cast("int").alias("half_hour"),
                        _flag(F.col("active_events").isNotNull()).alias("has_active_event"))
     if keep_split_hash:
@@ -127,7 +132,7 @@ def congestion_features(space: DataFrame, dictionary: DataFrame, dataset: str, s
     enc = encode(base, dictionary, SPACE_CATEGORICALS)
     cols = [*SPACE_CATEGORICALS, "is_weekend", SPACE_TARGET, *TEMPORAL_COLUMNS, "half_hour",
             "has_active_event"] + (["_split"] if keep_split_hash else [])
-    out = enc.select(*cols)
+    out = enc.select(*cols, *[f"raw_{c}" for c in keep_raw])
     return out.fillna(0, subset=[c for c in cols if c != "_split"])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campuspulse.functions.joins import broadcast_if_small
-from campuspulse.functions.stats import equal_width_histogram, exact_quantiles
+from campuspulse.functions.stats import equal_width_histogram, exact_quantiles, round_decimal
 
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -49,7 +49,7 @@ def summary_stats(df: DataFrame, target: str) -> DataFrame:
     q = exact_quantiles(v, ["dataset"], "_y", {"q25": 0.25, "median": 0.5, "q75": 0.75})
     joined = base.join(q, on="dataset", how="left")
     def r(c: str) -> Column:
-        return F.round(F.col(c), 4).alias(c)
+        return round_decimal(c, 4).alias(c)
 
     return joined.select("dataset", "count", r("mean"), r("std"), r("min"), r("q25"), r("median"), r("q75"),
                          r("max"), "missing", "total_rows", "first_ts", "last_ts")

@@ -241,30 +241,48 @@ def model_store(spark: SparkSession) -> str:
     return os.path.join(shared_dir(spark), "models")
 
 
+def _fingerprint(spark: SparkSession, base: str, table: str) -> str:
+    return training.input_fingerprint(spark, [table_path(base, table)])
+
+
 def _fit_and_score(spark: SparkSession, feats: DataFrame, dictionary: DataFrame, preset: training.Preset,
-                   carry: list[str], output: str | None):
+                   carry: list[str], output: str | None, fingerprint: str):
+    """Split, train on the training rows, score the test rows; save the version and the CSV when
+    ``output`` is given.  Returns (model, predictions, feature names, version folder)."""
     flagged = ops.with_test_flag(feats, TEST_SIZE).persist(StorageLevel.MEMORY_AND_DISK)
     train_rows = flagged.filter(~F.col("is_test")).drop("is_test")
     test_rows = flagged.filter("is_test").drop("is_test")
     model = training.train(train_rows, preset, SEED)
     predictions = training.score(model, test_rows, preset.target, carry)
+    names = training.feature_columns(train_rows, preset.target)
+    folder = None
     if output is not None:
-        training.save_version(model, dictionary, model_store(spark), preset.name.replace(" ", "_").lower())
+        folder = training.save_version(model, dictionary, predictions, model_store(spark), _slug(preset),
+                                       fingerprint)
         training.write_predictions_csv(predictions, output)
-    names = training.feature_columns(train_rows, preset.target)
-    return model, predictions, names
+    flagged.unpersist()
+    return model, predictions, names, folder
+
+
+def _slug(preset: training.Preset) -> str:
+    return preset.name.replace(" ", "_").lower()
+
+
+ENERGY_CARRY = ["building_id", "hour", "day_of_week", "is_weekend", "has_active_event"]
+SPACE_CARRY = ["room_id", "hour", "day_of_week", "is_weekend"]
 
 
 def fit_energy(spark: SparkSession, base: str, output: str | None = None):
     feats, dictionary = energy_feature_frame(spark, base, keep_split_hash=True)
-    return _fit_and_score(spark, feats, dictionary, training.ENERGY_MODEL,
-                          ["building_id", "hour", "day_of_week", "is_weekend", "has_active_event"], output)
+    return _fit_and_score(spark, feats, dictionary, training.ENERGY_MODEL, ENERGY_CARRY, output,
+                          _fingerprint(spark, base, "energy_usage"))
 
 
 def fit_space(spark: SparkSession, base: str, dataset: str, output: str | None = None):
     feats, dictionary = congestion_feature_frame(spark, base, dataset, keep_split_hash=True)
     preset = training.CANTEEN_MODEL if dataset == "canteen" else training.LIBRARY_MODEL
-    return _fit_and_score(spark, feats, dictionary, preset, ["room_id", "hour", "day_of_week", "is_weekend"], output)
+    return _fit_and_score(spark, feats, dictionary, preset, SPACE_CARRY, output,
+                          _fingerprint(spark, base, "space_usage"))
 
 
 def train_energy_model(spark: SparkSession, base: str) -> DataFrame:
@@ -282,37 +300,90 @@ def train_library_model(spark: SparkSession, base: str) -> DataFrame:
     return fit_space(spark, base, "library", run_dir(spark, "library_test_predictions"))[1]
 
 
-def _fit_all(spark: SparkSession, base: str, outputs: str | None):
+_FITS = (
+    (training.ENERGY_MODEL, "energy_usage", lambda spark, base, out: fit_energy(spark, base, out)),
+    (training.CANTEEN_MODEL, "space_usage", lambda spark, base, out: fit_space(spark, base, "canteen", out)),
+    (training.LIBRARY_MODEL, "space_usage", lambda spark, base, out: fit_space(spark, base, "library", out)),
+)
+
+
+def current_models(spark: SparkSession, base: str, outputs: str):
+    """For each forecaster, the newest saved version trained on the current input, training one
+    (and writing its prediction CSV under ``outputs``) when the input changed since.
+
+    Returns (preset, model, test predictions, version name) per forecaster.
+    """
     runs = []
-    for preset, fit in ((training.ENERGY_MODEL, lambda o: fit_energy(spark, base, o)),
-                        (training.CANTEEN_MODEL, lambda o: fit_space(spark, base, "canteen", o)),
-                        (training.LIBRARY_MODEL, lambda o: fit_space(spark, base, "library", o))):
-        out = None if outputs is None else os.path.join(outputs, preset.name.replace(" ", "_").lower())
-        runs.append((preset, *fit(out)))
+    for preset, table, fit in _FITS:
+        folder = training.latest_version(spark, model_store(spark), _slug(preset),
+                                         _fingerprint(spark, base, table))
+        if folder is None:
+            _, _, _, folder = fit(spark, base, os.path.join(outputs, _slug(preset)))
+        model, _, predictions = training.load_version(spark, folder)
+        runs.append((preset, model, predictions, os.path.basename(folder.rstrip("/"))))
     return runs
 
 
 def feature_importance(spark: SparkSession, base: str) -> DataFrame:
-    """Top-15 feature importances of the three forecasters, written for charting."""
+    """Top-15 feature importances of the three current forecasters, written for charting."""
     target = run_dir(spark, "feature_importance")
     out = None
-    for preset, model, _, names in _fit_all(spark, base, None):
-        part = training.feature_importance(model, names, preset.name, spark=spark)
+    for preset, model, _, _ in current_models(spark, base, os.path.join(target, "predictions")):
+        part = training.feature_importance(model, model.stages[0].getInputCols(), preset.name, spark=spark)
         out = part if out is None else out.unionByName(part)
-    out.write.mode("errorifexists").option("header", True).csv(target)
-    return out
+    out.write.mode("errorifexists").option("header", True).csv(os.path.join(target, "importance"))
+    return spark.read.schema(out.schema).option("header", True).csv(os.path.join(target, "importance"))
 
 
 def insights_report(spark: SparkSession, base: str) -> DataFrame:
-    """Train the three forecasters and report their test metrics; writes features, models,
-    predictions and the report."""
+    """The batch ML job: write feature tables, make sure each forecaster is trained on the current
+    input (training and saving a new version otherwise), and report its test metrics as CSV."""
     target = run_dir(spark, "insights")
     write_energy_features(spark, base, os.path.join(target, "energy_features"))
     for ds in SPACE_DATASETS:
         write_congestion_features(spark, base, ds, os.path.join(target, f"{ds}_features"))
     report = None
-    for preset, _, predictions, _ in _fit_all(spark, base, os.path.join(target, "predictions")):
+    for preset, _, predictions, _ in current_models(spark, base, os.path.join(target, "predictions")):
         part = training.insights_rows(predictions, preset)
         report = part if report is None else report.unionByName(part)
     report.write.mode("errorifexists").option("header", True).csv(os.path.join(target, "insights_report"))
-    return report
+    return spark.read.schema(report.schema).option("header", True).csv(os.path.join(target, "insights_report"))
+
+
+def score_room_predictions(spark: SparkSession, base: str, horizon_minutes: int = 30) -> DataFrame:
+    """Serve the congestion forecasters' outputs as rows of the predictions table.
+
+    Every canteen and library half-hour row with a known room is scored by
+    the current model of its data set; the prediction is valid for
+    ``horizon_minutes`` from its time, and its confidence is the model's
+    test R squared clipped to [0, 1].  The energy forecaster predicts per
+    building, not per room, and is not served here.
+    """
+    from campuspulse.functions.ids import ts_key, uuid_from_key
+    space = read_space(spark, base)
+    target = run_dir(spark, "room_predictions")
+    out = None
+    for preset, model, predictions, version_name in current_models(spark, base, os.path.join(target, "training")):
+        if preset.target != "avg":
+            continue
+        dataset = "canteen" if preset is training.CANTEEN_MODEL else "library"
+        dictionary = ops.label_dictionary(space.filter(F.col("dataset") == dataset), dataset,
+                                          ops.SPACE_CATEGORICALS)
+        feats = ops.congestion_features(space, dictionary, dataset, keep_raw=("timestamp", "room_id")).filter(
+            F.col("raw_room_id").isNotNull())
+        err = F.col("predicted") - F.col("actual")
+        r2 = predictions.agg(F.when(F.var_pop("actual") != 0,
+                                    1 - F.avg(err * err) / F.var_pop("actual"))).first()[0]
+        confidence = min(max(r2 if r2 is not None else 0.0, 0.0), 1.0)
+        version = f"{_slug(preset)}/{version_name}"
+        scored = model.transform(feats)
+        rows = scored.select(
+            uuid_from_key(F.col("raw_room_id"), ts_key("raw_timestamp"), F.lit("occupancy"),
+                          F.lit(version)).alias("prediction_id"),
+            F.col("raw_timestamp").alias("ts"), F.col("raw_room_id").alias("room_id"),
+            F.lit("occupancy").alias("prediction_type"), F.col("predicted").alias("predicted_value"),
+            F.lit(float(confidence)).alias("confidence"), F.lit(version).alias("model_version"),
+            (F.col("raw_timestamp") + F.make_dt_interval(mins=F.lit(horizon_minutes))).alias("valid_until"),
+            F.col("raw_timestamp").alias("created_at"))
+        out = rows if out is None else out.unionByName(rows)
+    return out.dropDuplicates(["prediction_id"])

@@ -45,11 +45,17 @@ SELECT timestamp, total_energy_kwh, hour(timestamp) AS hour, strftime(timestamp,
 FROM energy_usage
 """
 
-SUMMARY_STATS_SQL = "WITH " + TARGETS_CTE + """
-SELECT dataset, count(target) AS count, round(avg(target), 4) AS mean, round(stddev_samp(target), 4) AS std,
-       round(min(target), 4) AS min, round(quantile_cont(target, 0.25), 4) AS q25,
-       round(quantile_cont(target, 0.5), 4) AS median, round(quantile_cont(target, 0.75), 4) AS q75,
-       round(max(target), 4) AS max, count(*) FILTER (WHERE target IS NULL) AS missing, count(*) AS total_rows,
+
+
+def _r4(expr: str) -> str:
+    return f"round(CAST(round({expr}, 9) AS DECIMAL(38, 9)), 4)::DOUBLE"
+
+
+SUMMARY_STATS_SQL = "WITH " + TARGETS_CTE + f"""
+SELECT dataset, count(target) AS count, {_r4('avg(target)')} AS mean, {_r4('stddev_samp(target)')} AS std,
+       {_r4('min(target)')} AS min, {_r4('quantile_cont(target, 0.25)')} AS q25,
+       {_r4('quantile_cont(target, 0.5)')} AS median, {_r4('quantile_cont(target, 0.75)')} AS q75,
+       {_r4('max(target)')} AS max, count(*) FILTER (WHERE target IS NULL) AS missing, count(*) AS total_rows,
        min(timestamp) AS first_ts, max(timestamp) AS last_ts
 FROM targets GROUP BY dataset
 """
