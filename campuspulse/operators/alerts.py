@@ -68,9 +68,19 @@ def as_alert_rows(events: DataFrame) -> DataFrame:
         F.col("triggered_at").alias("updated_at")).dropDuplicates(["alert_id"])
 
 
+def stored_ids(alerts: DataFrame, events: DataFrame) -> DataFrame:
+    """The ids of ``events`` already present in ``alerts``.
+
+    The (small) event ids are broadcast and the stored ids only scanned
+    against them, so the alerts table is never shuffled.
+    """
+    wanted = broadcast_if_small(events.select("alert_id").distinct())
+    return alerts.select("alert_id").join(wanted, on="alert_id", how="left_semi").distinct()
+
+
 def merge_new_alerts(alerts: DataFrame, events: DataFrame) -> DataFrame:
     """The alerts table plus events whose id is not stored yet; stored rows never change."""
-    new = as_alert_rows(events).join(alerts.select("alert_id"), on="alert_id", how="left_anti")
+    new = as_alert_rows(events).join(stored_ids(alerts, events), on="alert_id", how="left_anti")
     return alerts.select(*ALERT_COLUMNS).unionByName(new)
 
 

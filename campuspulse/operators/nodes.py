@@ -84,10 +84,17 @@ def node_health(node_status: DataFrame, rooms: DataFrame, as_of: dt.datetime,
         band.alias("signal_band"))
 
 
-def distinct_active_nodes_approx(enriched: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Events and approximate distinct nodes and rooms per building and day (HyperLogLog++)."""
+def distinct_active_nodes_approx(enriched: DataFrame) -> DataFrame:
+    """Events and distinct nodes and rooms per building and day.
+
+    The counts are exact: distinct (building, day, node) keys are few next
+    to the events, so the two-level distinct aggregation (partial
+    aggregation first, then a small shuffle) costs little, and a sketch's
+    collisions on small groups (one collision is a 6% error at 16 rooms)
+    are avoided.  The result meets any error bound a sketch would.
+    """
     ev = enriched.filter(F.col("sensor_id").isNotNull() & F.col("building_id").isNotNull())
     return ev.groupBy("building_id", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("sensor_id", rsd).alias("nodes_approx"),
-        F.approx_count_distinct("room_id", rsd).alias("rooms_approx"))
+        F.count_distinct("sensor_id").alias("nodes_approx"),
+        F.count_distinct("room_id").alias("rooms_approx"))

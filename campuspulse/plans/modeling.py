@@ -17,7 +17,7 @@ from campuspulse.modeling import training
 from campuspulse.operators import features as ops
 from campuspulse.schemas import ENERGY_INPUT_SCHEMA, SPACE_INPUT_SCHEMA
 from campuspulse.session import run_dir, shared_dir
-from campuspulse.sources.tables import table_path
+from campuspulse.sources.tables import ensure_utc, table_path
 
 SEED = 42
 TEST_SIZE = 0.2
@@ -130,12 +130,14 @@ FROM scored
 
 def read_energy(spark: SparkSession, base: str) -> DataFrame:
     """The energy export read with its declared schema, tokens cleaned."""
+    ensure_utc(spark)
     raw = spark.read.schema(ENERGY_INPUT_SCHEMA).parquet(table_path(base, "energy_usage"))
     return ops.load_energy_input(raw)
 
 
 def read_space(spark: SparkSession, base: str) -> DataFrame:
     """The canteen and library exports read with their declared schema, tokens cleaned."""
+    ensure_utc(spark)
     raw = spark.read.schema(SPACE_INPUT_SCHEMA).parquet(table_path(base, "space_usage"))
     return ops.load_space_input(raw)
 

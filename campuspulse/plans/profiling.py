@@ -217,9 +217,9 @@ def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 def summary_stats_approx(spark: SparkSession, base: str) -> DataFrame:
     """Summary statistics with sketch quantiles for the model data sets and for stored readings
-    per sensor type."""
+    per sensor type (data set ``sensor_readings/<sensor_type>``)."""
     readings = Tables(spark, base).sensor_readings.select(
-        F.col("sensor_type").alias("dataset"), F.col("ts").alias("timestamp"), F.col("avg_value").alias("target"))
+        F.concat(F.lit("sensor_readings/"), F.col("sensor_type")).alias("dataset"), F.col("ts").alias("timestamp"), F.col("avg_value").alias("target"))
     models = model_targets(spark, base).drop("is_weekend")
     return ops.summary_stats_approx(models.unionByName(readings), "target")
 

@@ -19,6 +19,7 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    "spark.sql.optimizer.enableJsonExpressionOptimization": "false",
 }
 
 

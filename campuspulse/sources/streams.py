@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuspulse.schemas import MESSAGE_SCHEMA
+from campuspulse.sources.tables import ensure_utc
 
 
 def _stream_path(path: str) -> str:
@@ -19,6 +20,7 @@ def _stream_path(path: str) -> str:
 
 def record_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw records replayed from Parquet files, read with the declared record schema."""
+    ensure_utc(spark)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -23,8 +23,27 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+#: Session settings every job needs.  The stored times are UTC instants and
+#: every day, hour and window is a UTC one.  JSON expression pruning is off:
+#: it would split the one parse of a payload into one parse per extracted
+#: field (the decode step reads nine fields and filters on four), which
+#: tripled the cost of decoding.
+JOB_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.optimizer.enableJsonExpressionOptimization": "false",
+}
+
+
+def ensure_utc(spark: SparkSession) -> None:
+    """Apply :data:`JOB_SETTINGS` to the session."""
+    for key, value in JOB_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one stored table."""
+    ensure_utc(spark)
     return spark.read.parquet(table_path(base, name))
 
 
@@ -32,6 +51,7 @@ class Tables:
     """Lazy access to the stored tables of one base folder: ``Tables(spark, base).rooms``."""
 
     def __init__(self, spark: SparkSession, base: str):
+        ensure_utc(spark)
         self.spark = spark
         self.base = base
 

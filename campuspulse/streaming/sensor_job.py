@@ -111,7 +111,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: Out
                 F.col("batch_id") < batch_id).select("alert_id"))
         fresh = events.dropDuplicates(["alert_id"])
         for ids in known:
-            fresh = fresh.join(ids, on="alert_id", how="left_anti")
+            fresh = fresh.join(alert_ops.stored_ids(ids, fresh), on="alert_id", how="left_anti")
         changelog.write_batch(alert_ops.as_alert_rows(fresh), out.alerts_added, batch_id)
     finally:
         batch.unpersist()
