@@ -293,3 +293,10 @@ def node_health(spark: SparkSession, base: str, timeout: dt.timedelta = DEFAULT_
 def distinct_active_nodes_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct reporting nodes and rooms per building and day."""
     return node_ops.distinct_active_nodes_approx(enriched_events(spark, base))
+
+DISTINCT_ACTIVE_NODES_APPROX_SQL = "WITH " + ACCEPTED_EVENTS_CTE + """
+SELECT building_id, CAST(ts AS DATE) AS day, count(*) AS events, count(DISTINCT sensor_id) AS nodes_approx,
+       count(DISTINCT room_id) AS rooms_approx
+FROM enriched WHERE sensor_id IS NOT NULL AND building_id IS NOT NULL
+GROUP BY ALL
+"""

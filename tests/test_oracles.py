@@ -53,6 +53,8 @@ PAIRS = {
     "sensor_offline_alerts": (operations.sensor_offline_alerts, operations.SENSOR_OFFLINE_ALERTS_SQL),
     "node_offline_batch": (operations.node_offline_batch, operations.NODE_OFFLINE_BATCH_SQL),
     "node_health": (operations.node_health, operations.NODE_HEALTH_SQL),
+    "distinct_active_nodes_approx": (operations.distinct_active_nodes_approx,
+                                     operations.DISTINCT_ACTIVE_NODES_APPROX_SQL),
     "active_term": (calendar.active_term, calendar.ACTIVE_TERM_SQL),
     "occupancy_factor_daily": (calendar.occupancy_factor_daily, calendar.OCCUPANCY_FACTOR_DAILY_SQL),
     "term_context": (calendar.term_context, calendar.TERM_CONTEXT_SQL),
