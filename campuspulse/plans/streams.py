@@ -86,28 +86,32 @@ def watermarked_window_aggregate(spark: SparkSession, base: str, delay: str = "1
 
 # --- batch backfill ----------------------------------------------------------------------------------
 
-def backfill_readings(spark: SparkSession, base: str, history: str, first_day: dt.date, last_day: dt.date,
-                      window: str = "5 seconds") -> DataFrame:
-    """Recompute the windows whose start falls in [first_day, last_day] and replace those days
-    in the day-partitioned history table at ``history`` (other days are untouched)."""
+def backfill_readings(spark: SparkSession, base: str, history: str, first_day: dt.date | None = None,
+                      last_day: dt.date | None = None, window: str = "5 seconds") -> DataFrame:
+    """Recompute the windows whose start falls in [first_day, last_day] (every day when no range is
+    given) and replace those days in the day-partitioned history table at ``history``; other days
+    are untouched, and a rerun writes the same rows again instead of adding a copy."""
     t = Tables(spark, base)
     events = ingest.enrich_rooms(ingest.decode_events(t.sensor_messages), t.rooms)
-    day = F.to_date("ts")
-    events = events.filter(day.between(F.lit(first_day), F.lit(last_day)))
+    in_range = None
+    if first_day is not None and last_day is not None:
+        in_range = F.col("day").between(F.lit(first_day), F.lit(last_day))
+        events = events.filter(F.to_date("ts").between(F.lit(first_day), F.lit(last_day)))
     readings = windows.flagged_readings(events, window).withColumn("day", F.to_date("window_start"))
-    readings = readings.filter(F.col("day").between(F.lit(first_day), F.lit(last_day)))
-    (readings.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(history))
+    if in_range is not None:
+        readings = readings.filter(in_range)
+    # Range partitioning on (day, room, sensor): each task writes one or two day folders, and a
+    # heavy day is split over as many tasks as its size needs instead of landing in one.
+    (readings.repartitionByRange("day", "room_id", "sensor_type").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(history))
     stored = spark.read.parquet(history)
-    return stored.filter(F.col("day").between(F.lit(first_day), F.lit(last_day))).select(*windows.READING_COLUMNS)
+    if in_range is not None:
+        stored = stored.filter(in_range)
+    return stored.select(*windows.READING_COLUMNS)
 
 
 def readings_backfill(spark: SparkSession, base: str, first_day=None, last_day=None) -> DataFrame:
-    """Backfill a fresh history table; the default range covers every day with events."""
-    if first_day is None or last_day is None:
-        span = ingest.decode_events(Tables(spark, base).sensor_messages).agg(
-            F.min(F.to_date("ts")), F.max(F.to_date("ts"))).first()
-        first_day, last_day = span[0], span[1]
+    """Backfill a fresh history table (every day with events unless a range is given)."""
     return backfill_readings(spark, base, run_dir(spark, "readings_history"), first_day, last_day)
 
 
