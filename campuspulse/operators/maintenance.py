@@ -115,7 +115,7 @@ def _not_null(cols: Sequence[str]) -> dict[str, Column]:
 
 
 def check_constraints(t) -> DataFrame:
-    """Rows breaking the declared keys, references, enumerations and value checks.
+    """Rows breaking the declared keys, foreign keys, enumerations and value checks.
 
     ``t`` exposes the tables as attributes (buildings, rooms, alerts,
     node_status, ml_predictions, academic_terms, calendar_events, holidays,

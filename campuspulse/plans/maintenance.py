@@ -17,7 +17,7 @@ READING_COLUMNS_WITH_DAY = (
     "day", "ts", "room_id", "building_id", "sensor_type", "avg_value", "min_value", "max_value", "sample_count",
     "anomaly_flag", "anomaly_type", "window_start", "window_end", "created_at")
 
-#: Days older than this (before the reference date) are regrouped for room scans.
+#: Days older than this (before the date of as_of) are regrouped for room scans.
 RECENT_DAYS = 7
 
 

@@ -58,7 +58,7 @@ def state_map_view(state: DataFrame) -> DataFrame:
     entries = []
     for field in ("avg", "min", "max"):
         entries.append(F.struct(F.concat(F.col("sensor_type"), F.lit(f"_{field}")).alias("k"),
-                                F.format_number(F.col(f"{field}_value"), 2).alias("v")))
+                                F.format_string("%.2f", F.col(f"{field}_value")).alias("v")))
     entries.append(F.struct(F.concat(F.col("sensor_type"), F.lit("_count")).alias("k"),
                             F.col("sample_count").cast("string").alias("v")))
     entries.append(F.struct(F.concat(F.col("sensor_type"), F.lit("_anomaly_flag")).alias("k"),

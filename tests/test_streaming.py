@@ -86,3 +86,19 @@ def test_building_occupancy_stream_equals_batch(spark, replay):
     streamed = occupancy.current(spark, table)
     batch = occupancy.building_occupancy(ingest.enrich_rooms(ingest.decode_events(msgs), rooms), "1 hour")
     assert_same_rows(streamed.collect(), batch.select(*streamed.columns).collect(), streamed.columns)
+
+
+def test_room_state_map_view(spark):
+    import datetime as dt
+    rows = [("r1", "b", "pressure", 1013.254, 1013.0, 1013.5, 3, False, None,
+             dt.datetime(2026, 1, 1, 0, 0, 0), dt.datetime(2026, 1, 1, 0, 0, 5)),
+            ("r1", "b", "temperature", 31.0, 30.5, 31.5, 2, True, "TEMP_HIGH",
+             dt.datetime(2026, 1, 1, 0, 0, 5), dt.datetime(2026, 1, 1, 0, 0, 10))]
+    df = spark.createDataFrame(rows, "room_id string, building_id string, sensor_type string, avg_value double, "
+                                     "min_value double, max_value double, sample_count long, anomaly_flag boolean, "
+                                     "anomaly_type string, window_start timestamp, window_end timestamp")
+    state = room_state.merge_state(None, room_state.state_candidates(df))
+    view = room_state.state_map_view(state).first()
+    assert view.fields["pressure_avg"] == "1013.25" and view.fields["temperature_anomaly_type"] == "TEMP_HIGH"
+    assert view.fields["pressure_anomaly_flag"] == "False" and "pressure_anomaly_type" not in view.fields
+    assert view.last_updated == dt.datetime(2026, 1, 1, 0, 0, 10)
