@@ -21,38 +21,85 @@ def round_decimal(col: Column | str, digits: int) -> Column:
     return F.round(F.round(c, 9), digits)
 
 
-def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Mapping[str, float]) -> DataFrame:
-    """Exact quantiles with linear interpolation between closest ranks.
+def _interpolate(name: str, p: float, lo_v: Column, hi_v: Column, n: Column) -> Column:
+    pos = F.lit(float(p)) * (n - 1)
+    frac = pos - F.floor(pos)
+    return F.when(frac == 0, lo_v).otherwise(lo_v + frac * (hi_v - lo_v)).alias(name)
 
-    Rows first collapse to one row per distinct value and group (partial
-    aggregation before the shuffle), then a running count over the sorted
-    distinct values locates the two ranks each quantile needs.  Only
-    distinct values travel, and the window buffer spills to disk, so a hot
-    group does not have to fit in memory.  Null values are ignored.
-    """
-    g = list(group_cols)
-    counts = (df.filter(F.col(value_col).isNotNull())
-              .groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_c")))
-    ordered = Window.partitionBy(*g).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*g)
+
+def _ranked_quantiles(vals: DataFrame, g: list[str], probs: Mapping[str, float]) -> DataFrame:
+    """Exact quantiles by a running count over each group's sorted distinct values."""
+    counts = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ordered = Window.partitionBy(*g).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (counts.withColumn("_end", F.sum("_c").over(ordered))
-              .withColumn("_n", F.sum("_c").over(whole)))
+              .withColumn("_n", F.sum("_c").over(Window.partitionBy(*g))))
     start = F.col("_end") - F.col("_c")
     aggs: list[Column] = [F.max("_n").alias("_n")]
     for name, p in probs.items():
         pos = F.lit(float(p)) * (F.col("_n") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
-        aggs.append(F.max(F.when((start <= lo) & (lo < F.col("_end")), F.col(value_col))).alias(f"_{name}_lo"))
-        aggs.append(F.max(F.when((start <= hi) & (hi < F.col("_end")), F.col(value_col))).alias(f"_{name}_hi"))
+        aggs.append(F.max(F.when((start <= lo) & (lo < F.col("_end")), F.col("_v"))).alias(f"_{name}_lo"))
+        aggs.append(F.max(F.when((start <= hi) & (hi < F.col("_end")), F.col("_v"))).alias(f"_{name}_hi"))
     out = ranked.groupBy(*g).agg(*aggs)
-    cols = [F.col(c) for c in g]
-    for name, p in probs.items():
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        frac = pos - F.floor(pos)
-        lo_v, hi_v = F.col(f"_{name}_lo").cast("double"), F.col(f"_{name}_hi").cast("double")
-        cols.append(F.when(frac == 0, lo_v).otherwise(lo_v + frac * (hi_v - lo_v)).alias(name))
-    return out.select(*cols)
+    return out.select(*g, *[_interpolate(name, p, F.col(f"_{name}_lo").cast("double"),
+                                         F.col(f"_{name}_hi").cast("double"), F.col("_n"))
+                            for name, p in probs.items()])
+
+
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
+                    probs: Mapping[str, float], accuracy: int = 10_000) -> DataFrame:
+    """Exact quantiles with linear interpolation between closest ranks.
+
+    A hot group must not pass through one task whole, so each quantile is
+    first bracketed by a mergeable sketch (rank error at most n/accuracy):
+    one aggregation gives each group's size and, per quantile, two sketch
+    values a few rank errors either side.  A second pass counts the values
+    below the bracket and ranks only the values inside it (about
+    6/accuracy of the group).  Groups whose bracket misses the needed
+    ranks (small groups, where the sketch bound is loose) are ranked in
+    full over their distinct values.  Null values are ignored.
+    """
+    g = list(group_cols)
+    if not g:
+        raise ValueError("exact_quantiles needs at least one group column")
+    vals = df.select(*g, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
+    margin = 3.0 / accuracy
+    names = list(probs)
+    stats_aggs: list[Column] = [F.count(F.lit(1)).alias("_n")]
+    for name in names:
+        p = float(probs[name])
+        stats_aggs.append(F.percentile_approx("_v", [max(0.0, p - margin), min(1.0, p + margin)],
+                                              accuracy).alias(f"_b_{name}"))
+    stats = vals.groupBy(*g).agg(*stats_aggs)
+    joined = vals.join(broadcast_if_small(stats), on=g, how="inner")
+    below = joined.groupBy(*g).agg(*[F.count_if(F.col("_v") < F.col(f"_b_{n}")[0]).alias(f"_below_{n}")
+                                     for n in names])
+    tagged = joined.select(*g, "_v", F.explode(F.array(*[
+        F.when(F.col("_v").between(F.col(f"_b_{n}")[0], F.col(f"_b_{n}")[1]), F.lit(n)) for n in names
+    ])).alias("_q")).filter(F.col("_q").isNotNull())
+    w = Window.partitionBy(*g, "_q").orderBy("_v")
+    cand = tagged.withColumn("_i", F.row_number().over(w) - 1)
+    cand = cand.join(below, on=g, how="inner").join(stats.select(*g, "_n"), on=g, how="inner")
+    picks: list[Column] = []
+    for name in names:
+        p = float(probs[name])
+        pos = F.lit(p) * (F.col("_n") - 1)
+        mine = F.col("_q") == name
+        rank = F.col(f"_below_{name}") + F.col("_i")
+        picks.append(F.max(F.when(mine & (rank == F.floor(pos)), F.col("_v"))).alias(f"_{name}_lo"))
+        picks.append(F.max(F.when(mine & (rank == F.ceil(pos)), F.col("_v"))).alias(f"_{name}_hi"))
+    found = cand.groupBy(*g).agg(F.max("_n").alias("_n"), *picks)
+    found = stats.select(*g, "_n").join(found.drop("_n"), on=g, how="left")
+    complete = F.lit(True)
+    for name in names:
+        complete = complete & F.col(f"_{name}_lo").isNotNull() & F.col(f"_{name}_hi").isNotNull()
+    found = found.withColumn("_ok", complete)
+    fast = found.filter("_ok").select(*g, *[_interpolate(name, probs[name], F.col(f"_{name}_lo").cast("double"),
+                                                        F.col(f"_{name}_hi").cast("double"), F.col("_n"))
+                                            for name in names])
+    missed = found.filter(~F.col("_ok")).select(*g)
+    slow_vals = vals.join(broadcast_if_small(missed), on=g, how="left_semi")
+    return fast.unionByName(_ranked_quantiles(slow_vals, g, probs))
 
 
 def equal_width_histogram(df: DataFrame, group_cols: Sequence[str], value_col: str,

@@ -103,3 +103,16 @@ def test_split_is_row_deterministic(spark):
             for k in ("42|2026-01-01 05:00:00|b1", "42|2026-01-01 05:00:00|")]
     assert got == want
     assert df.repartition(2).select(features.split_hash(42, "timestamp", "building_id").alias("h")).count() == 2
+
+
+def test_exact_quantiles_on_large_groups_with_ties(spark):
+    rng = np.random.default_rng(11)
+    a = np.round(rng.gamma(2.0, 30.0, 60_000), 1)          # many ties
+    b = rng.integers(0, 50, 40_000).astype(float)            # few distinct values
+    rows = [("a", float(v)) for v in a] + [("b", float(v)) for v in b]
+    df = spark.createDataFrame(rows, "dataset string, y double")
+    probs = {"p01": 0.01, "q1": 0.25, "med": 0.5, "p99": 0.99}
+    got = {r.dataset: r for r in exact_quantiles(df, ["dataset"], "y", probs).collect()}
+    for name, vals in (("a", a), ("b", b)):
+        for key, p in probs.items():
+            assert got[name][key] == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-12)
