@@ -59,10 +59,13 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     ranks (small groups, where the sketch bound is loose) are ranked in
     full over their distinct values.  Null values are ignored.
     """
-    g = list(group_cols)
-    if not g:
+    if not group_cols:
         raise ValueError("exact_quantiles needs at least one group column")
-    vals = df.select(*g, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
+    # One struct key: joins on it treat null group values as equal, so a
+    # group with a null key is not lost.
+    g = ["_gk"]
+    vals = df.select(F.struct(*group_cols).alias("_gk"), F.col(value_col).alias("_v")).filter(
+        F.col("_v").isNotNull())
     margin = 3.0 / accuracy
     names = list(probs)
     stats_aggs: list[Column] = [F.count(F.lit(1)).alias("_n")]
@@ -99,7 +102,8 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                                             for name in names])
     missed = found.filter(~F.col("_ok")).select(*g)
     slow_vals = vals.join(broadcast_if_small(missed), on=g, how="left_semi")
-    return fast.unionByName(_ranked_quantiles(slow_vals, g, probs))
+    out = fast.unionByName(_ranked_quantiles(slow_vals, g, probs))
+    return out.select(*[F.col("_gk")[c].alias(c) for c in group_cols], *names)
 
 
 def equal_width_histogram(df: DataFrame, group_cols: Sequence[str], value_col: str,

@@ -169,3 +169,26 @@ def sensor_offline_alerts(lapses: DataFrame, node_status: DataFrame) -> DataFram
         F.format_string("Node %s offline in %s", "node_id", "room_id").alias("message"),
         F.col("offline_at").alias("triggered_at"), F.lit(True).alias("resolved"),
         F.col("back_at").alias("resolved_at"))
+
+
+def alert_resolution_times(alerts: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Per building and severity: resolved alerts and minutes from trigger to resolution.
+
+    Only alerts resolved with both times set and resolution not before the
+    trigger count; the median and 90th percentile are exact.
+    """
+    from campuspulse.functions.stats import exact_quantiles
+    lookup = broadcast_if_small(rooms.select("room_id", "building_id"))
+    done = alerts.filter((F.col("resolved") == F.lit(True)) & F.col("triggered_at").isNotNull()
+                         & F.col("resolved_at").isNotNull() & (F.col("resolved_at") >= F.col("triggered_at")))
+    mins = done.join(lookup, on="room_id", how="left").select(
+        "building_id", "severity",
+        ((F.unix_micros("resolved_at") - F.unix_micros("triggered_at")) / 60_000_000.0).alias("minutes"))
+    counts = mins.groupBy("building_id", "severity").agg(
+        F.count(F.lit(1)).alias("resolved_alerts"), F.avg("minutes").alias("mean_minutes"),
+        F.max("minutes").alias("max_minutes"))
+    q = exact_quantiles(mins, ["building_id", "severity"], "minutes", {"median_minutes": 0.5, "p90_minutes": 0.9})
+    keys = F.col("c.building_id").eqNullSafe(F.col("q.building_id")) & (F.col("c.severity") == F.col("q.severity"))
+    return counts.alias("c").join(q.alias("q"), keys, how="left").select(
+        "c.building_id", "c.severity", "resolved_alerts", "mean_minutes", "median_minutes", "p90_minutes",
+        "max_minutes")

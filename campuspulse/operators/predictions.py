@@ -53,3 +53,31 @@ def list_predictions(preds: DataFrame, as_of: dt.datetime, prediction_type: str
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "prediction_id", "ts", "room_id", "prediction_type", "predicted_value", "confidence",
                       "model_version", "valid_until")
+
+
+def prediction_accuracy(preds: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each served prediction against the stored readings it predicted.
+
+    A prediction of type ``energy`` or ``occupancy`` covers the UTC hours
+    from its time to its expiry (both truncated to the hour).  Stored
+    readings of the same room and sensor type are first rolled up per hour,
+    then joined on (room, type, hour): an equi-join on at most 169 rows per
+    prediction, never all readings of a room.  ``actual`` is the mean window
+    mean over those hours, null when there is none.
+    """
+    served = preds.filter(F.col("prediction_type").isin(*SERVED_TYPES)).select(
+        "prediction_id", "room_id", "prediction_type", "predicted_value", "model_version", "ts", "valid_until")
+    hours = served.select("prediction_id", "room_id", F.col("prediction_type").alias("sensor_type"),
+                          F.explode(F.sequence(F.date_trunc("hour", "ts"), F.date_trunc("hour", "valid_until"),
+                                               F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    hourly = readings.filter(F.col("sensor_type").isin(*SERVED_TYPES) & F.col("avg_value").isNotNull()).groupBy(
+        "room_id", "sensor_type", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.sum("avg_value").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    covered = hours.join(hourly, on=["room_id", "sensor_type", "hour"], how="inner").groupBy("prediction_id").agg(
+        F.sum("_sum").alias("_sum"), F.sum("_n").alias("readings"))
+    joined = served.join(covered, on="prediction_id", how="left")
+    actual = F.col("_sum") / F.col("readings")
+    return joined.select(
+        "prediction_id", "room_id", "prediction_type", "model_version", "predicted_value",
+        actual.alias("actual"), F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),
+        F.abs(F.col("predicted_value") - actual).alias("abs_error"))

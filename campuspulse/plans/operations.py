@@ -300,3 +300,56 @@ SELECT building_id, CAST(ts AS DATE) AS day, count(*) AS events, count(DISTINCT
 FROM enriched WHERE sensor_id IS NOT NULL AND building_id IS NOT NULL
 GROUP BY ALL
 """
+
+
+def alert_resolution_times(spark: SparkSession, base: str) -> DataFrame:
+    """Resolved alerts per building and severity with minutes to resolution."""
+    t = Tables(spark, base)
+    return alert_ops.alert_resolution_times(t.alerts, t.rooms)
+
+
+def prediction_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Served predictions against the stored readings of the hours they cover."""
+    t = Tables(spark, base)
+    return prediction_ops.prediction_accuracy(t.ml_predictions, t.sensor_readings)
+
+
+def room_state_map(spark: SparkSession, base: str) -> DataFrame:
+    """The per-room key/value view of the live state, computed from the raw records."""
+    from campuspulse.streaming import room_state
+    readings = flagged_readings_5s(spark, base)
+    return room_state.state_map_view(room_state.merge_state(None, room_state.state_candidates(readings)))
+
+
+ALERT_RESOLUTION_TIMES_SQL = """
+WITH m AS (
+  SELECT r.building_id, a.severity, (epoch_us(a.resolved_at) - epoch_us(a.triggered_at)) / 60000000.0 AS minutes
+  FROM alerts a LEFT JOIN rooms r ON a.room_id = r.room_id
+  WHERE a.resolved = true AND a.triggered_at IS NOT NULL AND a.resolved_at IS NOT NULL
+    AND a.resolved_at >= a.triggered_at
+)
+SELECT building_id, severity, count(*) AS resolved_alerts, avg(minutes) AS mean_minutes,
+       quantile_cont(minutes, 0.5) AS median_minutes, quantile_cont(minutes, 0.9) AS p90_minutes,
+       max(minutes) AS max_minutes
+FROM m GROUP BY ALL
+"""
+
+PREDICTION_ACCURACY_SQL = """
+WITH served AS (
+  SELECT * FROM ml_predictions WHERE prediction_type IN ('energy', 'occupancy')
+), hours AS (
+  SELECT prediction_id, room_id, prediction_type AS sensor_type,
+         unnest(generate_series(date_trunc('hour', ts), date_trunc('hour', valid_until), INTERVAL 1 HOUR)) AS hour
+  FROM served
+), hourly AS (
+  SELECT room_id, sensor_type, date_trunc('hour', ts) AS hour, sum(avg_value) AS s, count(*) AS n
+  FROM sensor_readings WHERE sensor_type IN ('energy', 'occupancy') AND avg_value IS NOT NULL GROUP BY ALL
+), covered AS (
+  SELECT h.prediction_id, sum(x.s) AS s, sum(x.n) AS n
+  FROM hours h JOIN hourly x ON h.room_id = x.room_id AND h.sensor_type = x.sensor_type AND h.hour = x.hour
+  GROUP BY h.prediction_id
+)
+SELECT p.prediction_id, p.room_id, p.prediction_type, p.model_version, p.predicted_value, c.s / c.n AS actual,
+       coalesce(c.n, 0) AS readings, abs(p.predicted_value - c.s / c.n) AS abs_error
+FROM served p LEFT JOIN covered c ON p.prediction_id = c.prediction_id
+"""

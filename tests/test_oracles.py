@@ -53,6 +53,8 @@ PAIRS = {
     "sensor_offline_alerts": (operations.sensor_offline_alerts, operations.SENSOR_OFFLINE_ALERTS_SQL),
     "node_offline_batch": (operations.node_offline_batch, operations.NODE_OFFLINE_BATCH_SQL),
     "node_health": (operations.node_health, operations.NODE_HEALTH_SQL),
+    "alert_resolution_times": (operations.alert_resolution_times, operations.ALERT_RESOLUTION_TIMES_SQL),
+    "prediction_accuracy": (operations.prediction_accuracy, operations.PREDICTION_ACCURACY_SQL),
     "distinct_active_nodes_approx": (operations.distinct_active_nodes_approx,
                                      operations.DISTINCT_ACTIVE_NODES_APPROX_SQL),
     "active_term": (calendar.active_term, calendar.ACTIVE_TERM_SQL),

@@ -116,3 +116,9 @@ def test_exact_quantiles_on_large_groups_with_ties(spark):
     for name, vals in (("a", a), ("b", b)):
         for key, p in probs.items():
             assert got[name][key] == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-12)
+
+
+def test_exact_quantiles_keep_null_groups(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("x", 5.0)], "dataset string, y double")
+    got = {r.dataset: r.m for r in exact_quantiles(df, ["dataset"], "y", {"m": 0.5}).collect()}
+    assert got == {None: 2.0, "x": 5.0}
