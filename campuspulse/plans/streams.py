@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from campuspulse.operators import ingest, windows
 from campuspulse.plans.ingest import ACCEPTED_EVENTS_CTE, FLAGGED_READINGS_SQL
+from campuspulse.schemas import READING_SCHEMA
 from campuspulse.session import run_dir
 from campuspulse.sources.streams import record_file_stream
 from campuspulse.sources.tables import Tables, table_path
@@ -79,9 +80,7 @@ def watermarked_window_aggregate(spark: SparkSession, base: str, delay: str = "1
     q = watermarked.start(_records(spark, base), Tables(spark, base).rooms, table,
                           os.path.join(root, "checkpoint"), delay=delay)
     q.awaitTermination()
-    return spark.read.schema(windows.flagged_readings(
-        ingest.enrich_rooms(ingest.decode_events(Tables(spark, base).sensor_messages.limit(0)),
-                            Tables(spark, base).rooms)).schema).parquet(table)
+    return spark.read.schema(READING_SCHEMA).parquet(table).select(*windows.READING_COLUMNS)
 
 
 # --- batch backfill ----------------------------------------------------------------------------------

@@ -102,3 +102,29 @@ def test_room_state_map_view(spark):
     assert view.fields["pressure_avg"] == "1013.25" and view.fields["temperature_anomaly_type"] == "TEMP_HIGH"
     assert view.fields["pressure_anomaly_flag"] == "False" and "pressure_anomaly_type" not in view.fields
     assert view.last_updated == dt.datetime(2026, 1, 1, 0, 0, 10)
+
+
+def test_watermark_drops_late_events(spark):
+    from campuspulse.schemas import MESSAGE_SCHEMA
+    from campuspulse.streaming import watermarked
+    root = tempfile.mkdtemp(prefix="watermark-", dir=spark.conf.get("spark.checkpoint.dir"))
+    inbox, table = os.path.join(root, "inbox"), os.path.join(root, "readings")
+    os.makedirs(inbox)
+    t0 = dt.datetime(2026, 1, 5, 8, 0, 0)
+
+    def record(offset, ts, value):
+        ms = int((ts - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+        payload = ('{"sensor_id":"n1","building_id":"b1","room_id":"r1","sensor_type":"temperature",'
+                   f'"value":{value},"timestamp_ms":{ms}}}')
+        return ("sensor.raw", 0, offset, ts, None, payload)
+
+    rooms = spark.createDataFrame([("r1", "b1", "lab")], "room_id string, building_id string, room_type string")
+    batches = [[record(1, t0 + dt.timedelta(hours=1), 20.0), record(2, t0 + dt.timedelta(hours=2), 21.0)],
+               [record(3, t0 + dt.timedelta(hours=1), 99.0), record(4, t0, 99.0)]]   # both later than the delay
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(inbox, f"drop{i}"))
+        q = watermarked.start(record_file_stream(spark, inbox + "/*"), rooms, table, os.path.join(root, "ckpt"),
+                              window="1 minute", delay="10 minutes")
+        q.awaitTermination()
+    out = spark.read.parquet(table).collect()
+    assert [(r.window_start, r.sample_count, r.avg_value) for r in out] == [(t0 + dt.timedelta(hours=1), 1, 20.0)]
