@@ -81,3 +81,14 @@ def prediction_accuracy(preds: DataFrame, readings: DataFrame) -> DataFrame:
         "prediction_id", "room_id", "prediction_type", "model_version", "predicted_value",
         actual.alias("actual"), F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),
         F.abs(F.col("predicted_value") - actual).alias("abs_error"))
+
+
+def prediction_accuracy_by_model(accuracy: DataFrame, preds: DataFrame) -> DataFrame:
+    """Per model version, type and UTC day of prediction: predictions, how many had readings to
+    compare with, and the mean absolute error over those."""
+    days = preds.select("prediction_id", F.to_date("ts").alias("day"))
+    joined = accuracy.join(days, on="prediction_id", how="inner")
+    return joined.groupBy("model_version", "prediction_type", "day").agg(
+        F.count(F.lit(1)).alias("predictions"),
+        F.count_if(F.col("readings") > 0).alias("covered"),
+        F.avg("abs_error").alias("mae"))

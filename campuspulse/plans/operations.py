@@ -353,3 +353,18 @@ SELECT p.prediction_id, p.room_id, p.prediction_type, p.model_version, p.predict
        coalesce(c.n, 0) AS readings, abs(p.predicted_value - c.s / c.n) AS abs_error
 FROM served p LEFT JOIN covered c ON p.prediction_id = c.prediction_id
 """
+
+
+def prediction_accuracy_by_model(spark: SparkSession, base: str) -> DataFrame:
+    """Mean absolute error and coverage of served predictions per model version, type and day."""
+    t = Tables(spark, base)
+    accuracy = prediction_ops.prediction_accuracy(t.ml_predictions, t.sensor_readings)
+    return prediction_ops.prediction_accuracy_by_model(accuracy, t.ml_predictions)
+
+
+PREDICTION_ACCURACY_BY_MODEL_SQL = "WITH acc AS (" + PREDICTION_ACCURACY_SQL + """)
+SELECT a.model_version, a.prediction_type, CAST(p.ts AS DATE) AS day, count(*) AS predictions,
+       count(*) FILTER (WHERE a.readings > 0) AS covered, avg(a.abs_error) AS mae
+FROM acc a JOIN ml_predictions p ON a.prediction_id = p.prediction_id
+GROUP BY ALL
+"""

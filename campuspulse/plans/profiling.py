@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -231,7 +232,8 @@ def eda_profile_run(spark: SparkSession, base: str) -> DataFrame:
     the data sets' shape and time range in the ``shape`` table.
     """
     target = run_dir(spark, "profile")
-    targets = model_targets(spark, base)
+    # Nine tables read the same stacked targets: read and clean the exports once.
+    targets = model_targets(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
     shape = targets.groupBy("dataset").agg(
         F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
     tables = {
@@ -257,4 +259,5 @@ def eda_profile_run(spark: SparkSession, base: str) -> DataFrame:
         c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows")
         counted = c if counted is None else counted.unionByName(c)
+    targets.unpersist()
     return paths.join(counted, on="table_name", how="inner")

@@ -55,6 +55,8 @@ PAIRS = {
     "node_health": (operations.node_health, operations.NODE_HEALTH_SQL),
     "alert_resolution_times": (operations.alert_resolution_times, operations.ALERT_RESOLUTION_TIMES_SQL),
     "prediction_accuracy": (operations.prediction_accuracy, operations.PREDICTION_ACCURACY_SQL),
+    "prediction_accuracy_by_model": (operations.prediction_accuracy_by_model,
+                                     operations.PREDICTION_ACCURACY_BY_MODEL_SQL),
     "distinct_active_nodes_approx": (operations.distinct_active_nodes_approx,
                                      operations.DISTINCT_ACTIVE_NODES_APPROX_SQL),
     "active_term": (calendar.active_term, calendar.ACTIVE_TERM_SQL),
