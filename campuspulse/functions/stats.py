@@ -46,26 +46,14 @@ def _ranked_quantiles(vals: DataFrame, g: list[str], probs: Mapping[str, float])
                             for name, p in probs.items()])
 
 
-def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Mapping[str, float], accuracy: int = 10_000) -> DataFrame:
-    """Exact quantiles with linear interpolation between closest ranks.
+def _bracketed_quantiles(vals: DataFrame, g: list[str], probs: Mapping[str, float], accuracy: int) -> DataFrame:
+    """Exact quantiles of large groups, ranking only the values near each quantile.
 
-    A hot group must not pass through one task whole, so each quantile is
-    first bracketed by a mergeable sketch (rank error at most n/accuracy):
-    one aggregation gives each group's size and, per quantile, two sketch
-    values a few rank errors either side.  A second pass counts the values
-    below the bracket and ranks only the values inside it (about
-    6/accuracy of the group).  Groups whose bracket misses the needed
-    ranks (small groups, where the sketch bound is loose) are ranked in
-    full over their distinct values.  Null values are ignored.
+    A mergeable sketch (rank error at most n/accuracy) gives, per quantile,
+    two values three rank errors either side; for groups of at least
+    ``accuracy`` rows the needed ranks always lie between them.  One pass
+    then counts the values below the bracket and ranks the few inside it.
     """
-    if not group_cols:
-        raise ValueError("exact_quantiles needs at least one group column")
-    # One struct key: joins on it treat null group values as equal, so a
-    # group with a null key is not lost.
-    g = ["_gk"]
-    vals = df.select(F.struct(*group_cols).alias("_gk"), F.col(value_col).alias("_v")).filter(
-        F.col("_v").isNotNull())
     margin = 3.0 / accuracy
     names = list(probs)
     stats_aggs: list[Column] = [F.count(F.lit(1)).alias("_n")]
@@ -80,30 +68,47 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     tagged = joined.select(*g, "_v", F.explode(F.array(*[
         F.when(F.col("_v").between(F.col(f"_b_{n}")[0], F.col(f"_b_{n}")[1]), F.lit(n)) for n in names
     ])).alias("_q")).filter(F.col("_q").isNotNull())
-    w = Window.partitionBy(*g, "_q").orderBy("_v")
-    cand = tagged.withColumn("_i", F.row_number().over(w) - 1)
+    cand = tagged.withColumn("_i", F.row_number().over(Window.partitionBy(*g, "_q").orderBy("_v")) - 1)
     cand = cand.join(below, on=g, how="inner").join(stats.select(*g, "_n"), on=g, how="inner")
     picks: list[Column] = []
     for name in names:
-        p = float(probs[name])
-        pos = F.lit(p) * (F.col("_n") - 1)
+        pos = F.lit(float(probs[name])) * (F.col("_n") - 1)
         mine = F.col("_q") == name
         rank = F.col(f"_below_{name}") + F.col("_i")
         picks.append(F.max(F.when(mine & (rank == F.floor(pos)), F.col("_v"))).alias(f"_{name}_lo"))
         picks.append(F.max(F.when(mine & (rank == F.ceil(pos)), F.col("_v"))).alias(f"_{name}_hi"))
     found = cand.groupBy(*g).agg(F.max("_n").alias("_n"), *picks)
-    found = stats.select(*g, "_n").join(found.drop("_n"), on=g, how="left")
-    complete = F.lit(True)
-    for name in names:
-        complete = complete & F.col(f"_{name}_lo").isNotNull() & F.col(f"_{name}_hi").isNotNull()
-    found = found.withColumn("_ok", complete)
-    fast = found.filter("_ok").select(*g, *[_interpolate(name, probs[name], F.col(f"_{name}_lo").cast("double"),
-                                                        F.col(f"_{name}_hi").cast("double"), F.col("_n"))
-                                            for name in names])
-    missed = found.filter(~F.col("_ok")).select(*g)
-    slow_vals = vals.join(broadcast_if_small(missed), on=g, how="left_semi")
-    out = fast.unionByName(_ranked_quantiles(slow_vals, g, probs))
-    return out.select(*[F.col("_gk")[c].alias(c) for c in group_cols], *names)
+    return found.select(*g, *[_interpolate(name, probs[name], F.col(f"_{name}_lo").cast("double"),
+                                           F.col(f"_{name}_hi").cast("double"), F.col("_n")) for name in names])
+
+
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
+                    probs: Mapping[str, float], accuracy: int = 10_000,
+                    large_group: int = 1_000_000) -> DataFrame:
+    """Exact quantiles with linear interpolation between closest ranks.
+
+    Groups up to ``large_group`` rows are ranked over their sorted distinct
+    values (one spillable window partition each).  A larger group must not
+    pass through one task whole: it is bracketed by a sketch and only the
+    values inside the brackets are ranked (about 6/accuracy of the group).
+    Groups are routed by their exact size (one small aggregation decides
+    whether any group is large).  Null values are ignored; a null group key is a
+    group of its own.
+    """
+    if not group_cols:
+        raise ValueError("exact_quantiles needs at least one group column")
+    g = ["_gk"]
+    vals = df.select(F.struct(*group_cols).alias("_gk"), F.col(value_col).alias("_v")).filter(
+        F.col("_v").isNotNull())
+    sizes = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
+    large = sizes.filter(F.col("_n") > large_group).select(*g)
+    if large.limit(1).count() == 0:
+        out = _ranked_quantiles(vals, g, probs)
+    else:
+        small = sizes.filter(F.col("_n") <= large_group).select(*g)
+        out = _ranked_quantiles(vals.join(small, on=g, how="left_semi"), g, probs).unionByName(
+            _bracketed_quantiles(vals.join(large, on=g, how="left_semi"), g, probs, accuracy))
+    return out.select(*[F.col("_gk")[c].alias(c) for c in group_cols], *probs)
 
 
 def equal_width_histogram(df: DataFrame, group_cols: Sequence[str], value_col: str,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from campuspulse.functions.joins import broadcast_if_small
 from campuspulse.schemas import EVENT_SCHEMA
+from campuspulse.session import shared_dir
 
 RECORD_COLUMNS = ("topic", "kpartition", "koffset", "kafka_ts")
 
@@ -123,9 +124,12 @@ def event_lateness_profile(events: DataFrame, quantile_fn=None) -> DataFrame:
     """Broker lateness of accepted events per topic and UTC day of event time."""
     from campuspulse.functions.stats import exact_quantiles
 
+    # Three small columns, read by the counts and by every quantile pass: write
+    # them once to the checkpoint folder instead of parsing the JSON again per pass.
+    shared_dir(events.sparkSession)
     late = events.select(
         "topic", F.to_date("ts").alias("day"),
-        F.timestamp_diff("MILLISECOND", "ts", "kafka_ts").alias("lateness_ms"))
+        F.timestamp_diff("MILLISECOND", "ts", "kafka_ts").alias("lateness_ms")).checkpoint(eager=True)
     counts = late.groupBy("topic", "day").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("lateness_ms").alias("min_lateness_ms"),

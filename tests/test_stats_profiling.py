@@ -112,7 +112,8 @@ def test_exact_quantiles_on_large_groups_with_ties(spark):
     rows = [("a", float(v)) for v in a] + [("b", float(v)) for v in b]
     df = spark.createDataFrame(rows, "dataset string, y double")
     probs = {"p01": 0.01, "q1": 0.25, "med": 0.5, "p99": 0.99}
-    got = {r.dataset: r for r in exact_quantiles(df, ["dataset"], "y", probs).collect()}
+    got = {r.dataset: r for r in exact_quantiles(df, ["dataset"], "y", probs, accuracy=1000,
+                                                 large_group=30_000).collect()}
     for name, vals in (("a", a), ("b", b)):
         for key, p in probs.items():
             assert got[name][key] == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-12)
