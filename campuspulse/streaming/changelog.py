@@ -37,6 +37,24 @@ def batch_ids(spark: SparkSession, table: str) -> list[int]:
     return sorted(ids)
 
 
+def exists(spark: SparkSession, table: str, batch_id: int) -> bool:
+    """Whether batch ``batch_id`` wrote to ``table``."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(batch_path(table, batch_id))
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def previous_batch(spark: SparkSession, table: str, batch_id: int) -> int | None:
+    """The newest batch before ``batch_id`` that wrote to ``table``.
+
+    Consecutive batches are the common case and cost one existence check;
+    only after empty batches is the table's folder listed.
+    """
+    if batch_id > 0 and exists(spark, table, batch_id - 1):
+        return batch_id - 1
+    earlier = [b for b in batch_ids(spark, table) if b < batch_id]
+    return earlier[-1] if earlier else None
+
+
 def read_all(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table)
 

@@ -93,8 +93,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: Out
         stamped = batch.withColumn("created_at", F.current_timestamp())
         changelog.write_batch(stamped, out.readings, batch_id)
 
-        previous_ids = [b for b in changelog.batch_ids(spark, out.state) if b < batch_id]
-        previous = changelog.read_batch(spark, out.state, previous_ids[-1]) if previous_ids else None
+        previous_id = changelog.previous_batch(spark, out.state, batch_id)
+        previous = changelog.read_batch(spark, out.state, previous_id) if previous_id is not None else None
         if previous is not None:
             previous = previous.drop("batch_id")
         state = room_state.merge_state(previous, room_state.state_candidates(batch))
@@ -105,8 +105,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: Out
         changelog.write_batch(events, out.alert_events, batch_id)
 
         known = [] if alerts is None else [alerts.select("alert_id")]
-        earlier = [b for b in changelog.batch_ids(spark, out.alerts_added) if b < batch_id]
-        if earlier:
+        if changelog.previous_batch(spark, out.alerts_added, batch_id) is not None:
             known.append(changelog.read_all(spark, out.alerts_added).filter(
                 F.col("batch_id") < batch_id).select("alert_id"))
         fresh = events.dropDuplicates(["alert_id"])
