@@ -310,7 +310,8 @@ _FITS = (
 )
 
 
-def current_models(spark: SparkSession, base: str, outputs: str):
+def current_models(spark: SparkSession, base: str, outputs: str,
+                   presets: tuple[training.Preset, ...] | None = None):
     """For each forecaster, the newest saved version trained on the current input, training one
     (and writing its prediction CSV under ``outputs``) when the input changed since.
 
@@ -318,6 +319,8 @@ def current_models(spark: SparkSession, base: str, outputs: str):
     """
     runs = []
     for preset, table, fit in _FITS:
+        if presets is not None and preset not in presets:
+            continue
         folder = training.latest_version(spark, model_store(spark), _slug(preset),
                                          _fingerprint(spark, base, table))
         if folder is None:
@@ -365,9 +368,8 @@ def score_room_predictions(spark: SparkSession, base: str, horizon_minutes: int
     space = read_space(spark, base)
     target = run_dir(spark, "room_predictions")
     out = None
-    for preset, model, predictions, version_name in current_models(spark, base, os.path.join(target, "training")):
-        if preset.target != "avg":
-            continue
+    for preset, model, predictions, version_name in current_models(
+            spark, base, os.path.join(target, "training"), (training.CANTEEN_MODEL, training.LIBRARY_MODEL)):
         dataset = "canteen" if preset is training.CANTEEN_MODEL else "library"
         dictionary = ops.label_dictionary(space.filter(F.col("dataset") == dataset), dataset,
                                           ops.SPACE_CATEGORICALS)
