@@ -19,6 +19,7 @@ import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -247,7 +248,8 @@ def find_spans(texts: list[str], field: ShapeField) -> list[list[tuple[str, int,
     words, features, lengths = _runs(texts)
     tags = field.decode(features, lengths)
     run_of = np.repeat(np.arange(len(lengths)), lengths)
-    taken = [[(s, e) for s, _, e, _ in f] for f in found]
+    starts = [[s for s, _, _, _ in f] for f in found]
+    reach = [list(accumulate((e for _, _, e, _ in f), max)) for f in found]  # furthest end so far
     k = 0
     while k < len(words):
         tag, j = tags[k], k + 1
@@ -260,8 +262,8 @@ def find_spans(texts: list[str], field: ShapeField) -> list[list[tuple[str, int,
                 _trimmed(texts[i], start, end) for _, start, end in words[k:j]]
             for start, end in parts:
                 if _plausible(tag - 1, texts[i][start:end]):
-                    near = bisect_left(taken[i], (end, 0))
-                    if not any(start < e for _, e in taken[i][max(0, near - len(KINDS)):near]):
+                    before = bisect_left(starts[i], end)
+                    if not before or reach[i][before - 1] <= start:
                         found[i].append((start, tag - 1, end, "field"))
         k = j
     return [[(KINDS[k], s, e, by) for s, k, e, by in sorted(f)] for f in found]
