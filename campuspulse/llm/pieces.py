@@ -35,6 +35,8 @@ SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 _MARKED_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
+#: Words of a batch that are held at a time; bounds a task's memory.
+WORDS_HELD = 250_000
 #: Per vocabulary: pairs of pieces, as one number, that do or do not stay apart.  Kept by a worker from task to task.
 _APART: dict[int, dict[int, bool]] = {}
 
@@ -131,15 +133,22 @@ class PieceEncoder:
         return encoded
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = []
-        for text in texts:
+        """Ids of each text.  Words are held for some texts at a time, what they encode to for longer."""
+        own_mark = [self.bytes[b] for b in SPACE.encode()]
+        known, ids, waiting, held = {None: own_mark}, [], [], 0
+        for k, text in enumerate(texts):
             words = []
-            for k, part in enumerate(text.split(SPACE) if text else ()):
-                words += [None] * (k > 0) + _MARKED_WORD.findall(SPACE * (k == 0) + part.replace(" ", SPACE))
-            split.append(words)
-        known = self.encode_words(set(chain.from_iterable(split)) - {None})
-        known[None] = [self.bytes[b] for b in SPACE.encode()]  # the text's own mark
-        return [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), dtype=np.int32) for words in split]
+            for j, part in enumerate(text.split(SPACE) if text else ()):
+                words += [None] * (j > 0) + _MARKED_WORD.findall(SPACE * (j == 0) + part.replace(" ", SPACE))
+            waiting.append(words)
+            held += len(words)
+            if held >= WORDS_HELD or k == len(texts) - 1:
+                if len(known) > WORDS_HELD:
+                    known = {None: own_mark}
+                known.update(self.encode_words(set(chain.from_iterable(waiting)) - known.keys()))
+                ids += [np.fromiter(chain.from_iterable(map(known.__getitem__, w)), dtype=np.int32) for w in waiting]
+                waiting, held = [], 0
+        return ids
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.written.__getitem__, ids))[1:].decode("utf-8", "replace")
