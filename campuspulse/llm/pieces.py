@@ -37,8 +37,10 @@ _MARKED_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 #: Words of a batch that are held at a time; bounds a task's memory.
 WORDS_HELD = 250_000
-#: Per vocabulary: pairs of pieces, as one number, that do or do not stay apart.  Kept by a worker from task to task.
-_APART: dict[int, dict[int, bool]] = {}
+#: Words whose ids a worker remembers from batch to batch.
+WORDS_KNOWN = 400_000
+#: What a worker keeps per vocabulary: which pairs of pieces (as one number) stay apart, and the ids of words.
+_KEPT: dict[int, tuple[dict[int, bool], dict[str | None, list[int]]]] = {}
 
 
 class PieceEncoder:
@@ -69,13 +71,14 @@ class PieceEncoder:
                 self.lengths[piece[-3:]] = (len(piece), *known)
         self.pieces = {i: piece for piece, i in self.ids.items()}
         self.name = zlib.crc32(model.serialized_model_proto())
-        self.apart = _APART.setdefault(self.name, {})
+        self.apart, self.known = _KEPT.setdefault(self.name, ({}, {}))
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "apart"}
+        return {k: v for k, v in self.__dict__.items() if k not in ("apart", "known")}
 
     def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state, apart=_APART.setdefault(state["name"], {}))
+        self.__dict__.update(state)
+        self.apart, self.known = _KEPT.setdefault(self.name, ({}, {}))
 
     def merge(self, characters: str) -> list[str]:
         """Pieces of a short string by merging, best pair first: what the vocabulary means by its order."""
@@ -134,8 +137,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text.  Words are held for some texts at a time, what they encode to for longer."""
-        own_mark = [self.bytes[b] for b in SPACE.encode()]
-        known, ids, waiting, held = {None: own_mark}, [], [], 0
+        known, ids, waiting, held = self.known, [], [], 0
         for k, text in enumerate(texts):
             words = []
             for j, part in enumerate(text.split(SPACE) if text else ()):
@@ -143,8 +145,9 @@ class PieceEncoder:
             waiting.append(words)
             held += len(words)
             if held >= WORDS_HELD or k == len(texts) - 1:
-                if len(known) > WORDS_HELD:
-                    known = {None: own_mark}
+                if len(known) > WORDS_KNOWN:
+                    known.clear()
+                known[None] = [self.bytes[b] for b in SPACE.encode()]  # a mark of the text's own
                 known.update(self.encode_words(set(chain.from_iterable(waiting)) - known.keys()))
                 ids += [np.fromiter(chain.from_iterable(map(known.__getitem__, w)), dtype=np.int32) for w in waiting]
                 waiting, held = [], 0
