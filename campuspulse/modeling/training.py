@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import uuid
 from collections.abc import Sequence
@@ -57,7 +58,7 @@ def train(features: DataFrame, preset: Preset, seed: int = 42) -> PipelineModel:
     assembler = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol=preset.target, predictionCol="predicted",
                        maxIter=preset.trees, maxDepth=preset.depth, stepSize=preset.learning_rate, seed=seed,
-                       maxBins=32, cacheNodeIds=True, checkpointInterval=25)
+                       maxBins=32, cacheNodeIds=False, checkpointInterval=25)
     return Pipeline(stages=[assembler, gbt]).fit(features)
 
 
@@ -97,8 +98,7 @@ def save_version(model: PipelineModel, dictionary: DataFrame, predictions: DataF
     model.write().save(os.path.join(folder, "model"))
     dictionary.write.mode("errorifexists").parquet(os.path.join(folder, "dictionary"))
     predictions.write.mode("errorifexists").parquet(os.path.join(folder, "test_predictions"))
-    spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(fingerprint,)], "fingerprint string").coalesce(1).write.mode(
+    predictions.sparkSession.createDataFrame([(fingerprint,)], "fingerprint string").coalesce(1).write.mode(
         "errorifexists").json(os.path.join(folder, "fingerprint"))
     return folder
 
@@ -123,15 +123,15 @@ def latest_version(spark: SparkSession, store: str, name: str, fingerprint: str)
     return None
 
 
-def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """Text identifying input files by path, size and modification time."""
+def input_fingerprint(spark: SparkSession, paths: Sequence[str], settings: str = "") -> str:
+    """Digest of input files (path, size and modification time) and training settings."""
     parts = []
     for p in paths:
         jpath = spark._jvm.org.apache.hadoop.fs.Path(p)
         fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
         for st in fs.listStatus(jpath):
             parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join(sorted(parts))
+    return hashlib.sha256("|".join([settings, *sorted(parts)]).encode()).hexdigest()
 
 
 def write_predictions_csv(predictions: DataFrame, path: str) -> None:

@@ -95,7 +95,7 @@ def active_alerts(alerts: DataFrame, as_of: dt.datetime) -> DataFrame:
 def alert_by_id(alerts: DataFrame, requests: DataFrame) -> DataFrame:
     """Alerts matching requested ids (trimmed and lower-cased), one row per request."""
     wanted = broadcast_if_small(requests.select(
-        "requested_id", F.lower(F.trim("requested_id")).alias("_id")))
+        "requested_id", F.lower(F.regexp_replace("requested_id", r"(?U)^\s+|\s+$", "")).alias("_id")))
     joined = alerts.join(wanted, alerts["alert_id"] == wanted["_id"], "inner")
     return joined.select("requested_id", *ALERT_COLUMNS)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from campuspulse.functions.joins import broadcast_if_small
 from campuspulse.schemas import EVENT_SCHEMA
@@ -22,10 +23,38 @@ EVENT_COLUMNS = (
 )
 
 
+#: The declared fields, with text left as found so that its JSON type can be told.
+_FOUND = T.ArrayType(T.StructType([
+    T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+    for f in EVENT_SCHEMA.fields]))
+#: Epoch milliseconds of the years 1 to 9999; anything else is not a time in milliseconds.
+_TIMES = (-62_135_596_800_000, 253_402_300_799_999)
+
+
+def _typed(found: Column, field: T.StructField) -> Column:
+    """A declared field, null where the payload gives it another type."""
+    value = found[field.name]
+    if isinstance(field.dataType, T.StringType):
+        value = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    elif isinstance(field.dataType, T.DoubleType):
+        value = F.when(F.abs(value) != float("inf"), value)
+    elif field.name == "timestamp_ms":
+        value = F.when(value.between(*_TIMES), value)
+    return value.alias(field.name)
+
+
 def parse_records(messages: DataFrame) -> DataFrame:
-    """Record columns plus the payload parsed with the declared event schema."""
-    return messages.select(*RECORD_COLUMNS, "payload",
-                           F.from_json("payload", EVENT_SCHEMA).alias("e"))
+    """Record columns plus the payload parsed with the declared event schema.
+
+    The payload is read as the only element of an array, so that text after
+    the object makes it unparseable.  The object is exploded out of an array of
+    one: filters on its fields then stay above the parser, which runs once.
+    """
+    objects = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), _FOUND, {"allowSingleQuotes": "false"})
+    only = F.transform(F.array(objects), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    typed = F.struct(*(_typed(F.col("found"), f) for f in EVENT_SCHEMA.fields))
+    return messages.select(*RECORD_COLUMNS, "payload", F.explode(only).alias("found")).select(
+        *RECORD_COLUMNS, "payload", F.when(F.col("found").isNotNull(), typed).alias("e"))
 
 
 def _accepted(e: str = "e") -> Column:
@@ -71,7 +100,7 @@ def message_quarantine(messages: DataFrame) -> DataFrame:
     """
     rejected = parse_records(messages).filter(~_accepted())
     reason = (
-        F.when(F.col("payload").isNull() | F.json_object_keys("payload").isNull(), "unparseable")
+        F.when(F.col("e").isNull() | F.json_object_keys("payload").isNull(), "unparseable")
         .when(F.col("e.room_id").isNull(), "missing_room_id")
         .when(F.col("e.sensor_type").isNull(), "missing_sensor_type")
         .when(F.col("e.value").isNull(), "missing_value")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,8 @@ PREDICTION_TYPES = ("energy", "occupancy")
 def _default_exprs(now: dt.datetime) -> dict[str, dict[str, Column]]:
     """Declared column defaults per table, as expressions over the incoming row."""
     ts = F.lit(now).cast("timestamp")
+    row = F.to_json(F.struct(F.col("*")))
+    copy = F.row_number().over(Window.partitionBy(row).orderBy(row))  # equal incoming rows get ids of their own
     return {
         "rooms": {
             "capacity": F.lit(30),
@@ -39,14 +41,14 @@ def _default_exprs(now: dt.datetime) -> dict[str, dict[str, Column]]:
             "updated_at": ts,
         },
         "alerts": {
-            "alert_id": uuid_from_key(F.to_json(F.struct(F.col("*")))),
+            "alert_id": uuid_from_key(row, copy.cast("string")),
             "triggered_at": ts,
             "resolved": F.lit(False),
             "created_at": ts,
             "updated_at": ts,
         },
         "holidays": {
-            "holiday_id": uuid_from_key(F.to_json(F.struct(F.col("*")))),
+            "holiday_id": uuid_from_key(row, copy.cast("string")),
             "occupancy_classroom": F.lit(0.0),
             "occupancy_lab": F.lit(0.0),
             "occupancy_library": F.lit(0.0),
@@ -206,7 +208,9 @@ def with_day(readings: DataFrame) -> DataFrame:
 
 
 def retention_cutoff(as_of: dt.datetime, keep_days: int = 90) -> dt.date:
-    """First UTC day kept: the date of ``as_of - keep_days``."""
+    """First UTC day kept: the date of ``as_of - keep_days``; a time without a zone is UTC."""
+    if as_of.tzinfo is not None:
+        as_of = as_of.astimezone(dt.timezone.utc)
     return (as_of - dt.timedelta(days=keep_days)).date()
 
 

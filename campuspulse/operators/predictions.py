@@ -63,11 +63,13 @@ def prediction_accuracy(preds: DataFrame, readings: DataFrame) -> DataFrame:
     readings of the same room and sensor type are first rolled up per hour,
     then joined on (room, type, hour): an equi-join on at most 169 rows per
     prediction, never all readings of a room.  ``actual`` is the mean window
-    mean over those hours, null when there is none.
+    mean over those hours, null when there is none; a prediction that expires
+    before its own time covers no hour.
     """
     served = preds.filter(F.col("prediction_type").isin(*SERVED_TYPES)).select(
         "prediction_id", "room_id", "prediction_type", "predicted_value", "model_version", "ts", "valid_until")
-    hours = served.select("prediction_id", "room_id", F.col("prediction_type").alias("sensor_type"),
+    lasting = served.filter(F.date_trunc("hour", "ts") <= F.date_trunc("hour", "valid_until"))
+    hours = lasting.select("prediction_id", "room_id", F.col("prediction_type").alias("sensor_type"),
                           F.explode(F.sequence(F.date_trunc("hour", "ts"), F.date_trunc("hour", "valid_until"),
                                                F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     hourly = readings.filter(F.col("sensor_type").isin(*SERVED_TYPES) & F.col("avg_value").isNotNull()).groupBy(

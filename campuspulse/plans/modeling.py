@@ -6,8 +6,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +24,8 @@ from campuspulse.schemas import ENERGY_INPUT_SCHEMA, SPACE_INPUT_SCHEMA
 from campuspulse.session import run_dir, shared_dir
 from campuspulse.sources.tables import ensure_utc, table_path
 
+T = TypeVar("T")
+
 SEED = 42
 TEST_SIZE = 0.2
 SPACE_DATASETS = ("canteen", "library")
@@ -244,8 +250,9 @@ def model_store(spark: SparkSession) -> str:
     return os.path.join(shared_dir(spark), "models")
 
 
-def _fingerprint(spark: SparkSession, base: str, table: str) -> str:
-    return training.input_fingerprint(spark, [table_path(base, table)])
+def _fingerprint(spark: SparkSession, base: str, table: str, preset: training.Preset) -> str:
+    """Identifies what a model was trained on and how: input files, boosting settings, split and seed."""
+    return training.input_fingerprint(spark, [table_path(base, table)], f"{preset}, test {TEST_SIZE}, seed {SEED}")
 
 
 def _fit_and_score(spark: SparkSession, feats: DataFrame, dictionary: DataFrame, preset: training.Preset,
@@ -278,14 +285,14 @@ SPACE_CARRY = ["room_id", "hour", "day_of_week", "is_weekend"]
 def fit_energy(spark: SparkSession, base: str, output: str | None = None):
     feats, dictionary = energy_feature_frame(spark, base, keep_split_hash=True)
     return _fit_and_score(spark, feats, dictionary, training.ENERGY_MODEL, ENERGY_CARRY, output,
-                          _fingerprint(spark, base, "energy_usage"))
+                          _fingerprint(spark, base, "energy_usage", training.ENERGY_MODEL))
 
 
 def fit_space(spark: SparkSession, base: str, dataset: str, output: str | None = None):
     feats, dictionary = congestion_feature_frame(spark, base, dataset, keep_split_hash=True)
     preset = training.CANTEEN_MODEL if dataset == "canteen" else training.LIBRARY_MODEL
     return _fit_and_score(spark, feats, dictionary, preset, SPACE_CARRY, output,
-                          _fingerprint(spark, base, "space_usage"))
+                          _fingerprint(spark, base, "space_usage", preset))
 
 
 def train_energy_model(spark: SparkSession, base: str) -> DataFrame:
@@ -310,24 +317,38 @@ _FITS = (
 )
 
 
+def _in_parallel(spark: SparkSession, tasks: list[Callable[[], T]]) -> list[T]:
+    """Results of jobs submitted side by side: boosting is a long chain of small jobs that leaves most cores free."""
+    with ThreadPoolExecutor(len(tasks) or 1) as pool:
+        return [done.result() for done in [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]]
+
+
+def _load(spark: SparkSession, preset: training.Preset, folder: str):
+    model, _, predictions = training.load_version(spark, folder)
+    return preset, model, predictions, os.path.basename(folder.rstrip("/"))
+
+
+def train_models(spark: SparkSession, base: str, outputs: str, presets: tuple[training.Preset, ...] | None = None):
+    """Train the forecasters side by side, save each as a new version and write its predictions under ``outputs``.
+
+    Returns (preset, model, test predictions, version name) per forecaster.
+    """
+    chosen = [(preset, fit) for preset, _, fit in _FITS if presets is None or preset in presets]
+    fits = _in_parallel(spark, [partial(fit, spark, base, os.path.join(outputs, _slug(preset))) for preset, fit in chosen])
+    return [_load(spark, preset, folder) for (preset, _), (_, _, _, folder) in zip(chosen, fits)]
+
+
 def current_models(spark: SparkSession, base: str, outputs: str,
                    presets: tuple[training.Preset, ...] | None = None):
-    """For each forecaster, the newest saved version trained on the current input, training one
-    (and writing its prediction CSV under ``outputs``) when the input changed since.
+    """For each forecaster, the newest saved version with the same input, settings and seed; missing ones are trained.
 
     Returns (preset, model, test predictions, version name) per forecaster.
     """
-    runs = []
-    for preset, table, fit in _FITS:
-        if presets is not None and preset not in presets:
-            continue
-        folder = training.latest_version(spark, model_store(spark), _slug(preset),
-                                         _fingerprint(spark, base, table))
-        if folder is None:
-            _, _, _, folder = fit(spark, base, os.path.join(outputs, _slug(preset)))
-        model, _, predictions = training.load_version(spark, folder)
-        runs.append((preset, model, predictions, os.path.basename(folder.rstrip("/"))))
-    return runs
+    saved = {preset: training.latest_version(spark, model_store(spark), _slug(preset), _fingerprint(spark, base, table, preset))
+             for preset, table, _ in _FITS if presets is None or preset in presets}
+    missing = tuple(preset for preset, folder in saved.items() if folder is None)
+    trained = {run[0]: run for run in train_models(spark, base, outputs, missing)} if missing else {}
+    return [trained.get(preset) or _load(spark, preset, folder) for preset, folder in saved.items()]
 
 
 def feature_importance(spark: SparkSession, base: str) -> DataFrame:
@@ -342,14 +363,14 @@ def feature_importance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def insights_report(spark: SparkSession, base: str) -> DataFrame:
-    """The batch ML job: write feature tables, make sure each forecaster is trained on the current
-    input (training and saving a new version otherwise), and report its test metrics as CSV."""
+    """The batch ML job: write feature tables, train and save a new version of each forecaster with its
+    test predictions, and report their metrics as CSV."""
     target = run_dir(spark, "insights")
     write_energy_features(spark, base, os.path.join(target, "energy_features"))
     for ds in SPACE_DATASETS:
         write_congestion_features(spark, base, ds, os.path.join(target, f"{ds}_features"))
     report = None
-    for preset, _, predictions, _ in current_models(spark, base, os.path.join(target, "predictions")):
+    for preset, _, predictions, _ in train_models(spark, base, os.path.join(target, "predictions")):
         part = training.insights_rows(predictions, preset)
         report = part if report is None else report.unionByName(part)
     report.write.mode("errorifexists").option("header", True).csv(os.path.join(target, "insights_report"))

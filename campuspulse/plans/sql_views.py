@@ -1,8 +1,9 @@
 """The application's views and table functions for SQL users.
 
 ``register(spark, base)`` makes every stored table a temporary view under
-its own name, adds the five read views (current room status, active
-alerts, hourly readings, recent anomalies, latest occupancy) built from the
+its own name, adds the read views (current room status, active
+alerts, hourly readings, recent anomalies, latest occupancy, and all readings
+to filter by room, time and type) built from the
 same DataFrame operators the jobs use, and defines SQL table functions for
 the room lookups and the calendar context.
 """
@@ -10,7 +11,6 @@ the room lookups and the calendar context.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import SparkSession
 
@@ -19,14 +19,20 @@ from campuspulse.plans.common import resolve_as_of
 from campuspulse.sources.tables import TABLES, Tables, table_path
 
 VIEW_NAMES = ("v_current_room_status", "v_active_alerts", "v_hourly_readings", "mv_recent_anomalies",
-              "mv_latest_occupancy")
+              "mv_latest_occupancy", "v_room_readings")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether the store that ``path`` names has it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
 
 
 def register(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -> None:
     """Register tables, views and table functions in the session's temporary namespace."""
     t = Tables(spark, base)
     for name in TABLES:
-        if os.path.exists(table_path(base, name)):
+        if _exists(spark, table_path(base, name)):
             getattr(t, name).createOrReplaceTempView(name)
     when = resolve_as_of(t.sensor_readings, "ts", as_of)
     readings.current_room_status(t.rooms, t.buildings, t.sensor_readings).createOrReplaceTempView(
@@ -36,6 +42,8 @@ def register(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -
     readings.hourly_readings(t.sensor_readings).createOrReplaceTempView("v_hourly_readings")
     readings.hourly_anomalies(t.sensor_readings, when).createOrReplaceTempView("mv_recent_anomalies")
     readings.latest_occupancy(t.sensor_readings).createOrReplaceTempView("mv_latest_occupancy")
+    t.sensor_readings.select("room_id", "ts", "sensor_type", "avg_value", "min_value", "max_value").createOrReplaceTempView(
+        "v_room_readings")
 
     spark.sql("""
 CREATE OR REPLACE TEMPORARY FUNCTION get_latest_room_reading(p_room_id STRING)
@@ -46,13 +54,6 @@ RETURN SELECT ts, sensor_type, avg_value, min_value, max_value, anomaly_flag FRO
                                         building_id NULLS LAST, created_at DESC NULLS LAST) AS rn
   FROM sensor_readings WHERE room_id = p_room_id) WHERE rn <= 5""")
     spark.sql("""
-CREATE OR REPLACE TEMPORARY FUNCTION get_room_readings_range(p_room_id STRING, p_start_ts TIMESTAMP,
-                                                              p_end_ts TIMESTAMP, p_sensor_type STRING)
-RETURNS TABLE (ts TIMESTAMP, sensor_type STRING, avg_value DOUBLE, min_value DOUBLE, max_value DOUBLE)
-RETURN SELECT ts, sensor_type, avg_value, min_value, max_value FROM sensor_readings
-  WHERE room_id = p_room_id AND ts BETWEEN p_start_ts AND p_end_ts
-    AND (p_sensor_type IS NULL OR sensor_type = p_sensor_type)""")
-    spark.sql("""
 CREATE OR REPLACE TEMPORARY FUNCTION get_occupancy_factor_for_date(check_date DATE)
 RETURNS DOUBLE
 RETURN coalesce((SELECT (occupancy_factor_min + occupancy_factor_max) / 2 FROM calendar_events

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -48,12 +49,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage
-    every executor can reach.  Only when the setting is absent (a local
-    session, a test) is a private folder created and registered.
+    every executor can reach, or else the folder that the caller has set on the
+    context.  A local session without either gets a private folder; a cluster
+    without either is an error, as its executors share no local folder.
     """
     sc = spark.sparkContext
-    path = sc.getConf().get("spark.checkpoint.dir", None)
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         key = id(sc._jsc)
         if key not in _LOCAL_DIRS:
             _LOCAL_DIRS[key] = tempfile.mkdtemp(prefix="campuspulse-")
