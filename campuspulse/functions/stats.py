@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuspulse.functions.joins import broadcast_if_small
+from campuspulse.session import shared_dir
 
 
 def round_decimal(col: Column | str, digits: int) -> Column:
@@ -27,88 +28,47 @@ def _interpolate(name: str, p: float, lo_v: Column, hi_v: Column, n: Column) ->
     return F.when(frac == 0, lo_v).otherwise(lo_v + frac * (hi_v - lo_v)).alias(name)
 
 
-def _ranked_quantiles(vals: DataFrame, g: list[str], probs: Mapping[str, float]) -> DataFrame:
-    """Exact quantiles by a running count over each group's sorted distinct values."""
-    counts = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*g).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (counts.withColumn("_end", F.sum("_c").over(ordered))
-              .withColumn("_n", F.sum("_c").over(Window.partitionBy(*g))))
-    start = F.col("_end") - F.col("_c")
-    aggs: list[Column] = [F.max("_n").alias("_n")]
-    for name, p in probs.items():
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        aggs.append(F.max(F.when((start <= lo) & (lo < F.col("_end")), F.col("_v"))).alias(f"_{name}_lo"))
-        aggs.append(F.max(F.when((start <= hi) & (hi < F.col("_end")), F.col("_v"))).alias(f"_{name}_hi"))
-    out = ranked.groupBy(*g).agg(*aggs)
-    return out.select(*g, *[_interpolate(name, p, F.col(f"_{name}_lo").cast("double"),
-                                         F.col(f"_{name}_hi").cast("double"), F.col("_n"))
-                            for name, p in probs.items()])
-
-
-def _bracketed_quantiles(vals: DataFrame, g: list[str], probs: Mapping[str, float], accuracy: int) -> DataFrame:
-    """Exact quantiles of large groups, ranking only the values near each quantile.
-
-    A mergeable sketch (rank error at most n/accuracy) gives, per quantile,
-    two values three rank errors either side; for groups of at least
-    ``accuracy`` rows the needed ranks always lie between them.  One pass
-    then counts the values below the bracket and ranks the few inside it.
-    """
-    margin = 3.0 / accuracy
-    names = list(probs)
-    stats_aggs: list[Column] = [F.count(F.lit(1)).alias("_n")]
-    for name in names:
-        p = float(probs[name])
-        stats_aggs.append(F.percentile_approx("_v", [max(0.0, p - margin), min(1.0, p + margin)],
-                                              accuracy).alias(f"_b_{name}"))
-    stats = vals.groupBy(*g).agg(*stats_aggs)
-    joined = vals.join(broadcast_if_small(stats), on=g, how="inner")
-    below = joined.groupBy(*g).agg(*[F.count_if(F.col("_v") < F.col(f"_b_{n}")[0]).alias(f"_below_{n}")
-                                     for n in names])
-    tagged = joined.select(*g, "_v", F.explode(F.array(*[
-        F.when(F.col("_v").between(F.col(f"_b_{n}")[0], F.col(f"_b_{n}")[1]), F.lit(n)) for n in names
-    ])).alias("_q")).filter(F.col("_q").isNotNull())
-    cand = tagged.withColumn("_i", F.row_number().over(Window.partitionBy(*g, "_q").orderBy("_v")) - 1)
-    cand = cand.join(below, on=g, how="inner").join(stats.select(*g, "_n"), on=g, how="inner")
-    picks: list[Column] = []
-    for name in names:
-        pos = F.lit(float(probs[name])) * (F.col("_n") - 1)
-        mine = F.col("_q") == name
-        rank = F.col(f"_below_{name}") + F.col("_i")
-        picks.append(F.max(F.when(mine & (rank == F.floor(pos)), F.col("_v"))).alias(f"_{name}_lo"))
-        picks.append(F.max(F.when(mine & (rank == F.ceil(pos)), F.col("_v"))).alias(f"_{name}_hi"))
-    found = cand.groupBy(*g).agg(F.max("_n").alias("_n"), *picks)
-    return found.select(*g, *[_interpolate(name, probs[name], F.col(f"_{name}_lo").cast("double"),
-                                           F.col(f"_{name}_hi").cast("double"), F.col("_n")) for name in names])
-
-
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Mapping[str, float], accuracy: int = 10_000,
-                    large_group: int = 1_000_000) -> DataFrame:
+                    probs: Mapping[str, float]) -> DataFrame:
     """Exact quantiles with linear interpolation between closest ranks.
 
-    Groups up to ``large_group`` rows are ranked over their sorted distinct
-    values (one spillable window partition each).  A larger group must not
-    pass through one task whole: it is bracketed by a sketch and only the
-    values inside the brackets are ranked (about 6/accuracy of the group).
-    Groups are routed by their exact size (one small aggregation decides
-    whether any group is large).  Null values are ignored; a null group key is a
-    group of its own.
+    Equal values are counted first, so a common value is one row.  The counts
+    are range-partitioned by group and value and written with their partition's
+    number; the partitions' totals then tell in which of them each rank lies,
+    and only those are ranked.  No task holds a whole group, whatever its size.
+    Null values are ignored; a null group key is a group of its own.
     """
     if not group_cols:
         raise ValueError("exact_quantiles needs at least one group column")
-    g = ["_gk"]
-    vals = df.select(F.struct(*group_cols).alias("_gk"), F.col(value_col).alias("_v")).filter(
-        F.col("_v").isNotNull())
-    sizes = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
-    large = sizes.filter(F.col("_n") > large_group).select(*g)
-    if large.limit(1).count() == 0:
-        out = _ranked_quantiles(vals, g, probs)
-    else:
-        small = sizes.filter(F.col("_n") <= large_group).select(*g)
-        out = _ranked_quantiles(vals.join(small, on=g, how="left_semi"), g, probs).unionByName(
-            _bracketed_quantiles(vals.join(large, on=g, how="left_semi"), g, probs, accuracy))
-    return out.select(*[F.col("_gk")[c].alias(c) for c in group_cols], *probs)
+    vals = df.select(F.struct(*group_cols).alias("_gk"), F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
+    shared_dir(df.sparkSession)
+    dealt = vals.groupBy("_gk", "_v").agg(F.count(F.lit(1)).alias("_c")).repartitionByRange("_gk", "_v").withColumn(
+        "_p", F.spark_partition_id()).checkpoint()
+    totals = dealt.groupBy("_gk", "_p").agg(F.sum("_c").alias("_t"))
+    so_far = F.sum("_t").over(Window.partitionBy("_gk").orderBy("_p"))
+    placed = totals.select("_gk", "_p", (so_far - F.col("_t")).alias("_before"), so_far.alias("_to"),
+                           F.sum("_t").over(Window.partitionBy("_gk")).alias("_n"))
+
+    def ranks(p: float) -> tuple[Column, Column]:
+        position = F.lit(float(p)) * (F.col("_n") - 1)
+        return F.floor(position), F.ceil(position)
+
+    wanted = F.lit(False)
+    for p in probs.values():
+        for rank in ranks(p):
+            wanted = wanted | ((F.col("_before") <= rank) & (rank < F.col("_to")))
+    ordered = Window.partitionBy("_gk", "_p").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = dealt.join(placed.filter(wanted), ["_gk", "_p"]).withColumn("_end", F.col("_before") + F.sum("_c").over(ordered))
+    start = F.col("_end") - F.col("_c")
+    aggs: list[Column] = [F.max("_n").alias("_n")]
+    for name, p in probs.items():
+        for end, rank in zip(("lo", "hi"), ranks(p)):
+            aggs.append(F.max(F.when((start <= rank) & (rank < F.col("_end")), F.col("_v"))).alias(f"_{name}_{end}"))
+    found = ranked.groupBy("_gk").agg(*aggs)
+    return found.select(
+        *[F.col("_gk")[c].alias(c) for c in group_cols],
+        *[_interpolate(name, p, F.col(f"_{name}_lo").cast("double"), F.col(f"_{name}_hi").cast("double"), F.col("_n"))
+          for name, p in probs.items()])
 
 
 def equal_width_histogram(df: DataFrame, group_cols: Sequence[str], value_col: str,

@@ -112,13 +112,26 @@ def test_exact_quantiles_on_large_groups_with_ties(spark):
     rows = [("a", float(v)) for v in a] + [("b", float(v)) for v in b]
     df = spark.createDataFrame(rows, "dataset string, y double")
     probs = {"p01": 0.01, "q1": 0.25, "med": 0.5, "p99": 0.99}
-    got = {r.dataset: r for r in exact_quantiles(df, ["dataset"], "y", probs, accuracy=1000,
-                                                 large_group=30_000).collect()}
+    got = {r.dataset: r for r in exact_quantiles(df, ["dataset"], "y", probs).collect()}
     for name, vals in (("a", a), ("b", b)):
         for key, p in probs.items():
             assert got[name][key] == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-12)
 
 
+def test_exact_quantiles_where_one_value_holds_half_the_rows_of_many_partitions(spark):
+    rng = np.random.default_rng(4)
+    values = np.where(rng.random(20_000) < 0.5, 0.0, rng.normal(size=20_000).round(4))
+    df = spark.createDataFrame([("hot", float(v)) for v in values] + [("small", 1.0), ("small", 2.0)], "dataset string, y double")
+    probs = {"a": 0.01, "b": 0.5, "c": 0.77, "d": 1.0}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.dataset: r for r in exact_quantiles(df, ["dataset"], "y", probs).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert all(got["hot"][k] == pytest.approx(np.quantile(values, p), abs=1e-12) for k, p in probs.items())
+    assert got["small"].b == 1.5
+
+
 def test_exact_quantiles_keep_null_groups(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("x", 5.0)], "dataset string, y double")
     got = {r.dataset: r.m for r in exact_quantiles(df, ["dataset"], "y", {"m": 0.5}).collect()}
