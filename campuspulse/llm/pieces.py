@@ -21,26 +21,27 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from campuspulse.llm.text import read_table, text_of
+from campuspulse.llm.text import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 _MARKED_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
-#: Words of a batch that are held at a time; bounds a task's memory.
-WORDS_HELD = 250_000
-#: Words whose ids a worker remembers from batch to batch.
-WORDS_KNOWN = 400_000
+#: Texts that are worked on at a time, and words whose ids a worker remembers; they bound a task's memory.
+ROWS_HELD, WORDS_KNOWN = 500, 600_000
 #: What a worker keeps per vocabulary: which pairs of pieces (as one number) stay apart, and the ids of words.
-_KEPT: dict[int, tuple[dict[int, bool], dict[str | None, list[int]]]] = {}
+_KEPT: dict[int, tuple[dict[int, bool], dict[str | None, bytes]]] = {}
 
 
 class PieceEncoder:
@@ -96,8 +97,8 @@ class PieceEncoder:
         parts = [self.pieces[i] for i in (before, piece) if i]
         return self.merge("".join(parts)) == parts
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """Ids of distinct marked words: depth first over their trie, with one forward state per prefix."""
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Ids (as 32-bit numbers) of distinct marked words: depth first over their trie, with one forward state per prefix."""
         encoded, last = {}, ""
         begins, ids = [0], [0]  # the forward states: where the last piece of each prefix begins, and its id
         id_of, lengths_at, apart, many = self.ids.get, self.lengths.get, self.apart, len(self.written)
@@ -131,27 +132,29 @@ class PieceEncoder:
                 else:
                     found += [self.bytes[b] for b in reversed(word[begin:at].encode())]
                 at = begin
-            found.reverse()
-            encoded[word], last = found, word
+            encoded[word], last = array("i", reversed(found)).tobytes(), word
         return encoded
 
+    def _marked_words(self, text: str) -> list[str | None]:
+        """The marked words of a text; None stands for a mark that the text itself has."""
+        if SPACE not in text and "  " not in text and text[:1] not in ("", " "):
+            return (SPACE + text).replace(" ", " " + SPACE).split(" ")
+        words: list[str | None] = []
+        for k, part in enumerate(text.split(SPACE) if text else ()):
+            words += [None] * (k > 0) + _MARKED_WORD.findall(SPACE * (k == 0) + part.replace(" ", SPACE))
+        return words
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text.  Words are held for some texts at a time, what they encode to for longer."""
-        known, ids, waiting, held = self.known, [], [], 0
-        for k, text in enumerate(texts):
-            words = []
-            for j, part in enumerate(text.split(SPACE) if text else ()):
-                words += [None] * (j > 0) + _MARKED_WORD.findall(SPACE * (j == 0) + part.replace(" ", SPACE))
-            waiting.append(words)
-            held += len(words)
-            if held >= WORDS_HELD or k == len(texts) - 1:
-                if len(known) > WORDS_KNOWN:
-                    known.clear()
-                known[None] = [self.bytes[b] for b in SPACE.encode()]  # a mark of the text's own
-                known.update(self.encode_words(set(chain.from_iterable(waiting)) - known.keys()))
-                ids += [np.fromiter(chain.from_iterable(map(known.__getitem__, w)), dtype=np.int32) for w in waiting]
-                waiting, held = [], 0
-        return ids
+        """Ids of each text.  Words met before, in this call or an earlier one of the worker, are remembered."""
+        known, split = self.known, [self._marked_words(text) for text in texts]
+        met = set(chain.from_iterable(split))
+        if len(known) > WORDS_KNOWN:  # go on with those in use
+            recent = {w: known[w] for w in met if w in known}
+            known.clear()
+            known.update(recent)
+        known[None] = array("i", [self.bytes[b] for b in SPACE.encode()]).tobytes()
+        known.update(self.encode_words(met - known.keys()))
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype=np.int32) for words in split]
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.written.__getitem__, ids))[1:].decode("utf-8", "replace")
@@ -162,23 +165,29 @@ def model_path(folder: str | None = None) -> str:
 
 
 def encode_and_decode(docs: DataFrame, text: str = "text", model_file: str | None = None) -> DataFrame:
-    """``docs`` with ``pieces``: the ids of each text and the text decoded from them.
+    """``docs`` with ``pieces`` (in place of a column of that name): the ids of each text and the text they decode to.
 
     The model file is read once, here; tasks get its vocabulary with the function.
     """
     encoder = PieceEncoder(model_file or model_path())
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def of_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            ids = encoder.encode(texts.tolist())
-            yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(x.tolist()) for x in ids]})
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(k, ROWS_HELD) for k in range(0, batch.num_rows, ROWS_HELD)):
+                ids = encoder.encode([t or "" for t in pc.struct_field(part["doc"], text).to_pylist()])
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc"], pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
+                     pa.array([encoder.decode(x.tolist()) for x in ids], pa.string())], ["doc", "ids", "decoded"])
 
-    return docs.withColumn("pieces", of_batches(text_of(text)))
+    whole = docs.select(F.struct("*").alias("doc"))
+    schema = StructType([*whole.schema.fields, *StructType.fromDDL("ids array<int>, decoded string").fields])
+    return whole.mapInArrow(of_batches, schema).select(
+        *(F.col("doc")[c].alias(c) for c in docs.columns if c != "pieces"), F.struct("ids", "decoded").alias("pieces"))
 
 
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Piece ids of every document and the text that they decode to."""
-    return encode_and_decode(read_table(spark, base, "documents")).select(
+    return encode_and_decode(read_table(spark, base, "documents").select("doc_id", "text")).select(
         "doc_id", F.size("pieces.ids").cast("long").alias("n_pieces"), F.col("pieces.ids").alias("piece_ids"),
         F.col("pieces.decoded").alias("decoded_text"))
