@@ -1,57 +1,47 @@
-"""Delivery of room updates, room state, alerts and offline notices to subscribers.
-
-A subscription is ``(subscriber_id, scope, target_id, is_admin)`` with scope
-``room`` or ``building``.  Building subscriptions expand to the building's
-rooms, and each subscriber gets an update of a room once however many of its
-subscriptions cover it.  Alerts go to the ``all`` channel and offline notices
-to the ``admins`` channel: one delivery row per event and channel, which the
-relay fans out, rather than one row per event and subscriber.
+"""Who gets which live event.
+
+A subscription names a subscriber, a scope (``room`` or ``building``) and a
+target.  A building's subscription covers all its rooms, and a subscriber gets
+an update of a room once, however many of its subscriptions cover the room.
+Alerts go to the channel ``all`` and offline notices to ``admins``: one
+delivery each, which the relay fans out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuspulse.functions.joins import broadcast_if_small
 
-DELIVERY_COLUMNS = ("channel", "subscriber_id", "kind", "room_id", "event_ts", "payload")
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def subscribed_rooms(subscriptions: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Distinct (subscriber, room) pairs, building subscriptions expanded to their rooms."""
-    direct = subscriptions.filter(F.col("scope") == "room").select(
-        "subscriber_id", F.col("target_id").alias("room_id"))
-    by_building = subscriptions.filter(F.col("scope") == "building").join(
-        broadcast_if_small(rooms.select(F.col("building_id").alias("target_id"), "room_id")), on="target_id"
-    ).select("subscriber_id", "room_id")
-    return direct.unionByName(by_building).distinct()
-
-
-def route_updates(subscriptions: DataFrame, rooms: DataFrame, updates: DataFrame, state: DataFrame,
-                  alerts: DataFrame, offline: DataFrame) -> DataFrame:
-    """All deliveries: per-subscriber room updates, the current state for room subscriptions,
-    alerts on the ``all`` channel and offline notices on the ``admins`` channel."""
-    pairs = subscribed_rooms(subscriptions, rooms)
-    room_updates = updates.select("room_id", F.col("window_end").alias("event_ts"), "payload").join(
-        broadcast_if_small(pairs), on="room_id").select(
-        F.concat(F.lit("subscriber:"), F.col("subscriber_id")).alias("channel"), "subscriber_id",
-        F.lit("room_update").alias("kind"), "room_id", "event_ts", "payload")
-    room_subs = subscriptions.filter(F.col("scope") == "room").select(
-        "subscriber_id", F.col("target_id").alias("room_id")).distinct()
-    current = state.select("room_id", F.col("last_updated").alias("event_ts"),
-                           F.to_json(F.struct(*[c for c in state.columns])).alias("payload"))
-    initial = current.join(broadcast_if_small(room_subs), on="room_id").select(
-        F.concat(F.lit("subscriber:"), F.col("subscriber_id")).alias("channel"), "subscriber_id",
-        F.lit("state").alias("kind"), "room_id", "event_ts", "payload")
-    alert_rows = alerts.select(
-        F.lit("all").alias("channel"), F.lit(None).cast("string").alias("subscriber_id"),
-        F.lit("alert").alias("kind"), "room_id", F.col("triggered_at").alias("event_ts"),
-        F.to_json(F.struct(*alerts.columns)).alias("payload"))
-    offline_rows = offline.select(
-        F.lit("admins").alias("channel"), F.lit(None).cast("string").alias("subscriber_id"),
-        F.lit("node_offline").alias("kind"), F.lit(None).cast("string").alias("room_id"),
-        F.col("offline_at").alias("event_ts"),
-        F.to_json(F.struct(F.col("node_id").alias("nodeId"), F.col("last_seen").alias("lastSeen"),
-                           F.col("offline_at").alias("offlineAt"), "reason")).alias("payload"))
-    return room_updates.unionByName(initial).unionByName(alert_rows).unionByName(offline_rows)
+    """Distinct (``recipient``, ``room_id``); null and empty targets and other scopes cover nothing."""
+    named = subscriptions.filter(F.col("target_id") != "").select(F.col("subscriber_id").alias("recipient"), "scope", "target_id")
+    direct = named.filter("scope = 'room'").select("recipient", F.col("target_id").alias("room_id"))
+    inside = broadcast_if_small(rooms.select(F.col("building_id").alias("target_id"), "room_id"))
+    return direct.union(named.filter("scope = 'building'").join(inside, "target_id").select("recipient", "room_id")).distinct()
+
+
+def _delivery(event: str, recipient: Column | str, time: str, payload: Column, node: str | None = None) -> list[Column]:
+    place = [F.lit(None).cast("string").alias(c) if node else F.col(c) for c in ("room_id", "building_id", "sensor_type")]
+    return [F.lit(event).alias("event"), F.col("recipient") if recipient == "" else F.lit(recipient).alias("recipient"), *place,
+            (F.col(node) if node else F.lit(None).cast("string")).alias("node_id"), F.col(time).alias("event_time"),
+            payload.alias("payload")]
+
+
+def route_updates(subscriptions: DataFrame, rooms: DataFrame, updates: DataFrame, alerts: DataFrame, lapses: DataFrame) -> DataFrame:
+    """One row per delivery: ``room.update``, ``alert.new`` and ``node.offline`` events with their recipients."""
+    covered = broadcast_if_small(subscribed_rooms(subscriptions, rooms))
+    return updates.join(covered, "room_id").select(*_delivery("room.update", "", "window_end", F.col("payload"))).union(
+        alerts.select(*_delivery("alert.new", "all", "triggered_at", F.to_json(F.struct(*alerts.columns), JSON_OPTIONS)))).union(
+        lapses.select(*_delivery("node.offline", "admins", "offline_at", F.to_json(F.struct(*lapses.columns), JSON_OPTIONS), "node_id")))
+
+
+def current_state_for(subscriptions: DataFrame, state: DataFrame) -> DataFrame:
+    """What a new subscriber of a room is sent first: the room's current state, as ``recipient`` and ``payload``."""
+    of_rooms = subscriptions.filter("scope = 'room'").select(F.col("subscriber_id").alias("recipient"), F.col("target_id").alias("room_id"))
+    return state.join(broadcast_if_small(of_rooms.distinct()), "room_id").select(
+        "recipient", F.to_json(F.struct(*state.columns), JSON_OPTIONS).alias("payload"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "sensor_messages", "sensor_readings", "buildings", "rooms", "node_status",
     "alerts", "ml_predictions", "academic_terms", "calendar_events", "holidays",
-    "energy_usage", "space_usage",
+    "energy_usage", "space_usage", "subscriptions",
 )
 
 
