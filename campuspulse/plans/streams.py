@@ -36,7 +36,7 @@ def run_sensor_job(spark: SparkSession, base: str, settings: sensor_job.StreamSe
     out = sensor_job.Outputs(os.path.join(root, "tables"))
     t = Tables(spark, base)
     queries = sensor_job.start(spark, _records(spark, base), t.rooms, out, os.path.join(root, "checkpoint"),
-                               settings, t.alerts)
+                               settings)
     sensor_job.run_until_drained(queries)
     return out
 

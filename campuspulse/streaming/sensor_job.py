@@ -83,9 +83,12 @@ def readings_stream(records: DataFrame, rooms: DataFrame, settings: StreamSettin
     return windows.flagged_readings(events, settings.window, settings.rules)
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: Outputs,
-                  alerts: DataFrame | None) -> None:
-    """Write one micro-batch of updated windows to every output, idempotently."""
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: Outputs) -> None:
+    """Write one micro-batch of updated windows to every output, idempotently.
+
+    Alerts are appended without a look at earlier ones, so a batch costs the
+    same however long the job has run; readers drop repeated ids.
+    """
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if batch.isEmpty():
@@ -104,20 +107,13 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: Out
         events = alert_ops.alert_events(batch)
         changelog.write_batch(events, out.alert_events, batch_id)
 
-        known = [] if alerts is None else [alerts.select("alert_id")]
-        if changelog.previous_batch(spark, out.alerts_added, batch_id) is not None:
-            known.append(changelog.read_all(spark, out.alerts_added).filter(
-                F.col("batch_id") < batch_id).select("alert_id"))
-        fresh = events.dropDuplicates(["alert_id"])
-        for ids in known:
-            fresh = fresh.join(alert_ops.stored_ids(ids, fresh), on="alert_id", how="left_anti")
-        changelog.write_batch(alert_ops.as_alert_rows(fresh), out.alerts_added, batch_id)
+        changelog.write_batch(alert_ops.as_alert_rows(events), out.alerts_added, batch_id)
     finally:
         batch.unpersist()
 
 
 def start(spark: SparkSession, records: DataFrame, rooms: DataFrame, out: Outputs, checkpoint: str,
-          settings: StreamSettings = StreamSettings(), alerts: DataFrame | None = None) -> list[StreamingQuery]:
+          settings: StreamSettings = StreamSettings()) -> list[StreamingQuery]:
     """Start the quarantine and readings queries; returns both handles."""
     def trigger(writer):
         if settings.trigger is None:
@@ -129,7 +125,7 @@ def start(spark: SparkSession, records: DataFrame, rooms: DataFrame, out: Output
                          .option("path", out.quarantine).outputMode("append")).start()
     readings = trigger(readings_stream(records, rooms, settings).writeStream.outputMode("update")
                        .option("checkpointLocation", os.path.join(checkpoint, "readings"))
-                       .foreachBatch(lambda df, bid: process_batch(spark, df, bid, out, alerts))).start()
+                       .foreachBatch(lambda df, bid: process_batch(spark, df, bid, out))).start()
     return [quarantine, readings]
 
 
@@ -164,9 +160,12 @@ def quarantined(spark: SparkSession, out: Outputs) -> DataFrame:
 
 
 def alerts_table(spark: SparkSession, out: Outputs, alerts: DataFrame | None) -> DataFrame:
-    """The alerts table as the job sees it: stored rows plus every alert the stream added."""
-    added = changelog.read_all(spark, out.alerts_added).drop("batch_id")
-    return added if alerts is None else alerts.select(*alert_ops.ALERT_COLUMNS).unionByName(added)
+    """The alerts table with every alert that the stream added, one row per id; stored rows stay as they are."""
+    added = changelog.read_all(spark, out.alerts_added).drop("batch_id").dropDuplicates(["alert_id"])
+    if alerts is None:
+        return added
+    return alerts.select(*alert_ops.ALERT_COLUMNS).unionByName(
+        added.join(alert_ops.stored_ids(alerts, added), on="alert_id", how="left_anti"))
 
 
 # --- command line ---------------------------------------------------------------------------------
@@ -177,7 +176,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     p.add_argument("--bootstrap-servers", required=True)
     p.add_argument("--topics", default="sensor.raw,sensor.processed")
     p.add_argument("--rooms", required=True, help="Parquet path of the rooms table")
-    p.add_argument("--alerts", help="Parquet path of the alerts table")
     p.add_argument("--out", required=True, help="root folder of the job's tables")
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--window", default="5 seconds")
@@ -189,9 +187,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     from campuspulse.sources.streams import kafka_record_stream
     spark = build_session(app_name="campuspulse-sensor-stream")
     records = kafka_record_stream(spark, a.bootstrap_servers, a.topics, a.starting_offsets)
-    alerts = spark.read.parquet(a.alerts) if a.alerts else None
     settings = StreamSettings(window=a.window, trigger=a.trigger, watermark=a.watermark)
-    queries = start(spark, records, spark.read.parquet(a.rooms), Outputs(a.out), a.checkpoint, settings, alerts)
+    queries = start(spark, records, spark.read.parquet(a.rooms), Outputs(a.out), a.checkpoint, settings)
     spark.streams.awaitAnyTermination()
     for q in queries:
         q.stop()

@@ -41,7 +41,7 @@ def test_sensor_job_equals_batch_across_restart(spark, replay):
     for name, part in (("a", first), ("b", second)):
         _drop(part, inbox, name)
         records = record_file_stream(spark, inbox + "/*")
-        sensor_job.run_until_drained(sensor_job.start(spark, records, t.rooms, out, ckpt, settings, t.alerts))
+        sensor_job.run_until_drained(sensor_job.start(spark, records, t.rooms, out, ckpt, settings))
     streamed = sensor_job.final_readings(spark, out).select(*windows.READING_COLUMNS)
     batch = windows.flagged_readings(ingest.enrich_rooms(ingest.decode_events(msgs), t.rooms), "1 day")
     assert_same_rows(streamed.collect(), batch.collect(), streamed.columns)
