@@ -1,11 +1,11 @@
 """Score texts with a hashed maximum-entropy language model.
 
-The chance of a token given the three before it is the chance of its class
+The chance of a token given the two before it is the chance of its class
 times that of the token within its class.  Frequent words have classes of their
 own, 32 words each, and a softmax over them; all other words fall into classes
 by their last letters, where each has its share of the corpus counts.  Both
-softmaxes sum weights of hashed features (the last word, the last two, and each
-of the two before the last alone) on top of the logarithms of plain frequencies.
+softmaxes sum weights of hashed features (the last word, the last two, and the
+one before the last alone) on top of the logarithms of plain frequencies.
 
 Counts cover every training text.  The weights are trained by distributed
 gradient updates: in each round all tasks start from the same weights, take
@@ -22,10 +22,10 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +37,12 @@ from campuspulse.session import run_dir
 
 END = b"\n"  # no word holds a line feed
 WORDS_PER_CLASS = 32
-HEAD_CLASSES, TAIL_CLASSES = 32, 16
+HEAD_CLASSES, TAIL_CLASSES = 16, 16
 CLASSES = HEAD_CLASSES + TAIL_CLASSES
-CLASS_ROWS, WORD_ROWS = 1 << 14, 1 << 15
-#: Words whose counts every task knows; the counts of the others are joined.
-COMMON_WORDS = 65_536
+CLASS_ROWS, WORD_ROWS = 1 << 13, 1 << 14
+#: A word that is at least every so many tokens is common: there are no more than this many such words, and every
+#: task knows their counts.  The counts of the others are joined.
+COMMON_WORDS = 500_000
 #: Tokens that are held at a time, and tokens of one gradient step.
 TOKENS_HELD, STEP_TOKENS = 400_000, 4096
 _PARTS = 64
@@ -67,8 +68,9 @@ class Vocabulary:
         mass = mass.reshape(HEAD_CLASSES, WORDS_PER_CLASS)
         with np.errstate(divide="ignore"):
             self.word_bias = np.where(mass > 0, np.log(mass), -np.inf).astype(np.float32)
+            self.word_bias -= np.maximum(self.word_bias.max(axis=1, keepdims=True), 0)
             classes = np.concatenate([mass.sum(axis=1), self.tail_mass])
-            self.class_bias = np.where(classes > 0, np.log(classes), -np.inf).astype(np.float32)
+            self.class_bias = np.where(classes > 0, np.log(classes / classes.max()), -np.inf).astype(np.float32)
 
 
 def tail_class(word: bytes) -> int:
@@ -86,7 +88,7 @@ class Tokens:
         lengths = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
         self.text = np.repeat(np.arange(len(split)), lengths)
         place = np.arange(len(self.words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        index = {w: k for k, w in enumerate(dict.fromkeys(self.words))}
+        index: dict[bytes, int] = defaultdict(count().__next__)  # numbers words as they come
         at = np.fromiter(map(index.__getitem__, self.words), dtype=np.int64, count=len(self.words))
         codes = np.fromiter((known.codes.get(w, -1) for w in index), dtype=np.int64, count=len(index))
         tails = np.fromiter(map(tail_class, index), dtype=np.int64, count=len(index))
@@ -94,9 +96,9 @@ class Tokens:
         self.token_class = np.where(codes >= 0, codes // WORDS_PER_CLASS, HEAD_CLASSES + tails)[at]
         self.inner = np.where(codes >= 0, codes % WORDS_PER_CLASS, -1)[at]
         hashes = np.fromiter(map(zlib.crc32, index), dtype=np.uint64, count=len(index))[at]
-        back = [np.where(place >= k, np.roll(hashes, k), np.uint64(k)) for k in (1, 2, 3)]
+        back = [np.where(place >= k, np.roll(hashes, k), np.uint64(k)) for k in (1, 2)]
         self.features = np.stack([_spread(x, k) for k, x in enumerate(
-            (back[0], back[0] * np.uint64(31) + back[1], back[1], back[2]), 1)], axis=1)
+            (back[0], back[0] * np.uint64(31) + back[1], back[1]), 1)], axis=1)
 
 
 def _spread(x: np.ndarray, kind: int) -> np.ndarray:
@@ -105,9 +107,10 @@ def _spread(x: np.ndarray, kind: int) -> np.ndarray:
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
+    """In place; the largest bias is zero and weights stay small, so nothing overflows below the bound."""
+    np.minimum(logits, 80, out=logits)
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
+    logits /= np.maximum(logits.sum(axis=1, keepdims=True), 1e-30)
     return logits
 
 
@@ -123,9 +126,10 @@ class Layer:
         return (features >> self.bits).astype(np.uint16)
 
     def chances(self, rows: np.ndarray, bias: np.ndarray) -> np.ndarray:
-        logits = self.weights[rows[:, 0]] + bias
+        logits = self.weights.take(rows[:, 0], axis=0)
+        logits += bias
         for column in rows.T[1:]:
-            logits += self.weights[column]
+            logits += self.weights.take(column, axis=0)
         return _softmax(logits)
 
     def learn(self, rows: np.ndarray, bias: np.ndarray, target: np.ndarray, rate: float) -> None:
@@ -134,10 +138,14 @@ class Layer:
         for column in rows.T:
             order = np.argsort(column, kind="stable")
             ordered = column[order]
-            first = np.nonzero(np.append(True, ordered[1:] != ordered[:-1]))[0]
-            slope, at = np.add.reduceat(error[order], first, axis=0), ordered[first]
-            self.spent[at] += np.square(slope).mean(axis=1)
-            self.weights[at] -= rate * slope / np.sqrt(self.spent[at])[:, None]
+            last = np.nonzero(np.append(ordered[1:] != ordered[:-1], True))[0]
+            slope = np.cumsum(error.take(order, axis=0), axis=0).take(last, axis=0)  # sums up to each row's end
+            slope[1:] -= slope[:-1].copy()
+            at = ordered[last]
+            spent = self.spent[at] + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+            self.spent[at] = spent
+            slope *= (rate / np.sqrt(spent))[:, None]
+            self.weights[at] = self.weights.take(at, axis=0) - slope
 
 
 class MaxEntModel:
@@ -214,7 +222,8 @@ def count_words(texts: DataFrame) -> DataFrame:
 def gather_vocabulary(counts: DataFrame) -> Vocabulary:
     """The common words, all sums, and the mass of each tail class."""
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = {bytes(r["word"]): r["n"] for r in counts.filter(F.length("word") <= 200).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
+    frequent = counts.filter((F.length("word") <= 200) & (F.col("n") * COMMON_WORDS >= n_tokens))
+    common = {bytes(r["word"]): r["n"] for r in frequent.collect()}
     ending = F.when(F.length("word") > 2, F.expr("substring(word, -2, 2)")).otherwise(F.col("word"))
     mass = np.ones(TAIL_CLASSES)
     for r in counts.groupBy(F.pmod(F.crc32(ending), F.lit(TAIL_CLASSES)).alias("k")).agg(F.sum(F.col("n") + 1).alias("m")).collect():
@@ -234,8 +243,12 @@ def _sum_changes(changes: DataFrame, keys: list[str]) -> DataFrame:
     return changes.groupBy(*keys).applyInArrow(add, ", ".join(f"{k} int" for k in keys) + ", sums binary")
 
 
-def train(texts: DataFrame, known: Vocabulary, rounds: int = 2, rate: float = 0.25) -> MaxEntModel:
-    """Every row of ``texts`` (``bytes``) is learnt once, in one of the rounds."""
+def train(texts: DataFrame, known: Vocabulary, rounds: int = 2, rate: float = 0.25,
+          task_tokens: int = 2_000_000) -> MaxEntModel:
+    """Every row of ``texts`` (``bytes``) is learnt once, in one of the rounds.
+
+    A task learns about ``task_tokens`` tokens before its changes are sent, so what is sent is a small part of the texts.
+    """
     spark, weights = texts.sparkSession, None
     sizes = ((CLASS_ROWS, CLASSES), (WORD_ROWS, WORDS_PER_CLASS))
     for turn in range(rounds):
@@ -261,7 +274,7 @@ def train(texts: DataFrame, known: Vocabulary, rounds: int = 2, rate: float = 0.
                         ["layer", "part", "task", "sums"])
 
         mine = texts.filter(F.pmod(F.xxhash64("bytes"), F.lit(rounds)) == turn).select("bytes")
-        changes = mine.mapInArrow(steps, "layer int, part int, task int, sums binary")
+        changes = mine.coalesce(max(1, -(-known.n_tokens // (rounds * task_tokens)))).mapInArrow(steps, "layer int, part int, task int, sums binary")
         summed = _sum_changes(_sum_changes(changes, ["layer", "part", "task"]).select("layer", "part", "sums"), ["layer", "part"])
         got = {(r["layer"], r["part"]): np.frombuffer(r["sums"], dtype=np.float32) for r in summed.collect()}
         if got:
