@@ -25,7 +25,7 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain, count
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -59,10 +59,15 @@ class Vocabulary:
     codes: dict[bytes, int] = field(default_factory=dict)
     class_bias: np.ndarray | None = None
     word_bias: np.ndarray | None = None
+    places: dict[bytes, int] = field(default_factory=dict)
+    facts: np.ndarray | None = None             # by place: count, class, and place within the class or -1
 
     def __post_init__(self) -> None:
         head = sorted(self.counts, key=lambda w: (-self.counts[w], w))[:HEAD_CLASSES * WORDS_PER_CLASS]
         self.codes = {w: k for k, w in enumerate(head)}
+        self.places = {w: k for k, w in enumerate(self.counts)}
+        self.facts = np.array([(n, *(divmod(self.codes[w], WORDS_PER_CLASS) if w in self.codes else (HEAD_CLASSES + tail_class(w), -1)))
+                               for w, n in self.counts.items()] + [(-1, 0, -1)])
         mass = np.zeros(HEAD_CLASSES * WORDS_PER_CLASS)
         mass[:len(head)] = [self.counts[w] for w in head]
         mass = mass.reshape(HEAD_CLASSES, WORDS_PER_CLASS)
@@ -90,11 +95,12 @@ class Tokens:
         place = np.arange(len(self.words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         index: dict[bytes, int] = defaultdict(count().__next__)  # numbers words as they come
         at = np.fromiter(map(index.__getitem__, self.words), dtype=np.int64, count=len(self.words))
-        codes = np.fromiter((known.codes.get(w, -1) for w in index), dtype=np.int64, count=len(index))
-        tails = np.fromiter(map(tail_class, index), dtype=np.int64, count=len(index))
-        self.count = np.fromiter((known.counts.get(w, -1) for w in index), dtype=np.int64, count=len(index))[at]
-        self.token_class = np.where(codes >= 0, codes // WORDS_PER_CLASS, HEAD_CLASSES + tails)[at]
-        self.inner = np.where(codes >= 0, codes % WORDS_PER_CLASS, -1)[at]
+        places = np.fromiter(map(known.places.get, index, repeat(-1)), dtype=np.int64, count=len(index))
+        found = known.facts.take(places, axis=0)  # the last row stands for words that are not common
+        other = np.nonzero(places < 0)[0]
+        seen = list(index)
+        found[other, 1] = [HEAD_CLASSES + tail_class(seen[k]) for k in other.tolist()]
+        self.count, self.token_class, self.inner = found.take(at, axis=0).T.copy()
         hashes = np.fromiter(map(zlib.crc32, index), dtype=np.uint64, count=len(index))[at]
         back = [np.where(place >= k, np.roll(hashes, k), np.uint64(k)) for k in (1, 2)]
         self.features = np.stack([_spread(x, k) for k, x in enumerate(
