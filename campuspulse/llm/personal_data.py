@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuspulse.llm.text import read_table, text_of
+from campuspulse.llm.text import read_table, sample_rows, text_of
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind: string, start: int, end: int, found_by: string>>"
@@ -215,7 +215,7 @@ def labelled_texts(docs: DataFrame, text: str = "text", rows: int = 2000) -> lis
     """At most ``rows`` texts with marked words, none over 20,000 characters, the same on each run."""
     some = docs.select(F.col(text).alias("text")).filter(
         (F.length("text") <= 20_000) & F.col("text").rlike("[0-9][0-9.]{5}|@"))
-    return [r["text"] for r in some.orderBy(F.xxhash64("text"), "text").limit(rows).collect()]
+    return [r["text"] for r in sample_rows(some, rows)]
 
 
 def fit_field(texts: list[str]) -> ShapeField:

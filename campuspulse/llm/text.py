@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from campuspulse.session import shared_dir
@@ -46,5 +46,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def sample_rows(df: DataFrame, rows: int) -> list[Row]:
+    """At most ``rows`` rows, the same ones however ``df`` is dealt out.
+
+    Rows are picked by hash, with the share to pick worked out first, so that
+    tasks send little more than ``rows`` rows to the driver between them.
+    """
+    share = min(1.0, 3 * rows / max(1, df.count()))
+    picked = df.withColumn("_hash", F.xxhash64(*df.columns)).filter(
+        F.pmod("_hash", F.lit(1 << 20)) <= int(share * (1 << 20)))
+    return picked.orderBy("_hash", *df.columns).drop("_hash").limit(rows).collect()
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")

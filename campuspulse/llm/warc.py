@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuspulse.llm.text import read_table
+from campuspulse.llm.text import read_table, sample_rows
 from campuspulse.session import run_dir
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -64,8 +64,7 @@ def build_dictionary(pages: DataFrame, date: str, rows: int = 500, most_bytes: i
     """A dictionary from the records of ``rows`` pages (the first 64 KB of each), the same ones on each run."""
     import zstandard
 
-    some = pages.select("page_id", "url", F.substring("payload", 1, 65_536).alias("payload")).orderBy(
-        F.xxhash64("page_id"), F.xxhash64("payload")).limit(rows).collect()
+    some = sample_rows(pages.select("page_id", "url", F.substring("payload", 1, 65_536).alias("payload")), rows)
     records = [_record(r["page_id"], r["url"], bytes(r["payload"]), _digest(r["payload"]), None, False, date) for r in some]
     try:
         return zstandard.train_dictionary(most_bytes, records).as_bytes()
