@@ -28,7 +28,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +36,10 @@ from campuspulse.llm.text import cut_lineage, read_table
 
 LENGTH = 400
 GRAM = 100
-#: Different contexts of one anchor that are sorted together; more are counted window by window.
-MOST_CONTEXTS = 200
+#: Different contexts of one anchor that are sorted together (under 2 MB); more are counted window by window.
+MOST_CONTEXTS = 2000
 #: Bytes that are hashed at a time.
-SLICE = 1 << 21
+SLICE = 1 << 19
 _POSITION_BITS = 23
 ANCHOR = "doc_id long, text_hash long, gram long, context long, low int, high int, at int"
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -291,10 +290,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("bytes"))
     found = repeated_ranges(keyed).select(F.col("doc_id").alias("d"), F.col("text_hash").alias("h"), "ranges")
 
-    @F.pandas_udf("kept binary, n_spans long")
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("kept binary, n_spans long")
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for data, ranges in batches:
-            yield pd.DataFrame([without_ranges(*x) for x in zip(data, ranges)], columns=["kept", "n_spans"])
+            kept, runs = [], []
+            for one, spans in zip(data, ranges):
+                left, n = without_ranges(one.as_py(), spans.as_py())
+                kept.append(left)
+                runs.append(n)
+            yield pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(runs, pa.int64())], ["kept", "n_spans"])
 
     return keyed.join(found, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")), "left").select(
         "doc", F.length("bytes").cast("long").alias("n_bytes"), cut("bytes", "ranges").alias("cut")).select(

@@ -38,7 +38,7 @@ def made_up():
                                                 (1003, passages[0]), (1004, "x" * 399)]
 
 
-@pytest.mark.parametrize("most_contexts", [200, 3])
+@pytest.mark.parametrize("most_contexts", [2000, 3])
 def test_every_repeated_byte_goes_and_no_other(spark, monkeypatch, most_contexts):
     monkeypatch.setattr(repeats, "MOST_CONTEXTS", most_contexts)
     rows = made_up()
