@@ -1,11 +1,12 @@
 """Score texts with a hashed maximum-entropy language model.
 
-The chance of a token given the two before it is the chance of its class
-times that of the token within its class.  Frequent words have classes of their
-own, 32 words each, and a softmax over them; all other words fall into classes
-by their last letters, where each has its share of the corpus counts.  Both
-softmaxes sum weights of hashed features (the last word, the last two, and the
-one before the last alone) on top of the logarithms of plain frequencies.
+The words are the leaves of a tree of classes, with frequent words near the root.
+The chance of a token given the three before it is the product of the chances of
+the branches that lead to it, each from a softmax over the branches of a class.
+Every common word has its own leaf.  The others share leaves by their last
+letters, where each has its share of the corpus counts.  A softmax sums weights
+of hashed features (the last word, the last two, and each of the two before the
+last alone) on top of the logarithms of plain frequencies.
 
 Counts cover every training text.  The weights are trained by distributed
 gradient updates: in each round all tasks start from the same weights, take
@@ -20,11 +21,11 @@ once each; without training texts every token has the same chance.
 
 from __future__ import annotations
 
+import heapq
 import math
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from itertools import chain, count, repeat
 
 import numpy as np
@@ -36,46 +37,58 @@ from campuspulse.llm.text import read_table
 from campuspulse.session import run_dir
 
 END = b"\n"  # no word holds a line feed
-WORDS_PER_CLASS = 32
-HEAD_CLASSES, TAIL_CLASSES = 16, 16
-CLASSES = HEAD_CLASSES + TAIL_CLASSES
-CLASS_ROWS, WORD_ROWS = 1 << 13, 1 << 14
+#: Branches of a class, and leaves that words which are not common share.
+BRANCHES, TAIL_CLASSES = 32, 16
+#: Rows of the table of weights, one weight for each branch.
+ROWS = 1 << 16
 #: A word that is at least every so many tokens is common: there are no more than this many such words, and every
 #: task knows their counts.  The counts of the others are joined.
 COMMON_WORDS = 500_000
 #: Tokens that are held at a time, and tokens of one gradient step.
 TOKENS_HELD, STEP_TOKENS = 400_000, 4096
 _PARTS = 64
+LEAST_SPENT = np.float32(1e-2)
 
 
-@dataclass
 class Vocabulary:
-    """Corpus counts and what follows from them; bounded by ``COMMON_WORDS``."""
-
-    counts: dict[bytes, int]
-    n_tokens: int
-    n_words: int
-    tail_mass: np.ndarray                       # per tail class: its tokens and words, and one unknown word
-    codes: dict[bytes, int] = field(default_factory=dict)
-    class_bias: np.ndarray | None = None
-    word_bias: np.ndarray | None = None
-    places: dict[bytes, int] = field(default_factory=dict)
-    facts: np.ndarray | None = None             # by place: count, class, and place within the class or -1
-
-    def __post_init__(self) -> None:
-        head = sorted(self.counts, key=lambda w: (-self.counts[w], w))[:HEAD_CLASSES * WORDS_PER_CLASS]
-        self.codes = {w: k for k, w in enumerate(head)}
-        self.places = {w: k for k, w in enumerate(self.counts)}
-        self.facts = np.array([(n, *(divmod(self.codes[w], WORDS_PER_CLASS) if w in self.codes else (HEAD_CLASSES + tail_class(w), -1)))
-                               for w, n in self.counts.items()] + [(-1, 0, -1)])
-        mass = np.zeros(HEAD_CLASSES * WORDS_PER_CLASS)
-        mass[:len(head)] = [self.counts[w] for w in head]
-        mass = mass.reshape(HEAD_CLASSES, WORDS_PER_CLASS)
-        with np.errstate(divide="ignore"):
-            self.word_bias = np.where(mass > 0, np.log(mass), -np.inf).astype(np.float32)
-            self.word_bias -= np.maximum(self.word_bias.max(axis=1, keepdims=True), 0)
-            classes = np.concatenate([mass.sum(axis=1), self.tail_mass])
-            self.class_bias = np.where(classes > 0, np.log(classes / classes.max()), -np.inf).astype(np.float32)
+    """Corpus counts and the tree of classes; bounded by ``COMMON_WORDS``.
+
+    ``tail_mass`` has for each shared leaf its tokens and words, and one unknown word.  Leaves are numbered: first the
+    common words, then the shared ones.
+    """
+
+    def __init__(self, common: dict[bytes, int], n_tokens: int, n_words: int, tail_mass: np.ndarray) -> None:
+        self.n_tokens, self.n_words, self.tail_mass = n_tokens, n_words, tail_mass
+        words = sorted(common)
+        self.leaves = {w: k for k, w in enumerate(words)}
+        self.counts = np.array([common[w] for w in words] + [-1] * TAIL_CLASSES)
+        self.paths, self.bias = class_tree([*(common[w] for w in words), *tail_mass.tolist()])
+
+
+def class_tree(sizes: list[float]) -> tuple[np.ndarray, np.ndarray]:
+    """Huffman tree over leaves of the given sizes.
+
+    Returns the way from each leaf to the root as ``class * BRANCHES + branch``, filled up with -1, and for each class
+    the logarithms of its branches' sizes, the largest of which is zero.
+    """
+    n = len(sizes)
+    heap = [(size, k) for k, size in enumerate(sizes)]
+    heapq.heapify(heap)
+    steps, bias = [-1] * n, []
+    take = 2 + (n - 2) % (BRANCHES - 1)  # the lowest class may have fewer branches, so that all others are full
+    while len(heap) > 1:
+        below = [heapq.heappop(heap) for _ in range(take)]
+        for branch, (_, k) in enumerate(below):
+            steps[k] = len(bias) * BRANCHES + branch
+        bias.append([math.log(size / below[-1][0]) for size, _ in below] + [-math.inf] * (BRANCHES - take))
+        heapq.heappush(heap, (sum(size for size, _ in below), len(steps)))
+        steps.append(-1)
+        take = BRANCHES
+    up, at, paths = np.array(steps, dtype=np.int32), np.arange(n), []
+    while (up[at] >= 0).any():
+        paths.append(up[at])
+        at = np.where(up[at] >= 0, n + up[at] // BRANCHES, at)
+    return np.stack(paths, axis=1), np.array(bias, dtype=np.float32)
 
 
 def tail_class(word: bytes) -> int:
@@ -95,16 +108,15 @@ class Tokens:
         place = np.arange(len(self.words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         index: dict[bytes, int] = defaultdict(count().__next__)  # numbers words as they come
         at = np.fromiter(map(index.__getitem__, self.words), dtype=np.int64, count=len(self.words))
-        places = np.fromiter(map(known.places.get, index, repeat(-1)), dtype=np.int64, count=len(index))
-        found = known.facts.take(places, axis=0)  # the last row stands for words that are not common
-        other = np.nonzero(places < 0)[0]
-        seen = list(index)
-        found[other, 1] = [HEAD_CLASSES + tail_class(seen[k]) for k in other.tolist()]
-        self.count, self.token_class, self.inner = found.take(at, axis=0).T.copy()
+        leaves = np.fromiter(map(known.leaves.get, index, repeat(-1)), dtype=np.int64, count=len(index))
+        seen, other = list(index), np.nonzero(leaves < 0)[0]
+        leaves[other] = [len(known.leaves) + tail_class(seen[k]) for k in other.tolist()]
+        self.leaf = leaves[at]
+        self.count = known.counts[self.leaf]  # -1 for words that are not common
         hashes = np.fromiter(map(zlib.crc32, index), dtype=np.uint64, count=len(index))[at]
-        back = [np.where(place >= k, np.roll(hashes, k), np.uint64(k)) for k in (1, 2)]
+        back = [np.where(place >= k, np.roll(hashes, k), np.uint64(k)) for k in (1, 2, 3)]
         self.features = np.stack([_spread(x, k) for k, x in enumerate(
-            (back[0], back[0] * np.uint64(31) + back[1], back[1]), 1)], axis=1)
+            (back[0], back[0] * np.uint64(31) + back[1], back[1], back[2]), 1)], axis=1)
 
 
 def _spread(x: np.ndarray, kind: int) -> np.ndarray:
@@ -120,75 +132,53 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
-class Layer:
-    """One softmax over hashed features; ``spent`` sums squared gradients per row for adaptive steps."""
-
-    def __init__(self, rows: int, outputs: int, weights: np.ndarray | None = None) -> None:
-        self.weights = np.zeros((rows, outputs), dtype=np.float32) if weights is None else weights.copy()
-        self.bits = np.uint64(64 - (rows - 1).bit_length())
-        self.spent = np.full(rows, 1e-2, dtype=np.float32)
+class MaxEntModel:
+    """One table of weights for the features of all classes; ``spent`` sums squared gradients per row for adaptive steps."""
 
-    def rows(self, features: np.ndarray) -> np.ndarray:
-        return (features >> self.bits).astype(np.uint16)
+    def __init__(self, known: Vocabulary, weights: np.ndarray) -> None:
+        self.known, self.weights = known, weights
+        self.spent = np.full(len(weights), LEAST_SPENT, dtype=np.float32)
 
-    def chances(self, rows: np.ndarray, bias: np.ndarray) -> np.ndarray:
-        logits = self.weights.take(rows[:, 0], axis=0)
-        logits += bias
-        for column in rows.T[1:]:
+    def _choices(self, tokens: Tokens) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For the tokens of each step, every choice of a branch: its token, rows of weights, class and branch."""
+        bits = np.uint64(64 - (len(self.weights) - 1).bit_length())
+        for k in range(0, len(tokens.words), STEP_TOKENS):
+            part = slice(k, min(k + STEP_TOKENS, len(tokens.words)))
+            paths = self.known.paths.take(tokens.leaf[part], axis=0)
+            of, level = np.nonzero(paths >= 0)
+            of_class, branch = np.divmod(paths[of, level], BRANCHES)
+            features = tokens.features[part].take(of, axis=0) + of_class[:, None].astype(np.uint64)
+            yield part, of, ((features * np.uint64(0xC2B2AE3D27D4EB4F)) >> bits).astype(np.int64), of_class, branch
+
+    def chances(self, rows: np.ndarray, of_class: np.ndarray) -> np.ndarray:
+        logits = self.known.bias.take(of_class, axis=0)
+        for column in rows.T:
             logits += self.weights.take(column, axis=0)
         return _softmax(logits)
 
-    def learn(self, rows: np.ndarray, bias: np.ndarray, target: np.ndarray, rate: float) -> None:
-        error = self.chances(rows, bias)
-        error[np.arange(len(error)), target] -= 1
-        for column in rows.T:
-            order = np.argsort(column, kind="stable")
-            ordered = column[order]
-            last = np.nonzero(np.append(ordered[1:] != ordered[:-1], True))[0]
-            slope = np.cumsum(error.take(order, axis=0), axis=0).take(last, axis=0)  # sums up to each row's end
-            slope[1:] -= slope[:-1].copy()
-            at = ordered[last]
-            spent = self.spent[at] + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
-            self.spent[at] = spent
-            slope *= (rate / np.sqrt(spent))[:, None]
-            self.weights[at] = self.weights.take(at, axis=0) - slope
-
-
-class MaxEntModel:
-    """The two layers: over classes, and over the words of a class."""
-
-    def __init__(self, known: Vocabulary, weights: tuple[np.ndarray, np.ndarray] | None = None) -> None:
-        self.known = known
-        self.classes = Layer(CLASS_ROWS, CLASSES, weights and weights[0])
-        self.inner = Layer(WORD_ROWS, WORDS_PER_CLASS, weights and weights[1])
-
-    def _word_rows(self, features: np.ndarray, token_class: np.ndarray) -> np.ndarray:
-        return self.inner.rows((features + token_class[:, None].astype(np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F))
-
     def learn(self, tokens: Tokens, rate: float) -> None:
-        for k in range(0, len(tokens.words), STEP_TOKENS):
-            part = slice(k, k + STEP_TOKENS)
-            features, of_class, inner = tokens.features[part], tokens.token_class[part], tokens.inner[part]
-            self.classes.learn(self.classes.rows(features), self.known.class_bias, of_class, rate)
-            head = np.nonzero(inner >= 0)[0]
-            if len(head):
-                self.inner.learn(self._word_rows(features[head], of_class[head]), self.known.word_bias[of_class[head]],
-                                 inner[head], rate)
+        for _, of, rows, of_class, branch in self._choices(tokens):
+            error = self.chances(rows, of_class)
+            error[np.arange(len(of)), branch] -= 1
+            for column in rows.T:
+                ordered, order = np.divmod(np.sort(column * len(of) + np.arange(len(of))), len(of))
+                last = np.nonzero(np.append(ordered[1:] != ordered[:-1], True))[0]
+                slope = np.cumsum(error.take(order, axis=0), axis=0).take(last, axis=0)  # sums up to each row's end
+                slope[1:] -= slope[:-1].copy()
+                at = ordered[last]
+                spent = self.spent[at] + np.einsum("ij,ij->i", slope, slope) / BRANCHES
+                self.spent[at] = spent
+                slope *= (rate / np.sqrt(spent))[:, None]
+                self.weights[at] = self.weights.take(at, axis=0) - slope
 
     def score(self, tokens: Tokens) -> np.ndarray:
-        """Log10 chance of each token; for a tail word without its own count, which is added as log10(count + 1)."""
+        """Log10 chance of each token; for one that is not common without its own count, which is added as log10(count + 1)."""
         out = np.empty(len(tokens.words))
-        for k in range(0, len(out), STEP_TOKENS):
-            part = slice(k, k + STEP_TOKENS)
-            features, of_class, inner = tokens.features[part], tokens.token_class[part], tokens.inner[part]
-            chance = self.classes.chances(self.classes.rows(features), self.known.class_bias)
-            logs = np.log10(np.maximum(chance[np.arange(len(inner)), of_class], 1e-30, dtype=np.float64))
-            head, tail = np.nonzero(inner >= 0)[0], np.nonzero(inner < 0)[0]
-            if len(head):
-                chance = self.inner.chances(self._word_rows(features[head], of_class[head]), self.known.word_bias[of_class[head]])
-                logs[head] += np.log10(np.maximum(chance[np.arange(len(head)), inner[head]], 1e-30, dtype=np.float64))
-            logs[tail] -= np.log10(self.known.tail_mass[of_class[tail] - HEAD_CLASSES])
-            out[part] = logs
+        for part, of, rows, of_class, branch in self._choices(tokens):
+            chance = self.chances(rows, of_class)[np.arange(len(of)), branch]
+            out[part] = np.bincount(of, weights=np.log10(np.maximum(chance, 1e-30, dtype=np.float64)))
+        tail = np.nonzero(tokens.count < 0)[0]
+        out[tail] -= np.log10(self.known.tail_mass[tokens.leaf[tail] - len(self.known.leaves)])
         return out
 
 
@@ -226,17 +216,14 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def gather_vocabulary(counts: DataFrame) -> Vocabulary:
-    """The common words, all sums, and the mass of each tail class."""
+    """The common words, all sums, and the mass of each leaf that other words share."""
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.filter((F.length("word") <= 200) & (F.col("n") * COMMON_WORDS >= n_tokens))
-    common = {bytes(r["word"]): r["n"] for r in frequent.collect()}
+    frequent = (F.length("word") <= 200) & (F.col("n") * COMMON_WORDS >= n_tokens)
+    common = {bytes(r["word"]): r["n"] for r in counts.filter(frequent).collect()}
     ending = F.when(F.length("word") > 2, F.expr("substring(word, -2, 2)")).otherwise(F.col("word"))
     mass = np.ones(TAIL_CLASSES)
-    for r in counts.groupBy(F.pmod(F.crc32(ending), F.lit(TAIL_CLASSES)).alias("k")).agg(F.sum(F.col("n") + 1).alias("m")).collect():
+    for r in counts.filter(~frequent).groupBy(F.pmod(F.crc32(ending), F.lit(TAIL_CLASSES)).alias("k")).agg(F.sum(F.col("n") + 1).alias("m")).collect():
         mass[r["k"]] += r["m"]
-    known = Vocabulary(common, n_tokens, n_words, mass)
-    for word in known.codes:
-        mass[tail_class(word)] -= common[word] + 1
     return Vocabulary(common, n_tokens, n_words, mass)
 
 
@@ -255,48 +242,42 @@ def train(texts: DataFrame, known: Vocabulary, rounds: int = 2, rate: float = 0.
 
     A task learns about ``task_tokens`` tokens before its changes are sent, so what is sent is a small part of the texts.
     """
-    spark, weights = texts.sparkSession, None
-    sizes = ((CLASS_ROWS, CLASSES), (WORD_ROWS, WORDS_PER_CLASS))
+    spark = texts.sparkSession
+    words, weights = spark.sparkContext.broadcast(known), np.zeros((ROWS, BRANCHES), dtype=np.float32)
     for turn in range(rounds):
-        shared = spark.sparkContext.broadcast((known, weights))
+        shared = spark.sparkContext.broadcast(weights)
 
         def steps(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            model, seen = MaxEntModel(*shared.value), 0
+            model, task = MaxEntModel(words.value, shared.value.copy()), None
             for batch in batches:
                 data = batch["bytes"].to_pylist()
                 for first, last in _held(data):
-                    model.learn(Tokens(data[first:last], shared.value[0]), rate)
-                seen += len(data)
-            if not seen:
+                    model.learn(Tokens(data[first:last], words.value), rate)
+                if data and task is None:
+                    task = zlib.crc32(data[0][:1000]) % 32
+            if task is None:
                 return
-            task = zlib.crc32(str(data[0][:1000]).encode()) % 32
-            for k, layer in enumerate((model.classes, model.inner)):
-                start = 0 if shared.value[1] is None else shared.value[1][k]
-                trust = layer.spent - np.float32(1e-2)
-                change = np.hstack([(layer.weights - start) * trust[:, None], trust[:, None]])
-                for part, rows in enumerate(np.array_split(change, _PARTS)):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([x], pa.int32()) for x in (k, part, task)] + [pa.array([rows.astype(np.float32).tobytes()])],
-                        ["layer", "part", "task", "sums"])
+            edges = np.linspace(0, len(model.weights), _PARTS + 1).astype(int)
+            for part, (first, last) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+                trust = (model.spent[first:last] - LEAST_SPENT)[:, None]
+                change = np.hstack([(model.weights[first:last] - shared.value[first:last]) * trust, trust])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part], pa.int32()), pa.array([task], pa.int32()), pa.array([change.tobytes()])], ["part", "task", "sums"])
 
         mine = texts.filter(F.pmod(F.xxhash64("bytes"), F.lit(rounds)) == turn).select("bytes")
-        changes = mine.coalesce(max(1, -(-known.n_tokens // (rounds * task_tokens)))).mapInArrow(steps, "layer int, part int, task int, sums binary")
-        summed = _sum_changes(_sum_changes(changes, ["layer", "part", "task"]).select("layer", "part", "sums"), ["layer", "part"])
-        got = {(r["layer"], r["part"]): np.frombuffer(r["sums"], dtype=np.float32) for r in summed.collect()}
+        changes = mine.coalesce(max(1, -(-known.n_tokens // (rounds * task_tokens)))).mapInArrow(steps, "part int, task int, sums binary")
+        summed = _sum_changes(_sum_changes(changes, ["part", "task"]).select("part", "sums"), ["part"])
+        got = {r["part"]: np.frombuffer(r["sums"], dtype=np.float32).reshape(-1, BRANCHES + 1) for r in summed.collect()}
         if got:
-            moved = []
-            for k, (rows, outputs) in enumerate(sizes):
-                table = np.concatenate([got[k, part] for part in range(_PARTS)]).reshape(rows, outputs + 1)
-                step = table[:, :-1] / np.maximum(table[:, -1:], 1e-12)
-                moved.append((step if weights is None else weights[k] + step).astype(np.float32))
-            weights = moved[0], moved[1]
+            weights = weights + np.concatenate([got[k][:, :-1] / np.maximum(got[k][:, -1:], 1e-12) for k in range(_PARTS)])
+        shared.unpersist()
     return MaxEntModel(known, weights)
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, model: MaxEntModel) -> DataFrame:
     """``docs`` (``doc_id``, ``held_out``, ``bytes``) with token counts and both scores instead of the text."""
     spark, known = docs.sparkSession, model.known
-    shared = spark.sparkContext.broadcast((known, (model.classes.weights, model.inner.weights)))
+    shared = spark.sparkContext.broadcast((known, model.weights))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = MaxEntModel(*shared.value)
@@ -317,7 +298,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: MaxEntModel) -> DataF
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], part["held_out"], pa.array(np.bincount(tokens.text, minlength=n)),
                      pa.array(total(counted).astype(np.int64)), pa.array(total(own)),
-                     pa.array(total(model.score(tokens) + own * (tokens.inner < 0))), words],
+                     pa.array(total(model.score(tokens))), words],
                     ["doc_id", "held_out", "n_tokens", "n_common", "common_logs", "model_logs", "rare"])
 
     folder = run_dir(spark, "language-model")

@@ -40,25 +40,40 @@ def test_counts_and_base_scores_are_exact_and_the_model_beats_them(spark, monkey
         assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
 
 
-def test_chances_of_all_tokens_add_up_to_one(spark):
-    words = [f"w{i}".encode() for i in range(1500)]
+def vocabulary(n_common, n_rare):
+    """All counts, and what tasks know when the last ``n_rare`` words are not common."""
+    words = [f"w{i}".encode() for i in range(n_common + n_rare)]
     counts = {w: 1 + i % 7 for i, w in enumerate(words)} | {lm.END: 9}
-    draft = lm.Vocabulary(counts, 0, 0, lm.np.ones(lm.TAIL_CLASSES))
     mass = lm.np.ones(lm.TAIL_CLASSES)
-    for w, n in counts.items():
-        if w not in draft.codes:
-            mass[lm.tail_class(w)] += n + 1
-    known = lm.Vocabulary(counts, 0, 0, mass)
-    model = lm.MaxEntModel(known)
-    model.learn(lm.Tokens([b" ".join(words[:300])], known), 0.3)
-    total = 0.0
-    for word in words:
-        tokens = lm.Tokens([b"w1 w2 " + word], known)
-        total += 10 ** (model.score(tokens)[2] + (math.log10(counts[word] + 1) if tokens.inner[2] < 0 else 0))
-    ends = lm.Tokens([b"w1 w2"], known)
-    total += 10 ** (model.score(ends)[2] + (math.log10(counts[lm.END] + 1) if ends.inner[2] < 0 else 0))
-    unknown = model.classes.chances(model.classes.rows(ends.features[2:]), known.class_bias)[0, lm.HEAD_CLASSES:] / mass
-    assert abs(total + unknown.sum() - 1) < 1e-3
+    for w in words[n_common:]:
+        mass[lm.tail_class(w)] += counts[w] + 1
+    return counts, lm.Vocabulary({w: n for w, n in counts.items() if w not in words[n_common:]}, sum(counts.values()), len(counts), mass)
+
+
+def test_chances_of_all_tokens_add_up_to_one():
+    for n_common, n_rare in ((1500, 0), (1200, 300), (0, 40)):
+        counts, known = vocabulary(n_common, n_rare)
+        model = lm.MaxEntModel(known, lm.np.zeros((1 << 12, lm.BRANCHES), dtype="float32"))
+        model.learn(lm.Tokens([b" ".join(list(counts)[:300])], known), 0.3)
+        total = 0.0
+        for word in counts:
+            tokens = lm.Tokens([b"w1 w2" if word == lm.END else b"w1 w2 " + word], known)
+            total += 10 ** (model.score(tokens)[2] + (math.log10(counts[word] + 1) if tokens.count[2] < 0 else 0))
+        for k in range(lm.TAIL_CLASSES):  # one unknown word for each shared leaf
+            unknown = next(w for w in (f"w1 w2 x{i}".encode() for i in range(9999)) if lm.tail_class(w) == k)
+            total += 10 ** model.score(lm.Tokens([unknown], known))[2]
+        assert abs(total - 1) < 1e-3
+
+
+def test_every_common_word_is_predicted_from_the_words_before_it():
+    """Also the last of 3000 equally frequent words, and from the third word back alone."""
+    known = lm.Vocabulary({f"w{i}".encode(): 5 for i in range(3000)} | {lm.END: 5}, 15005, 3001, lm.np.ones(lm.TAIL_CLASSES))
+    for seen, asked in ((b"w7 w8 w9 w2999", b"w7 w8 w9 w2999"), (b"w7 w8 w9 w2998", b"w7 w18 w19 w2998")):
+        model = lm.MaxEntModel(known, lm.np.zeros((1 << 16, lm.BRANCHES), dtype="float32"))
+        before = model.score(lm.Tokens([asked], known))[3]
+        for _ in range(20):
+            model.learn(lm.Tokens([seen], known), 0.25)
+        assert model.score(lm.Tokens([asked], known))[3] > before + 1
 
 
 def test_no_rows_and_nothing_to_learn_from(spark):
