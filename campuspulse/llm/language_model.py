@@ -11,8 +11,10 @@ last alone) on top of the logarithms of plain frequencies.
 Counts cover every training text.  The weights are trained by distributed
 gradient updates: in each round all tasks start from the same weights, take
 steps over their share of the texts, and send back the changes, which are
-averaged row by row.  The model is of fixed size, so it can be broadcast; counts
-of rare words are not, and are joined instead.
+averaged row by row.  The table of weights, the share of a task and the number of
+rounds grow with the training texts.  The table grows with the square root of the
+tokens, about as distinct words do, so it can be broadcast; counts of rare words
+are joined instead.
 
 Defined results: a null or empty text is its end token alone; a null id counts
 as empty text where texts are held out; repeated rows are scored, and learnt,
@@ -38,9 +40,7 @@ from campuspulse.session import run_dir
 
 END = b"\n"  # no word holds a line feed
 #: Branches of a class, and leaves that words which are not common share.
-BRANCHES, TAIL_CLASSES = 32, 16
-#: Rows of the table of weights, one weight for each branch.
-ROWS = 1 << 16
+BRANCHES, TAIL_CLASSES = 16, 16
 #: A word that is at least every so many tokens is common: there are no more than this many such words, and every
 #: task knows their counts.  The counts of the others are joined.
 COMMON_WORDS = 500_000
@@ -160,8 +160,10 @@ class MaxEntModel:
         for _, of, rows, of_class, branch in self._choices(tokens):
             error = self.chances(rows, of_class)
             error[np.arange(len(of)), branch] -= 1
+            shift = len(of).bit_length()
             for column in rows.T:
-                ordered, order = np.divmod(np.sort(column * len(of) + np.arange(len(of))), len(of))
+                packed = np.sort((column << shift) + np.arange(len(of)))
+                ordered, order = packed >> shift, packed & ((1 << shift) - 1)
                 last = np.nonzero(np.append(ordered[1:] != ordered[:-1], True))[0]
                 slope = np.cumsum(error.take(order, axis=0), axis=0).take(last, axis=0)  # sums up to each row's end
                 slope[1:] -= slope[:-1].copy()
@@ -227,46 +229,48 @@ def gather_vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(common, n_tokens, n_words, mass)
 
 
-def _sum_changes(changes: DataFrame, keys: list[str]) -> DataFrame:
-    def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), dtype=np.float32).astype(np.float64) for x in group["sums"])
-        row = group.slice(0, 1).select(keys)
-        return row.append_column("sums", pa.array([total.astype(np.float32).tobytes()]))
+def training_plan(n_tokens: int, n_common: int) -> tuple[int, int, int]:
+    """Rows of the table of weights, rounds, and tasks of a round.
 
-    return changes.groupBy(*keys).applyInArrow(add, ", ".join(f"{k} int" for k in keys) + ", sums binary")
+    A task learns 16 tokens for each row before it sends its changes, so what is sent is a small part of the texts.
+    """
+    rows = 1 << (max(n_common, int(24 * math.sqrt(n_tokens)), 1 << 12) - 1).bit_length()
+    tasks = -(-n_tokens // (16 * rows))
+    rounds = max(2, tasks.bit_length() - 1)
+    return rows, rounds, max(1, -(-tasks // rounds))
 
 
-def train(texts: DataFrame, known: Vocabulary, rounds: int = 2, rate: float = 0.25,
-          task_tokens: int = 2_000_000) -> MaxEntModel:
-    """Every row of ``texts`` (``bytes``) is learnt once, in one of the rounds.
+def _sum_changes(group: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(x.as_py(), dtype=np.float32).astype(np.float64) for x in group["sums"])
+    return group.slice(0, 1).select(["part"]).append_column("sums", pa.array([total.astype(np.float32).tobytes()]))
 
-    A task learns about ``task_tokens`` tokens before its changes are sent, so what is sent is a small part of the texts.
-    """
+
+def train(texts: DataFrame, known: Vocabulary, rate: float = 0.25) -> MaxEntModel:
+    """Every row of ``texts`` (``bytes``) is learnt once, in one of the rounds."""
+    table_rows, rounds, tasks = training_plan(known.n_tokens, len(known.leaves))
     spark = texts.sparkSession
-    words, weights = spark.sparkContext.broadcast(known), np.zeros((ROWS, BRANCHES), dtype=np.float32)
+    words, weights = spark.sparkContext.broadcast(known), np.zeros((table_rows, BRANCHES), dtype=np.float32)
     for turn in range(rounds):
         shared = spark.sparkContext.broadcast(weights)
 
         def steps(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            model, task = MaxEntModel(words.value, shared.value.copy()), None
+            model, seen = MaxEntModel(words.value, shared.value.copy()), 0
             for batch in batches:
                 data = batch["bytes"].to_pylist()
                 for first, last in _held(data):
                     model.learn(Tokens(data[first:last], words.value), rate)
-                if data and task is None:
-                    task = zlib.crc32(data[0][:1000]) % 32
-            if task is None:
+                seen += len(data)
+            if not seen:
                 return
             edges = np.linspace(0, len(model.weights), _PARTS + 1).astype(int)
             for part, (first, last) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
                 trust = (model.spent[first:last] - LEAST_SPENT)[:, None]
                 change = np.hstack([(model.weights[first:last] - shared.value[first:last]) * trust, trust])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([part], pa.int32()), pa.array([task], pa.int32()), pa.array([change.tobytes()])], ["part", "task", "sums"])
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([change.tobytes()])], ["part", "sums"])
 
         mine = texts.filter(F.pmod(F.xxhash64("bytes"), F.lit(rounds)) == turn).select("bytes")
-        changes = mine.coalesce(max(1, -(-known.n_tokens // (rounds * task_tokens)))).mapInArrow(steps, "part int, task int, sums binary")
-        summed = _sum_changes(_sum_changes(changes, ["part", "task"]).select("part", "sums"), ["part"])
+        changes = mine.coalesce(tasks).mapInArrow(steps, "part int, sums binary")
+        summed = changes.groupBy("part").applyInArrow(_sum_changes, "part int, sums binary")
         got = {r["part"]: np.frombuffer(r["sums"], dtype=np.float32).reshape(-1, BRANCHES + 1) for r in summed.collect()}
         if got:
             weights = weights + np.concatenate([got[k][:, :-1] / np.maximum(got[k][:, -1:], 1e-12) for k in range(_PARTS)])

@@ -76,6 +76,13 @@ def test_every_common_word_is_predicted_from_the_words_before_it():
         assert model.score(lm.Tokens([asked], known))[3] > before + 1
 
 
+def test_the_table_and_the_rounds_grow_with_the_texts():
+    plans = [lm.training_plan(n, 50_000) for n in (10**6, 10**8, 10**10, 10**12)]
+    for (rows, rounds, tasks), (more_rows, more_rounds, more_tasks) in zip(plans, plans[1:], strict=False):
+        assert more_rows > rows and more_rounds > rounds and more_tasks > tasks
+    assert lm.training_plan(10**6, 400_000)[0] >= 400_000
+
+
 def test_no_rows_and_nothing_to_learn_from(spark):
     docs = [(1, True, b"a b")]
     assert run(spark, docs)[0].base_score == 0.0
