@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from campuspulse.operators import ingest, windows
 from campuspulse.plans.ingest import ACCEPTED_EVENTS_CTE, FLAGGED_READINGS_SQL
-from campuspulse.schemas import READING_SCHEMA
 from campuspulse.session import run_dir
 from campuspulse.sources.streams import record_file_stream
 from campuspulse.sources.tables import Tables, table_path
@@ -74,13 +73,13 @@ def building_occupancy_stream(spark: SparkSession, base: str, window: str = "1 m
 
 
 def watermarked_window_aggregate(spark: SparkSession, base: str, delay: str = "10 minutes") -> DataFrame:
-    """Finalized windows of a stream that drops events later than ``delay``."""
+    """Windows, final and still open, of a stream that drops events later than ``delay``."""
     root = run_dir(spark, "watermarked")
     table = os.path.join(root, "readings")
-    q = watermarked.start(_records(spark, base), Tables(spark, base).rooms, table,
-                          os.path.join(root, "checkpoint"), delay=delay)
+    q = watermarked.start_with_open_windows(_records(spark, base), Tables(spark, base).rooms, table,
+                                            os.path.join(root, "checkpoint"), delay=delay)
     q.awaitTermination()
-    return spark.read.schema(READING_SCHEMA).parquet(table).select(*windows.READING_COLUMNS)
+    return watermarked.current(spark, table)
 
 
 # --- batch backfill ----------------------------------------------------------------------------------

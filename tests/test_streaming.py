@@ -128,3 +128,12 @@ def test_watermark_drops_late_events(spark):
         q.awaitTermination()
     out = spark.read.parquet(table).collect()
     assert [(r.window_start, r.sample_count, r.avg_value) for r in out] == [(t0 + dt.timedelta(hours=1), 1, 20.0)]
+
+
+def test_watermarked_windows_include_those_still_open(spark, sf_small):
+    from campuspulse.plans import ingest as ingest_plans
+    from campuspulse.plans import streams
+    newest = ingest_plans.flagged_readings(spark, sf_small).agg({"window_start": "max"}).first()[0]
+    got = streams.watermarked_window_aggregate(spark, sf_small)
+    assert got.agg({"window_start": "max"}).first()[0] == newest
+    assert got.count() == got.select("window_start", "building_id", "room_id", "sensor_type").distinct().count()
