@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campuspulse.functions.anomaly_rules import rules_sql_case
 from campuspulse.operators import ingest, windows
+from campuspulse.session import run_dir
 from campuspulse.sources.tables import Tables
 
 # --- Oracle SQL --------------------------------------------------------------
@@ -171,8 +172,10 @@ def decode_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def message_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Rejected raw records with the first reason each fails."""
-    return ingest.message_quarantine(Tables(spark, base).sensor_messages)
+    """Rejected raw records with the first reason each fails, written to a dead-letter table and read back."""
+    rejected, table = ingest.message_quarantine(Tables(spark, base).sensor_messages), run_dir(spark, "dead_letter")
+    rejected.write.parquet(table)
+    return spark.read.schema(rejected.schema).parquet(table)
 
 
 def enrich_rooms(spark: SparkSession, base: str) -> DataFrame:

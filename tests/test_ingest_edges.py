@@ -102,3 +102,10 @@ def test_dedupe_copies_and_retries(spark):
     got = ingest.dedupe_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()
     by_offset = {(r.kpartition, r.koffset): r.copies for r in got}
     assert by_offset == {(0, 1): 3, (0, 2): 1, (0, 3): 1}
+
+
+def test_rejected_records_are_kept_in_a_dead_letter_table(spark, sf_odd):
+    from campuspulse.plans import ingest as plans
+    rejected = plans.message_quarantine(spark, sf_odd)
+    files = rejected.inputFiles()
+    assert files and all("/dead_letter-" in f for f in files)
