@@ -47,14 +47,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def sample_rows(df: DataFrame, rows: int) -> list[Row]:
-    """At most ``rows`` rows, the same ones however ``df`` is dealt out.
+    """At most ``rows`` different rows, the same ones however ``df`` is dealt out.
 
     Rows are picked by hash, with the share to pick worked out first, so that
     tasks send little more than ``rows`` rows to the driver between them.
     """
-    share = min(1.0, 3 * rows / max(1, df.count()))
-    picked = df.withColumn("_hash", F.xxhash64(*df.columns)).filter(
-        F.pmod("_hash", F.lit(1 << 20)) <= int(share * (1 << 20)))
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    share = min(1.0, 3 * rows / max(1, hashed.select("_hash").distinct().count()))
+    picked = hashed.filter(F.pmod("_hash", F.lit(1 << 20)) <= int(share * (1 << 20))).distinct()
     return picked.orderBy("_hash", *df.columns).drop("_hash").limit(rows).collect()
 
 

@@ -77,3 +77,11 @@ def test_redaction_keeps_clean_texts_and_other_columns(spark):
     assert "[email]" in out[0].text and "[phone]" in out[0].text and "[ip]" in out[0].text and "@" not in out[0].text
     assert out[900].text is None and out[901].text == "" and out[902].text == "clean text" and out[902].found is None
     assert pd_.redact(docs.limit(0)).count() == 0
+
+
+def test_copies_of_a_text_do_not_crowd_out_others(spark):
+    """Made-up texts: one of them 500 times, and 40 others."""
+    for k in range(3):
+        texts = [f"write to copy{k}@example.org"] * 500 + [f"call 555 0100 {i:06d}" for i in range(40)]
+        got = pd_.labelled_texts(spark.createDataFrame([(t,) for t in texts], "text string"), rows=41)
+        assert sorted(got) == sorted(set(texts))
