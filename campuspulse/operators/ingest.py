@@ -23,10 +23,12 @@ EVENT_COLUMNS = (
 )
 
 
-#: The declared fields, with text left as found so that its JSON type can be told.
+#: The field of the object that is set behind a payload to mark its end.
+_END = "_end"
+#: The declared fields, with text left as found so that its JSON type can be told, and the end mark.
 _FOUND = T.ArrayType(T.StructType([
-    T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
-    for f in EVENT_SCHEMA.fields]))
+    *(T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+      for f in EVENT_SCHEMA.fields), T.StructField(_END, T.LongType())]))
 #: Epoch milliseconds of the years 1 to 9999; anything else is not a time in milliseconds.
 _TIMES = (-62_135_596_800_000, 253_402_300_799_999)
 
@@ -46,12 +48,20 @@ def _typed(found: Column, field: T.StructField) -> Column:
 def parse_records(messages: DataFrame) -> DataFrame:
     """Record columns plus the payload parsed with the declared event schema.
 
-    The payload is read as the only element of an array, so that text after
-    the object makes it unparseable.  The object is exploded out of an array of
-    one: filters on its fields then stay above the parser, which runs once.
+    The payload is read as the only element of an array, so text after the
+    object makes it unparseable.  One that holds a ``]`` might close the array,
+    and the parser ignores what follows the end of its value: such a payload is
+    followed by an element with its own digest, which is found in second place
+    only if the payload is one whole value.  The object is exploded out of an
+    array of one: filters on its fields then stay above the parser, which runs
+    once.
     """
-    objects = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), _FOUND, {"allowSingleQuotes": "false"})
-    only = F.transform(F.array(objects), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    closes, digest = F.contains("payload", F.lit("]")), F.xxhash64("payload")
+    end = F.when(closes, F.concat(F.lit(f',{{"{_END}":'), digest.cast("string"), F.lit("}]"))).otherwise("]")
+    objects = F.from_json(F.concat(F.lit("["), "payload", end), _FOUND, {"allowSingleQuotes": "false"})
+    only = F.transform(F.array(objects), lambda found: F.when(
+        F.when(closes, (F.size(found) == 2) & (F.get(found, F.lit(1))[_END] == digest)).otherwise(F.size(found) == 1),
+        F.get(found, F.lit(0))))
     typed = F.struct(*(_typed(F.col("found"), f) for f in EVENT_SCHEMA.fields))
     return messages.select(*RECORD_COLUMNS, "payload", F.explode(only).alias("found")).select(
         *RECORD_COLUMNS, "payload", F.when(F.col("found").isNotNull(), typed).alias("e"))

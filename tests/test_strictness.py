@@ -6,6 +6,8 @@ import os
 import subprocess
 import sys
 
+from xxhash import xxh64_intdigest
+
 from campuspulse.operators import alerts, ingest, maintenance, predictions
 from campuspulse.plans.common import resolve_as_of
 
@@ -13,11 +15,16 @@ GOOD = {"room_id": "r", "sensor_type": "t", "value": 1, "timestamp_ms": 17000000
 TEXT = json.dumps(GOOD)
 RECORDS = [
     (TEXT, None), (f"  {TEXT}\n", None), (json.dumps({**GOOD, "unit": 5, "floor": "2"}), None),
+    (json.dumps({**GOOD, "tags": [1, [2]], "note": "]}"}), None),
     (json.dumps({**GOOD, "room_id": 12}), "missing_room_id"), (json.dumps({**GOOD, "room_id": True}), "missing_room_id"),
     (json.dumps({**GOOD, "sensor_type": {"x": 1}}), "missing_sensor_type"), (json.dumps({**GOOD, "value": "Infinity"}), "missing_value"),
     (json.dumps({**GOOD, "value": "21.5"}), "missing_value"), (json.dumps({**GOOD, "value": "NaN"}), "nan_value"),
     (json.dumps({**GOOD, "timestamp_ms": 1700000000000000000}), "missing_timestamp"), (TEXT.replace('"', "'"), "unparseable"),
-    (f"{TEXT} tail", "unparseable"), (f"{TEXT},{TEXT}", "unparseable"), ("[1]", "unparseable"), ("", "unparseable"), (None, "unparseable"),
+    ("[1]", "unparseable"), ("", "unparseable"), (None, "unparseable"),
+    # Text made up to follow an object: words, further values, and brackets that close what may stand around it.
+    *((TEXT + tail, "unparseable") for tail in (
+        " tail", f",{TEXT}", "]", "] tail", "],[1", f"],[{TEXT}", "}", "}]", ",", ',"x":1', '],"x":[1', ',{"_end":0}', ',{"_end":0}]',
+        f',{{"_end":{xxh64_intdigest(TEXT, 42) - 2**64}}}]', f',{{"_end":{xxh64_intdigest(TEXT, 42)}}}]', " // note", "\x00")),
 ]
 
 
@@ -28,7 +35,7 @@ def test_records_are_accepted_or_quarantined_for_the_right_reason(spark):
     rejected = {r.koffset: r.reason for r in ingest.message_quarantine(messages).collect()}
     assert {i: rejected.get(i) for i in range(len(RECORDS))} == {i: reason for i, (_, reason) in enumerate(RECORDS)}
     assert set(accepted) == {i for i, (_, reason) in enumerate(RECORDS) if reason is None}
-    assert accepted[2].unit is None and accepted[2].floor is None
+    assert accepted[2].unit is None and accepted[2].floor is None and accepted[3].room_id == "r"
 
 
 def test_each_payload_is_parsed_once(spark):
