@@ -35,14 +35,37 @@ def heartbeat_lapses(beats: DataFrame, timeout: dt.timedelta) -> DataFrame:
     across = days.select("node_id", F.col("_last").alias("last_seen"),
                          F.lead("_first").over(w_node).alias("back_at"))
     gaps = within.unionByName(across).filter(F.col("back_at").isNotNull())
-    lapse = gaps.filter(
-        (F.unix_micros("back_at") - F.unix_micros("last_seen")) > F.lit(int(round(secs * 1_000_000))))
-    return lapse.select(
-        "node_id", "last_seen",
-        (F.col("last_seen") + F.make_dt_interval(secs=F.lit(secs))).alias("offline_at"),
+    return lapses(gaps.filter(
+        (F.unix_micros("back_at") - F.unix_micros("last_seen")) > F.lit(int(round(secs * 1_000_000)))), timeout)
+
+
+def lapses(gaps: DataFrame, timeout: dt.timedelta) -> DataFrame:
+    """Gaps (``node_id``, ``last_seen``, ``back_at``) in the form of reported lapses."""
+    return gaps.select(
+        "node_id", "last_seen", (F.col("last_seen") + F.make_dt_interval(secs=F.lit(timeout.total_seconds()))).alias("offline_at"),
         "back_at", F.lit("heartbeat_timeout").alias("reason"))
 
 
+def open_lapses(latest: DataFrame, node_status: DataFrame, as_of: dt.datetime, timeout: dt.timedelta) -> DataFrame:
+    """Nodes silent for longer than ``timeout`` at ``as_of``, with no ``back_at`` yet.
+
+    ``latest`` holds each node's latest beat by then (``node_id``, ``last_seen``); a
+    stored heartbeat counts too, unless it lies after ``as_of``.
+    """
+    now = F.lit(as_of).cast("timestamp")
+    stored = node_status.filter(F.col("last_heartbeat") <= now).select("node_id", F.col("last_heartbeat").alias("last_seen"))
+    last = latest.select("node_id", "last_seen").union(stored).groupBy("node_id").agg(F.max("last_seen").alias("last_seen"))
+    silent = F.unix_micros(now) - F.unix_micros("last_seen") > F.lit(int(round(timeout.total_seconds() * 1_000_000)))
+    return lapses(last.filter(silent).withColumn("back_at", F.lit(None).cast("timestamp")), timeout)
+
+
+def heartbeat_lapses_until(events: DataFrame, node_status: DataFrame, as_of: dt.datetime, timeout: dt.timedelta) -> DataFrame:
+    """Every lapse up to ``as_of``, those still open included."""
+    beats = heartbeats(events).filter(F.col("ts") <= F.lit(as_of).cast("timestamp"))
+    latest = beats.groupBy("node_id").agg(F.max("ts").alias("last_seen"))
+    return heartbeat_lapses(beats, timeout).union(open_lapses(latest, node_status, as_of, timeout))
+
+
 def offline_nodes(events: DataFrame, node_status: DataFrame, as_of: dt.datetime,
                   timeout: dt.timedelta) -> DataFrame:
     """Nodes whose newest beat at or before ``as_of`` is older than ``timeout``, or that never beat."""

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuspulse.operators import ingest, windows
+from campuspulse.plans.common import resolve_as_of
 from campuspulse.plans.ingest import ACCEPTED_EVENTS_CTE, FLAGGED_READINGS_SQL
 from campuspulse.session import run_dir
 from campuspulse.sources.streams import record_file_stream
 from campuspulse.sources.tables import Tables, table_path
-from campuspulse.streaming import node_offline, occupancy, room_state, sensor_job, watermarked
+from campuspulse.streaming import node_offline, occupancy, publish, room_state, sensor_job, watermarked
 
 DEFAULT_TIMEOUT = dt.timedelta(minutes=10)
 
@@ -61,6 +62,34 @@ def node_offline_stream(spark: SparkSession, base: str, timeout: dt.timedelta =
     return node_offline.current_lapses(spark, table, timeout)
 
 
+def node_offline_stream_trailing(spark: SparkSession, base: str, timeout: dt.timedelta = DEFAULT_TIMEOUT,
+                                 as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Every heartbeat lapse until the stream stops at ``as_of`` (default: newest broker time), open ones included."""
+    t, root = Tables(spark, base), run_dir(spark, "node_lapses")
+    when = resolve_as_of(t.sensor_messages, "kafka_ts", as_of)
+    table = os.path.join(root, "lapses")
+    node_offline.start(_records(spark, base), table, os.path.join(root, "checkpoint"), timeout, as_of=when).awaitTermination()
+    return node_offline.lapses_until(spark, table, t.node_status, timeout, when)
+
+
+def notification_outbox(spark: SparkSession, base: str, timeout: dt.timedelta = DEFAULT_TIMEOUT) -> DataFrame:
+    """The latest message of everything that the streams publish: room updates, alerts and offline notices.
+
+    The sensor job and the heartbeat stream each publish in channels of their own.
+    A client of each is handed what is new, and what it has received is returned.
+    """
+    out, root = run_sensor_job(spark, base), run_dir(spark, "offline_notices")
+    notices = publish.Outbox(spark, os.path.join(root, "outbox"))
+    node_offline.start(_records(spark, base), os.path.join(root, "lapses"), os.path.join(root, "checkpoint"), timeout,
+                       publish=lambda lapses, batch_id: notices.append(publish.offline_notices(lapses), batch_id)).awaitTermination()
+    inboxes = []
+    for name, outbox in (("sensors", publish.Outbox(spark, out.outbox)), ("nodes", notices)):
+        inbox = os.path.join(root, "clients", name)
+        publish.hand_over(outbox, inbox)
+        inboxes.append(publish.received(spark, inbox))
+    return publish.latest(inboxes[0].union(inboxes[1])).select(*publish.PUBLISHED_COLUMNS)
+
+
 def building_occupancy_stream(spark: SparkSession, base: str, window: str = "1 minute") -> DataFrame:
     """Per-building occupancy per minute maintained by a stream."""
     root = run_dir(spark, "building_occupancy")

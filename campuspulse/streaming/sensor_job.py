@@ -22,6 +22,7 @@ import argparse
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from campuspulse.functions.anomaly_rules import DEFAULT_RULES, Rule
 from campuspulse.operators import alerts as alert_ops
 from campuspulse.operators import ingest, windows
-from campuspulse.streaming import changelog, room_state
+from campuspulse.streaming import changelog, publish, room_state
 
 READINGS_KEYS = ("window_start", "room_id", "building_id", "sensor_type")
 
@@ -59,12 +60,8 @@ class Outputs:
         return os.path.join(self.root, "room_state")
 
     @property
-    def room_updates(self) -> str:
-        return os.path.join(self.root, "room_updates")
-
-    @property
-    def alert_events(self) -> str:
-        return os.path.join(self.root, "alert_events")
+    def outbox(self) -> str:
+        return os.path.join(self.root, "outbox")
 
     @property
     def alerts_added(self) -> str:
@@ -83,33 +80,33 @@ def readings_stream(records: DataFrame, rooms: DataFrame, settings: StreamSettin
     return windows.flagged_readings(events, settings.window, settings.rules)
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: Outputs) -> None:
-    """Write one micro-batch of updated windows to every output, idempotently.
+class BatchWriter:
+    """Writes each micro-batch of updated windows to every output, idempotently.
 
-    Alerts are appended without a look at earlier ones, so a batch costs the
-    same however long the job has run; readers drop repeated ids.
+    A batch costs the same however long the job has run: alerts are appended
+    without a look at earlier ones, and readers drop repeated ids.
     """
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if batch.isEmpty():
-            return
-        stamped = batch.withColumn("created_at", F.current_timestamp())
-        changelog.write_batch(stamped, out.readings, batch_id)
-
-        previous_id = changelog.previous_batch(spark, out.state, batch_id)
-        previous = changelog.read_batch(spark, out.state, previous_id) if previous_id is not None else None
-        if previous is not None:
-            previous = previous.drop("batch_id")
-        state = room_state.merge_state(previous, room_state.state_candidates(batch))
-        changelog.write_batch(state, out.state, batch_id)
-
-        changelog.write_batch(alert_ops.room_update_events(batch), out.room_updates, batch_id)
-        events = alert_ops.alert_events(batch)
-        changelog.write_batch(events, out.alert_events, batch_id)
 
-        changelog.write_batch(alert_ops.as_alert_rows(events), out.alerts_added, batch_id)
-    finally:
-        batch.unpersist()
+    def __init__(self, spark: SparkSession, out: Outputs) -> None:
+        self.spark, self.out = spark, out
+        self.readings = changelog.MergedLog(spark, out.readings, READINGS_KEYS)
+        self.alerts = changelog.MergedLog(spark, out.alerts_added, ["alert_id"])
+        self.state = changelog.MergedLog(spark, out.state, ["room_id", "sensor_type"],
+                                         fold=partial(room_state.merge_state, None))
+        self.outbox = publish.Outbox(spark, out.outbox)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if batch.isEmpty():
+                return
+            self.readings.write(batch.withColumn("created_at", F.current_timestamp()), batch_id)
+            self.state.write(room_state.merge_state(None, room_state.state_candidates(batch)), batch_id)
+            events = alert_ops.alert_events(batch)
+            self.alerts.write(alert_ops.as_alert_rows(events), batch_id)
+            self.outbox.append(publish.room_updates(batch).union(publish.alert_messages(events)), batch_id)
+        finally:
+            batch.unpersist()
 
 
 def start(spark: SparkSession, records: DataFrame, rooms: DataFrame, out: Outputs, checkpoint: str,
@@ -125,7 +122,7 @@ def start(spark: SparkSession, records: DataFrame, rooms: DataFrame, out: Output
                          .option("path", out.quarantine).outputMode("append")).start()
     readings = trigger(readings_stream(records, rooms, settings).writeStream.outputMode("update")
                        .option("checkpointLocation", os.path.join(checkpoint, "readings"))
-                       .foreachBatch(lambda df, bid: process_batch(spark, df, bid, out))).start()
+                       .foreachBatch(BatchWriter(spark, out).write)).start()
     return [quarantine, readings]
 
 
@@ -148,11 +145,8 @@ def final_readings(spark: SparkSession, out: Outputs) -> DataFrame:
 
 
 def current_state(spark: SparkSession, out: Outputs) -> DataFrame:
-    """The newest room-state snapshot."""
-    ids = changelog.batch_ids(spark, out.state)
-    if not ids:
-        raise ValueError("the job has not written any room state yet")
-    return changelog.read_batch(spark, out.state, ids[-1])
+    """The newest window of every room and sensor, from what each batch has left as its own newest."""
+    return room_state.merge_state(None, changelog.read_all(spark, out.state))
 
 
 def quarantined(spark: SparkSession, out: Outputs) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from campuspulse.plans import calendar, readings, sql_views
-from campuspulse.streaming.publish import publish
+from campuspulse.streaming import publish
 from tests.oracle import assert_same_rows, data_root
 
 
@@ -40,8 +40,9 @@ class FileClient:
 
 def test_publish_sends_every_row_once(spark):
     folder = tempfile.mkdtemp(prefix="publish-", dir=spark.conf.get("spark.checkpoint.dir"))
-    df = spark.createDataFrame([(str(i), f'{{"n": {i}}}') for i in range(50)], "k string, payload string")
-    publish(df.repartition(4), lambda: FileClient(folder), "room-updates", key_col="k")
+    messages = spark.createDataFrame([("room-updates", str(i), f'{{"n": {i}}}', i) for i in range(50)],
+                                     "channel string, message_id string, payload string, position long")
+    publish.send(messages.repartition(4), lambda: FileClient(folder))
     sent = []
     for name in os.listdir(folder):
         with open(os.path.join(folder, name)) as fh:
