@@ -41,7 +41,6 @@ def route_updates(subscriptions: DataFrame, rooms: DataFrame, updates: DataFrame
 
 
 def current_state_for(subscriptions: DataFrame, state: DataFrame) -> DataFrame:
-    """What a new subscriber of a room is sent first: the room's current state, as ``recipient`` and ``payload``."""
+    """The state of every room that somebody has subscribed to by itself: the state's columns, ``recipient`` and ``payload``."""
     of_rooms = subscriptions.filter("scope = 'room'").select(F.col("subscriber_id").alias("recipient"), F.col("target_id").alias("room_id"))
-    return state.join(broadcast_if_small(of_rooms.distinct()), "room_id").select(
-        "recipient", F.to_json(F.struct(*state.columns), JSON_OPTIONS).alias("payload"))
+    return state.withColumn("payload", F.to_json(F.struct(*state.columns), JSON_OPTIONS)).join(broadcast_if_small(of_rooms.distinct()), "room_id")

@@ -21,6 +21,10 @@ from campuspulse.plans.operations import DEFAULT_TIMEOUT
 from campuspulse.session import run_dir
 from campuspulse.sources.tables import Tables
 from campuspulse.streaming import room_state
+from campuspulse.streaming.relay import Relay
+
+#: What windows, heartbeats and rooms need of an event.
+EVENT_FIELDS = ("topic", "kpartition", "koffset", "sensor_id", "room_id", "building_id", "sensor_type", "raw_value", "ts")
 
 ANOMALY_INCIDENTS_SQL = f"""
 WITH flagged AS (SELECT * FROM ({FLAGGED_READINGS_SQL}) WHERE anomaly_flag),
@@ -66,23 +70,26 @@ def anomaly_incidents(spark: SparkSession, base: str, gap: dt.timedelta = dt.tim
                             F.when(F.endswith("anomaly_type", F.lit("_LOW")), F.col("low")).otherwise(F.col("high")).alias("worst_value"))
 
 
-def route_updates(spark: SparkSession, base: str, timeout: dt.timedelta = DEFAULT_TIMEOUT) -> DataFrame:
+def route_updates(spark: SparkSession, base: str, timeout: dt.timedelta = DEFAULT_TIMEOUT, relay_folder: str | None = None) -> DataFrame:
     """Deliver room updates to subscribers, alerts to everyone and offline notices to admins.
 
-    The deliveries, and the current state for each subscriber of a room, are
-    written to an outbox by recipient, where the relay collects them.
+    Every delivery is published to its recipient, and whoever is new among a room's
+    subscribers is sent the room's state; give the same ``relay_folder`` again to go
+    on from an earlier run.  The records are decoded once, into a table of events.
     """
-    t = Tables(spark, base)
-    events = ingest.enrich_rooms(ingest.decode_events(t.sensor_messages), t.rooms)
-    lapses = nodes.heartbeat_lapses(nodes.heartbeats(ingest.decode_events(t.sensor_messages)), timeout)
-    readings = windows.flagged_readings(events).persist(StorageLevel.MEMORY_AND_DISK)
-    outbox = run_dir(spark, "outbox")
+    t, written = Tables(spark, base), run_dir(spark, "deliveries")
+    decoded = ingest.decode_events(t.sensor_messages).select(*EVENT_FIELDS)
+    decoded.write.parquet(f"{written}/events")
+    events = spark.read.schema(decoded.schema).parquet(f"{written}/events")
+    readings = windows.flagged_readings(ingest.enrich_rooms(events, t.rooms)).persist(StorageLevel.MEMORY_AND_DISK)
     routing.route_updates(t.subscriptions, t.rooms, alert_ops.room_update_events(readings), alert_ops.alert_events(readings),
-                          lapses).write.parquet(f"{outbox}/deliveries")
+                          nodes.heartbeat_lapses(nodes.heartbeats(events), timeout)).write.parquet(f"{written}/deliveries")
+    deliveries = spark.read.parquet(f"{written}/deliveries")
+    relay = Relay(spark, relay_folder or f"{written}/relay")
     state = room_state.state_rows(room_state.merge_state(None, room_state.state_candidates(readings)))
-    routing.current_state_for(t.subscriptions, state).write.parquet(f"{outbox}/current_state")
+    relay.deliver(deliveries, t.subscriptions, state, relay.events.next_batch())
     readings.unpersist()
-    return spark.read.parquet(f"{outbox}/deliveries")
+    return deliveries
 
 
 def _finite(column: str) -> Column:

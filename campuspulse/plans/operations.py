@@ -147,6 +147,17 @@ FROM j
 WHERE last_seen IS NULL OR epoch_us({MESSAGES_AS_OF_SQL}) - epoch_us(last_seen) > 600000000
 """
 
+NODE_OFFLINE_STREAM_TRAILING_SQL = "WITH " + _LAPSES_CTE + f""",
+heard AS (
+  SELECT node_id, ts FROM beats WHERE ts <= {MESSAGES_AS_OF_SQL}
+  UNION ALL SELECT node_id, last_heartbeat FROM node_status WHERE last_heartbeat <= {MESSAGES_AS_OF_SQL}
+)
+SELECT * FROM lapses WHERE back_at <= {MESSAGES_AS_OF_SQL}
+UNION ALL
+SELECT node_id, max(ts), max(ts) + INTERVAL 10 MINUTE, NULL, 'heartbeat_timeout' FROM heard
+GROUP BY node_id HAVING epoch_us({MESSAGES_AS_OF_SQL}) - epoch_us(max(ts)) > 600000000
+"""
+
 NODE_HEALTH_SQL = f"""
 SELECT n.node_id, n.room_id, r.building_id, n.last_heartbeat, n.is_online,
        (n.last_heartbeat IS NULL OR n.last_heartbeat < {NODES_AS_OF_SQL} - INTERVAL 10 MINUTE) AS stale,

@@ -85,6 +85,11 @@ class Outbox:
             self.log.write(dealt.withColumn("position", self.newest_position() + 1 + row * tasks + task), batch_id)
         return bool(tasks)
 
+    def next_batch(self) -> int:
+        """A batch id behind all that have been published, for jobs that run now and then and not as a stream."""
+        parts = changelog.pieces(self.spark, self.folder)
+        return parts[-1].last + 1 if parts else 0
+
     def newest_position(self) -> int:
         """The position of a client that has read everything; 0 while there is nothing."""
         parts = changelog.pieces(self.spark, self.folder)

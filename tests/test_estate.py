@@ -6,6 +6,7 @@ import pytest
 
 from campuspulse.operators import routing
 from campuspulse.plans import estate
+from campuspulse.streaming.relay import Relay
 from tests.oracle import compare, data_root, duck
 
 
@@ -38,6 +39,38 @@ def test_stored_subscriptions_get_each_update_once(spark, sf_small):
     assert rows.count() == rows.select(*keys).distinct().count() > 0
 
 
+def test_a_new_subscriber_is_sent_the_rooms_state_once(spark, tmp_path):
+    at, none = dt.datetime(2026, 1, 5, 12), spark.createDataFrame(
+        [], "event string, recipient string, room_id string, building_id string, sensor_type string, node_id string, "
+            "event_time timestamp, payload string")
+
+    def run(batch, *subscribed):
+        """A restart, then a batch in which two rooms have a state."""
+        relay = Relay(spark, str(tmp_path))
+        state = spark.createDataFrame([("r1", "co2", at, batch), ("r1", "energy", at, batch), ("r2", "co2", at, batch)],
+                                      "room_id string, sensor_type string, last_updated timestamp, sample_count long")
+        subscriptions = spark.createDataFrame([(s, "room", r) for s, r in subscribed] + [("bob", "building", "b1")],
+                                              "subscriber_id string, scope string, target_id string")
+        for _ in range(2):  # repeated after a failure
+            relay.deliver(none, subscriptions, state, batch)
+        return sorted((r.channel, r.room_id, r.sensor_type, r.sample_count) for r in relay.states.messages().collect())
+
+    ann = [("room-state:ann", "r1", "co2", 0), ("room-state:ann", "r1", "energy", 0)]
+    assert run(0, ("ann", "r1"), ("ann", "r1"), ("cat", "r9")) == ann
+    assert run(1, ("ann", "r1")) == ann
+    assert run(2, ("ann", "r1"), ("ann", "r2"), ("dan", "r2")) == ann + [("room-state:ann", "r2", "co2", 2), ("room-state:dan", "r2", "co2", 2)]
+
+
+def test_deliveries_are_published_to_their_recipients(spark, sf_small, tmp_path):
+    rows = estate.route_updates(spark, sf_small, relay_folder=f"{tmp_path}/relay")
+    published = Relay(spark, f"{tmp_path}/relay").events.messages()
+    assert sorted(rows.groupBy("recipient").count().collect()) == sorted(published.groupBy("channel").count().collect())
+    assert json.loads(published.first().payload).keys() == {"event", "data"}
+    estate.route_updates(spark, sf_small, relay_folder=f"{tmp_path}/relay")
+    assert Relay(spark, f"{tmp_path}/relay").states.messages().agg({"position": "count"}).first()[0] == \
+        Relay(spark, f"{tmp_path}/relay").states.messages().select("message_id").distinct().count()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_overview_matches_sql_sums(spark, folder):
     base = os.path.join(data_root(), folder)

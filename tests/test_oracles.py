@@ -90,6 +90,7 @@ PAIRS = {
     "sensor_stream_job": (streams.sensor_stream_job, ingest.FLAGGED_READINGS_SQL),
     "room_state_stream": (streams.room_state_stream, streams.ROOM_STATE_STREAM_SQL),
     "node_offline_stream": (streams.node_offline_stream, operations.NODE_OFFLINE_STREAM_SQL),
+    "node_offline_stream_trailing": (streams.node_offline_stream_trailing, operations.NODE_OFFLINE_STREAM_TRAILING_SQL),
     "building_occupancy_stream": (streams.building_occupancy_stream, streams.BUILDING_OCCUPANCY_STREAM_SQL),
     "readings_backfill": (streams.readings_backfill, ingest.FLAGGED_READINGS_SQL),
 }
