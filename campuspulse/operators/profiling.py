@@ -8,8 +8,10 @@ sets at once, keyed by ``dataset``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,42 +135,83 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ("dataset",)) -> lis
             if isinstance(f.dataType, kinds) and "Unnamed" not in f.name and f.name not in exclude]
 
 
+#: What a task works out for each pair of columns, over its rows where both are present.
+_PAIR = ("n long, mean_a double, mean_b double, aa double, bb double, ab double, "
+         "low_a double, high_a double, low_b double, high_b double")
+
+
+def _pair_moments(columns: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per data set of a batch and pair of columns: rows, means, centred products and ranges."""
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, second = np.tril_indices(columns, -1)
+        for batch in batches:
+            values = np.column_stack([batch[k + 1].to_numpy(zero_copy_only=False).astype(float) for k in range(columns)])
+            names = np.array(batch["dataset"].to_pylist(), dtype=object)
+            for name in dict.fromkeys(names.tolist()):
+                x = values[names == name]
+                there = ~np.isnan(x)
+                base = np.where(there.any(axis=0), np.min(x, axis=0, where=there, initial=np.inf), 0.0)
+                off, here = np.where(there, x - base, 0.0), there.astype(float)  # offsets keep the products small
+                n, sums, squares, products = here.T @ here, off.T @ here, (off * off).T @ here, off.T @ off
+                low, high = (np.stack([f(np.where(there[:, k, None] & there, x, empty), axis=0) for k in range(columns)], axis=1)
+                             for f, empty in ((np.min, np.inf), (np.max, -np.inf)))
+                i, j = (part[n[first, second] > 0] for part in (first, second))
+                count = n[i, j]
+                yield pa.RecordBatch.from_pydict({
+                    "dataset": [name] * len(i), "a": pa.array(i, pa.int32()), "b": pa.array(j, pa.int32()),
+                    "n": pa.array(count.astype(np.int64)), "mean_a": base[i] + sums[i, j] / count, "mean_b": base[j] + sums[j, i] / count,
+                    "aa": squares[i, j] - sums[i, j] ** 2 / count, "bb": squares[j, i] - sums[j, i] ** 2 / count,
+                    "ab": products[i, j] - sums[i, j] * sums[j, i] / count,
+                    "low_a": low[i, j], "high_a": high[i, j], "low_b": low[j, i], "high_b": high[j, i]})
+    return moments
+
+
+def _correlations(frame: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``dataset``, ``a`` and ``b`` (places of the columns), ``n`` and ``corr`` of each pair with a common row."""
+    parts = frame.mapInArrow(_pair_moments(len(cols)), f"dataset string, a int, b int, {_PAIR}")
+    grouped = parts.groupBy("dataset", "a", "b").agg(  # one row for each batch of rows
+        F.sum("n").alias("n"), F.collect_list(F.struct("n", "mean_a", "mean_b")).alias("parts"), *(F.sum(c).alias(c) for c in ("aa", "bb", "ab")),
+        (F.min("low_a") == F.max("high_a")).alias("same_a"), (F.min("low_b") == F.max("high_b")).alias("same_b"))
+
+    def total(of: Callable[[Column], Column]) -> Column:
+        return F.aggregate("parts", F.lit(0.0), lambda sofar, part: sofar + part["n"] * of(part))
+
+    means = grouped.withColumn("_a", total(lambda p: p["mean_a"]) / F.col("n")).withColumn("_b", total(lambda p: p["mean_b"]) / F.col("n"))
+
+    def across(x: str, y: str) -> Column:
+        """What the differences between the parts' means add to a centred product."""
+        return F.col(x + y) + total(lambda p: (p[f"mean_{x}"] - F.col(f"_{x}")) * (p[f"mean_{y}"] - F.col(f"_{y}")))
+
+    r = F.try_divide(across("a", "b"), F.sqrt(across("a", "a") * across("b", "b")))
+    return means.select("dataset", "a", "b", "n", F.when(~F.col("same_a") & ~F.col("same_b"), r).alias("corr"))
+
+
 def correlation_matrix(df: DataFrame, target: str, max_columns: int = 20, keep: int = 15) -> DataFrame:
     """Pairwise Pearson correlations (strict lower triangle) in long form.
 
     Columns are the numeric columns in table order plus hour, month and year.
     Each pair uses the rows where both are non-null; a constant column gives
-    null instead of a division error.  All pairs come from one aggregation.
+    null.  Tasks add up all pairs of columns at once and hand on one row for
+    each pair and batch of rows.
     """
-    cols = numeric_columns(df)
-    frame = df.select("dataset", *[F.col(c).cast("double").alias(c) for c in cols],
-                      F.hour("timestamp").cast("double").alias("hour"),
-                      F.month("timestamp").cast("double").alias("month"),
-                      F.year("timestamp").cast("double").alias("year"))
-    cols = cols + ["hour", "month", "year"]
-    frame = frame.select("dataset", *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in cols])
-
-    def corr(a: str, b: str) -> Column:
-        return F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b)))
-
+    cols = [*numeric_columns(df), "hour", "month", "year"]
+    times = {"hour": F.hour, "month": F.month, "year": F.year}
+    frame = df.select("dataset", *[(times[c]("timestamp") if c in times else F.col(c)).cast("double").alias(c) for c in cols])
+    stats = _correlations(frame, cols)
     if len(cols) > max_columns:
-        others = [c for c in cols if c != target]
-        strength = frame.agg(*[F.abs(corr(target, c)).alias(c) for c in others]).first().asDict()
-        ranked = sorted(others, key=lambda c: -(strength[c] if strength[c] is not None else -1.0))
-        chosen = set(ranked[:keep - 1]) | {target}
-        cols = [c for c in cols if c in chosen]
-    pairs = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i)]
-    # One row per input row and column pair; the aggregation then has four
-    # functions whatever the number of columns, and runs partially per
-    # partition before the (tiny) shuffle.
-    stacked = frame.select("dataset", F.explode(F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("x"), F.col(b).alias("y"))
-        for a, b in pairs])).alias("p"))
-    stats = stacked.groupBy("dataset", "p.col_a", "p.col_b").agg(
-        F.regr_count("p.x", "p.y").alias("n"), F.regr_sxy("p.x", "p.y").alias("_sxy"),
-        F.regr_sxx("p.x", "p.y").alias("_sxx"), F.regr_syy("p.x", "p.y").alias("_syy"))
-    r = F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy")))
-    return stats.select("dataset", "col_a", "col_b", F.when(F.col("n") >= 2, r).alias("corr"), "n")
+        at = cols.index(target)
+        strength = {r.a + r.b - at: r.s for r in stats.filter((F.col("a") == at) | (F.col("b") == at)).groupBy("a", "b").agg(
+            F.max(F.abs("corr")).alias("s")).collect()}
+        ranked = sorted((k for k in range(len(cols)) if k != at), key=lambda k: -1.0 if strength.get(k) is None else strength[k], reverse=True)
+        chosen = sorted([*ranked[:keep - 1], at])
+        stats = stats.filter(F.col("a").isin(chosen) & F.col("b").isin(chosen))
+    else:
+        chosen = [*range(len(cols))]
+    # Pairs without a common row are there too, with a count of zero.
+    pairs = F.explode(F.array(*(F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"), F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"))
+                                for i in chosen for j in chosen if j < i))).alias("p")
+    every = df.select("dataset").distinct().select("dataset", pairs).select("dataset", "p.*")
+    return every.join(stats, ["dataset", "a", "b"], "left").select("dataset", "col_a", "col_b", "corr", F.coalesce("n", F.lit(0)).alias("n"))
 
 
 def weekend_comparison(df: DataFrame, target: str, bins: int = 50) -> DataFrame:

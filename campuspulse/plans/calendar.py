@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuspulse.operators import calendar as ops
-from campuspulse.operators.maintenance import insert_if_absent
-from campuspulse.session import run_dir
+from campuspulse.sources.stored import StoredTable, kept_table
 from campuspulse.sources.tables import Tables
 
 _TERM_DAYS = """
@@ -132,22 +131,23 @@ def term_context(spark: SparkSession, base: str, first_day=None, last_day=None)
     return ops.term_context(spark, t.academic_terms, t.calendar_events, first_day, last_day)
 
 
-def insert_assigned_events(spark: SparkSession, base: str, target: str) -> DataFrame:
-    """Assign terms and seed keys, insert events whose id is new into a calendar snapshot at ``target``.
+def assign_terms(spark: SparkSession, base: str, incoming: DataFrame | None = None) -> DataFrame:
+    """Incoming events (default: the calendar's own) with their containing term and seed key.
 
-    Returns the assigned events.
+    Those with a new ``event_id`` are added to the calendar that this job keeps; a
+    stored event stays as it is, so a rerun adds none.
     """
     t = Tables(spark, base)
-    assigned = ops.assign_terms(t.calendar_events, t.academic_terms)
-    incoming = t.calendar_events.drop("term_id", "seed_key").join(
-        assigned.select("event_id", "term_id", "seed_key"), on="event_id", how="inner")
-    insert_if_absent(t.calendar_events, incoming, ["event_id"]).write.mode("errorifexists").parquet(target)
+    incoming = t.calendar_events if incoming is None else incoming
+    assigned = ops.assign_terms(incoming, t.academic_terms)
+    complete = incoming.drop("term_id", "seed_key").join(assigned.select("event_id", "term_id", "seed_key"), on="event_id")
+    kept_calendar(spark, base).insert(complete, ["event_id"], first=t.calendar_events)
     return assigned
 
 
-def assign_terms(spark: SparkSession, base: str) -> DataFrame:
-    """Events with their containing term and seed key; new events go into a calendar snapshot."""
-    return insert_assigned_events(spark, base, run_dir(spark, "calendar_events"))
+def kept_calendar(spark: SparkSession, base: str) -> StoredTable:
+    """The calendar table with the events that :func:`assign_terms` has added."""
+    return kept_table(spark, base, "calendar_events")
 
 
 def calendar_lookup(spark: SparkSession, base: str, first_day=None, last_day=None,

@@ -191,16 +191,24 @@ def label_encode(spark: SparkSession, base: str) -> DataFrame:
     return dictionaries(spark, base)
 
 
+def _stored_dictionary(spark: SparkSession, dictionary: DataFrame) -> DataFrame:
+    """The dictionary, written once: each encoded column then looks its codes up in a small table, not in the input."""
+    written = run_dir(spark, "label_dictionary")
+    dictionary.write.parquet(written)
+    return spark.read.schema(dictionary.schema).parquet(written)
+
+
 def energy_feature_frame(spark: SparkSession, base: str, keep_split_hash: bool = False) -> tuple[DataFrame, DataFrame]:
     energy = read_energy(spark, base)
-    dictionary = ops.label_dictionary(energy, "energy", ops.ENERGY_CATEGORICALS)
+    dictionary = _stored_dictionary(spark, ops.label_dictionary(energy, "energy", ops.ENERGY_CATEGORICALS))
     return ops.energy_features(energy, dictionary, SEED, keep_split_hash), dictionary
 
 
 def congestion_feature_frame(spark: SparkSession, base: str, dataset: str,
                              keep_split_hash: bool = False) -> tuple[DataFrame, DataFrame]:
     space = read_space(spark, base)
-    dictionary = ops.label_dictionary(space.filter(F.col("dataset") == dataset), dataset, ops.SPACE_CATEGORICALS)
+    dictionary = _stored_dictionary(
+        spark, ops.label_dictionary(space.filter(F.col("dataset") == dataset), dataset, ops.SPACE_CATEGORICALS))
     return ops.congestion_features(space, dictionary, dataset, SEED, keep_split_hash), dictionary
 
 

@@ -12,6 +12,7 @@ from campuspulse.functions.ordering import READING_ORDER_ANY_SENSOR_SQL, READING
 from campuspulse.operators import readings as ops
 from campuspulse.plans.common import resolve_as_of
 from campuspulse.session import run_dir
+from campuspulse.sources.stored import kept_table
 from campuspulse.sources.tables import Tables
 
 AS_OF_SQL = "(SELECT max(ts) FROM sensor_readings)"
@@ -194,15 +195,9 @@ def latest_per_room(spark: SparkSession, base: str, sensor_type: str = "occupanc
     return ops.latest_per_room(_readings(spark, base), sensor_type)
 
 
-def refresh_latest_occupancy(spark: SparkSession, base: str, target: str) -> DataFrame:
-    """Overwrite the latest-occupancy table at ``target`` and return it as stored."""
-    ops.latest_occupancy(_readings(spark, base)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
-
-
 def latest_occupancy(spark: SparkSession, base: str) -> DataFrame:
-    """Refresh the latest-occupancy table in a fresh folder and return it."""
-    return refresh_latest_occupancy(spark, base, run_dir(spark, "latest_occupancy"))
+    """Overwrite the stored latest-occupancy table and return it."""
+    return kept_table(spark, base, "latest_occupancy").replace(ops.latest_occupancy(_readings(spark, base)))
 
 
 def latest_per_sensor(spark: SparkSession, base: str, room_id: str | None = None) -> DataFrame:
@@ -246,16 +241,10 @@ def hourly_readings(spark: SparkSession, base: str, sensor_type: str | None = No
     return ops.hourly_readings(_readings(spark, base), sensor_type)
 
 
-def refresh_hourly_anomalies(spark: SparkSession, base: str, target: str, as_of=None) -> DataFrame:
-    """Overwrite the recent-anomalies table at ``target`` and return it as stored."""
-    ops.hourly_anomalies(_readings(spark, base), _as_of(spark, base, as_of)).write.mode(
-        "overwrite").parquet(target)
-    return spark.read.parquet(target)
-
-
 def hourly_anomalies(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    """Refresh the recent-anomalies table in a fresh folder and return it."""
-    return refresh_hourly_anomalies(spark, base, run_dir(spark, "hourly_anomalies"), as_of)
+    """Overwrite the stored recent-anomalies table and return it."""
+    return kept_table(spark, base, "hourly_anomalies").replace(
+        ops.hourly_anomalies(_readings(spark, base), _as_of(spark, base, as_of)))
 
 
 def room_status(spark: SparkSession, base: str, room_id: str | None = None) -> DataFrame:

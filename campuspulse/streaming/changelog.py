@@ -21,10 +21,11 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from campuspulse.sources.stored import file_system, folders, is_complete
+
 #: Folders of one size that are merged into one of the next.
 FAN = 32
 
@@ -46,34 +47,11 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(table, batch_id))
 
 
-def _file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders inside a folder (an empty list if it does not exist)."""
-    fs, jpath = _file_system(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
-
-
 def batch_ids(spark: SparkSession, table: str) -> list[int]:
     """Ids of the batches that have a folder of their own."""
     return sorted(int(name.split("=", 1)[1]) for name in folders(spark, table) if name.startswith("batch_id="))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _file_system(spark, path)
-    return fs.exists(jpath)
-
-
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder was written to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def pieces(spark: SparkSession, table: str) -> list[Piece]:
     """The folders that together hold every batch once, largest first where one contains another, in order of batches."""
     merged = [Piece(*map(int, found.groups()), f"{table}/_merged/{name}") for name in folders(spark, f"{table}/_merged")
@@ -157,7 +135,7 @@ class MergedLog:
             replaced += [p.path for p in last]
         if replaced:  # readers that began before the previous merge are done by now
             for path in self.replaced:
-                fs, jpath = _file_system(self.spark, path)
+                fs, jpath = file_system(self.spark, path)
                 fs.delete(jpath, True)
             self.replaced = [path for path in replaced if path in self.made]
 

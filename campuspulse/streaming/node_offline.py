@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from campuspulse.operators import ingest, nodes
+from campuspulse.sources.stored import exists
 from campuspulse.streaming import changelog
 
 #: ``last_seen_us`` is null in the row that tells a node's latest beat.
@@ -143,7 +144,7 @@ def start(records: DataFrame, table: str, checkpoint: str, timeout: dt.timedelta
 
     def process(changes: DataFrame, batch_id: int) -> None:
         log.write(changes, batch_id)
-        if publish is not None and changelog.exists(spark, changelog.batch_path(table, batch_id)):
+        if publish is not None and exists(spark, changelog.batch_path(table, batch_id)):
             publish(as_lapses(changelog.read_batch(spark, table, batch_id), timeout), batch_id)
 
     store = spark.conf.get(STATE_STORE)

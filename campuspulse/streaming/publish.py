@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from campuspulse.functions.ids import ts_key, uuid_from_key
 from campuspulse.operators import alerts as alert_ops
 from campuspulse.operators.routing import JSON_OPTIONS
+from campuspulse.sources.stored import folders, is_complete
 from campuspulse.streaming import changelog
 
 ROOM_UPDATES, ALERT_EVENTS, NODE_OFFLINE = "room-updates", "alert-events", "node.offline"
@@ -115,8 +116,8 @@ def latest(messages: DataFrame) -> DataFrame:
 
 def _handed_over(spark: SparkSession, inbox: str) -> list[tuple[int, str]]:
     """Complete deliveries of a client, as (position that it ends at, folder), in order."""
-    found = ((re.fullmatch(r"upto=(\d+)-\w+", name), f"{inbox}/{name}") for name in changelog.folders(spark, inbox))
-    return sorted((int(m[1]), path) for m, path in found if m and changelog.is_complete(spark, path))
+    found = ((re.fullmatch(r"upto=(\d+)-\w+", name), f"{inbox}/{name}") for name in folders(spark, inbox))
+    return sorted((int(m[1]), path) for m, path in found if m and is_complete(spark, path))
 
 
 def hand_over(outbox: Outbox, inbox: str, channel: str | None = None) -> int:

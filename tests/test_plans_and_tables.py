@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from campuspulse.modeling import training
 from campuspulse.operators import features
-from campuspulse.plans import ingest, maintenance, readings, streams
+from campuspulse.plans import calendar, ingest, maintenance, modeling, readings, streams
+from campuspulse.sources.stored import StoredTable, kept_table
 from campuspulse.sources.tables import Tables
 from tests.oracle import assert_same_rows, data_root
 
@@ -88,3 +89,35 @@ def test_model_reload_predicts_the_same_and_beats_the_mean(spark):
     assert metrics.r2 > 0.9
     imp = training.feature_importance(model, ["hour", "day_of_week"], "Test", spark=spark).collect()
     assert imp[0].feature == "hour" and abs(sum(r.importance for r in imp) - 1.0) < 1e-9
+
+
+def test_feature_tables_read_their_input_twice_at_most(spark, base):
+    """Once for the dictionary, which is written before, and once for the rows."""
+    for frame, table in ((modeling.energy_feature_frame(spark, base)[0], "energy_usage"),
+                         (modeling.congestion_feature_frame(spark, base, "canteen")[0], "space_usage")):
+        assert plan_text(frame).count(f"/{table}.parquet") == 1
+
+
+def test_kept_tables_are_refreshed_in_place(spark, base, tmp_path):
+    stored = kept_table(spark, base, "latest_occupancy")
+    first, second = (readings.latest_occupancy(spark, base).collect() for _ in range(2))
+    assert sorted(first) == sorted(second) == sorted(stored.read().collect())
+    assert sorted(readings.hourly_anomalies(spark, base).collect()) == sorted(kept_table(spark, base, "hourly_anomalies").read().collect())
+    table = StoredTable(spark, f"{tmp_path}/t")
+    for n in range(5):  # each version is made from the one before
+        table.replace(spark.range(1) if n == 0 else table.read().union(spark.range(n, n + 1)))
+    assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 3, 4] and len(os.listdir(f"{tmp_path}/t")) == 2
+
+
+def test_new_calendar_events_are_added_once(spark, base):
+    events = Tables(spark, base).calendar_events
+    before, known = events.count(), events.filter("start_date BETWEEN '2025-09-01' AND '2025-11-30'").first()
+    incoming = events.filter(F.col("event_id") == known.event_id)
+    incoming = incoming.withColumn("event_name", F.lit("changed")).union(  # a stored event and a made-up new one
+        incoming.withColumn("event_id", F.lit("new-event")).withColumn("event_name", F.lit("open day")))
+    for _ in range(2):
+        assert calendar.assign_terms(spark, base, incoming).count() == 2
+        kept = calendar.kept_calendar(spark, base).read()
+        assert kept.count() == before + 1
+        names = {r.event_id: (r.event_name, r.seed_key) for r in kept.filter(F.col("event_id").isin("new-event", known.event_id)).collect()}
+        assert names[known.event_id][0] == known.event_name and names["new-event"][0] == "open day" and len(names["new-event"][1]) == 32
