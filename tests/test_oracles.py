@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from campuspulse.plans import calendar, ingest, maintenance, modeling, operations, profiling, readings, streams
+from campuspulse.plans import calendar, checks, ingest, maintenance, modeling, operations, profiling, readings, streams
 from tests.oracle import compare, data_root
 
 PAIRS = {
@@ -87,6 +87,9 @@ PAIRS = {
     "hour_day_pivot": (profiling.hour_day_pivot, profiling.HOUR_DAY_PIVOT_SQL),
     "correlation_matrix": (profiling.correlation_matrix, profiling.CORRELATION_MATRIX_SQL),
     "weekend_comparison": (profiling.weekend_comparison, profiling.WEEKEND_COMPARISON_SQL),
+    "energy_spike_alerts": (checks.energy_spike_alerts, checks.ENERGY_SPIKE_ALERTS_SQL),
+    "calendar_fill_check": (checks.calendar_fill_check, checks.CALENDAR_FILL_CHECK_SQL),
+    "node_calibration_check": (checks.node_calibration_check, checks.NODE_CALIBRATION_CHECK_SQL),
     "sensor_stream_job": (streams.sensor_stream_job, ingest.FLAGGED_READINGS_SQL),
     "room_state_stream": (streams.room_state_stream, streams.ROOM_STATE_STREAM_SQL),
     "node_offline_stream": (streams.node_offline_stream, operations.NODE_OFFLINE_STREAM_SQL),
