@@ -8,6 +8,12 @@ letters, where each has its share of the corpus counts.  A softmax sums weights
 of hashed features (the last word, the last two, and each of the two before the
 last alone) on top of the logarithms of plain frequencies.
 
+A row of weights that few tokens have spoken for says little, and most contexts
+are rare.  So first steps are short, and in the end every row is drawn towards
+zero by the weight of its evidence.  How strongly is chosen on training texts
+that the model has not met yet: each task of the last round scores its first
+ones with every strength before it learns them.
+
 Counts cover every training text.  The weights are trained by distributed
 gradient updates: in each round all tasks start from the same weights, take
 steps over their share of the texts, and send back the changes, which are
@@ -47,7 +53,10 @@ COMMON_WORDS = 500_000
 #: Tokens that are held at a time, and tokens of one gradient step.
 TOKENS_HELD, STEP_TOKENS = 400_000, 4096
 _PARTS = 64
-LEAST_SPENT = np.float32(1e-2)
+#: Evidence that every row begins with: it keeps the first steps short.
+LEAST_SPENT = np.float32(1)
+#: How much evidence halves a row's weights: the strengths to choose from, and the tokens of a task that are scored for it.
+STRENGTHS, TRIAL_TOKENS = (0.0, 1.0, 3.0, 10.0, 30.0), 40_000
 
 
 class Vocabulary:
@@ -150,6 +159,10 @@ class MaxEntModel:
             features = tokens.features[part].take(of, axis=0) + of_class[:, None].astype(np.uint64)
             yield part, of, ((features * np.uint64(0xC2B2AE3D27D4EB4F)) >> bits).astype(np.int64), of_class, branch
 
+    def drawn_in(self, evidence: np.ndarray, strength: float) -> MaxEntModel:
+        """The model with each row of weights as strong as its evidence allows."""
+        return MaxEntModel(self.known, self.weights * (evidence / np.maximum(evidence + strength, 1e-12)).astype(np.float32)[:, None])
+
     def chances(self, rows: np.ndarray, of_class: np.ndarray) -> np.ndarray:
         logits = self.known.bias.take(of_class, axis=0)
         for column in rows.T:
@@ -184,12 +197,12 @@ class MaxEntModel:
         return out
 
 
-def _held(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with about ``TOKENS_HELD`` tokens."""
+def _held(texts: list[bytes], most: int = TOKENS_HELD) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with about ``most`` tokens."""
     first, size = 0, 0
     for k, text in enumerate(texts):
         size += len(text) // 6 + 1
-        if size >= TOKENS_HELD or k == len(texts) - 1:
+        if size >= most or k == len(texts) - 1:
             yield first, k + 1
             first, size = k + 1, 0
 
@@ -234,7 +247,7 @@ def training_plan(n_tokens: int, n_common: int) -> tuple[int, int, int]:
 
     A task learns 16 tokens for each row before it sends its changes, so what is sent is a small part of the texts.
     """
-    rows = 1 << (max(n_common, int(24 * math.sqrt(n_tokens)), 1 << 12) - 1).bit_length()
+    rows = 1 << (max(n_common, int(24 * math.sqrt(n_tokens)), 1 << 17) - 1).bit_length()
     tasks = -(-n_tokens // (16 * rows))
     rounds = max(2, tasks.bit_length() - 1)
     return rows, rounds, max(1, -(-tasks // rounds))
@@ -250,13 +263,21 @@ def train(texts: DataFrame, known: Vocabulary, rate: float = 0.25) -> MaxEntMode
     table_rows, rounds, tasks = training_plan(known.n_tokens, len(known.leaves))
     spark = texts.sparkSession
     words, weights = spark.sparkContext.broadcast(known), np.zeros((table_rows, BRANCHES), dtype=np.float32)
+    evidence, trials = np.zeros(table_rows, dtype=np.float32), np.zeros(len(STRENGTHS))
     for turn in range(rounds):
-        shared = spark.sparkContext.broadcast(weights)
+        last_turn = turn == rounds - 1
+        shared = spark.sparkContext.broadcast((weights, evidence if last_turn else None))
 
         def steps(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            model, seen = MaxEntModel(words.value, shared.value.copy()), 0
+            start, known_evidence = shared.value
+            model, seen = MaxEntModel(words.value, start.copy()), 0
             for batch in batches:
                 data = batch["bytes"].to_pylist()
+                if last_turn and not seen:
+                    unmet = Tokens(data[:next(_held(data, TRIAL_TOKENS))[1]], words.value)
+                    logs = [model.drawn_in(known_evidence, strength).score(unmet).sum() for strength in STRENGTHS]
+                    yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([np.array(logs, dtype=np.float32).tobytes()])],
+                                                     ["part", "sums"])
                 for first, last in _held(data):
                     model.learn(Tokens(data[first:last], words.value), rate)
                 seen += len(data)
@@ -265,17 +286,20 @@ def train(texts: DataFrame, known: Vocabulary, rate: float = 0.25) -> MaxEntMode
             edges = np.linspace(0, len(model.weights), _PARTS + 1).astype(int)
             for part, (first, last) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
                 trust = (model.spent[first:last] - LEAST_SPENT)[:, None]
-                change = np.hstack([(model.weights[first:last] - shared.value[first:last]) * trust, trust])
+                change = np.hstack([(model.weights[first:last] - start[first:last]) * trust, trust])
                 yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([change.tobytes()])], ["part", "sums"])
 
         mine = texts.filter(F.pmod(F.xxhash64("bytes"), F.lit(rounds)) == turn).select("bytes")
         changes = mine.coalesce(tasks).mapInArrow(steps, "part int, sums binary")
         summed = changes.groupBy("part").applyInArrow(_sum_changes, "part int, sums binary")
-        got = {r["part"]: np.frombuffer(r["sums"], dtype=np.float32).reshape(-1, BRANCHES + 1) for r in summed.collect()}
+        got = {r["part"]: np.frombuffer(r["sums"], dtype=np.float32) for r in summed.collect()}
+        trials = got.pop(-1, trials)
         if got:
-            weights = weights + np.concatenate([got[k][:, :-1] / np.maximum(got[k][:, -1:], 1e-12) for k in range(_PARTS)])
+            sums = np.concatenate([got[k].reshape(-1, BRANCHES + 1) for k in range(_PARTS)])
+            weights = weights + sums[:, :-1] / np.maximum(sums[:, -1:], 1e-12)
+            evidence = evidence + sums[:, -1]
         shared.unpersist()
-    return MaxEntModel(known, weights)
+    return MaxEntModel(known, weights).drawn_in(evidence, STRENGTHS[int(np.argmax(trials))])
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, model: MaxEntModel) -> DataFrame:

@@ -248,7 +248,10 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """
     anchors = _anchors(docs)
     shared = anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("context").alias("one"), F.max("context").alias("other"))
-    hits = cut_lineage(anchors.join(shared.filter("n > 1").select("gram", (F.col("one") != F.col("other")).alias("differ")), "gram"))
+    # Written first, as are the repeated contexts below: a join of two tables can split a gram with very many rows, one
+    # with a running count cannot.
+    shared = cut_lineage(shared.filter("n > 1"))
+    hits = cut_lineage(anchors.join(shared.select("gram", (F.col("one") != F.col("other")).alias("differ")), "gram"))
     contexts = cut_lineage(hits.groupBy("gram", "context").agg(
         F.count("*").alias("n"), F.first("differ").alias("differ"),
         F.min(F.struct("doc_id", "text_hash", "low", "high", "at")).alias("one")))
@@ -261,8 +264,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     parts = _sorted_groups(mixed.filter(F.col("contexts") <= MOST_CONTEXTS)).union(
         _counted_windows(mixed.filter(F.col("contexts") > MOST_CONTEXTS)))
     parts = parts.groupBy("gram", "context").agg(F.collect_set(F.struct("first", "last")).alias("parts"))
-    repeated = contexts.select("gram", "context", (F.col("n") > 1).alias("whole")).join(
-        parts, ["gram", "context"], "left").filter("whole or parts is not null")
+    repeated = cut_lineage(contexts.select("gram", "context", (F.col("n") > 1).alias("whole")).join(
+        parts, ["gram", "context"], "left").filter("whole or parts is not null"))
 
     def span(first: Column, last: Column) -> Column:
         return F.struct(first.alias("start"), (last + LENGTH).alias("end"))

@@ -126,7 +126,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     marked = cut_lineage(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
                                      fingerprint(text_of(text), shingle_words).alias("f")))
     distinct = cut_lineage(marked.groupBy("f").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(close_links(distinct, radius))
+    roots = connected_components(cut_lineage(close_links(distinct, radius)))
     placed = distinct.join(roots, distinct["f"] == roots["node"], "left").select(
         "f", "first_id", F.coalesce("root", "f").alias("root"))
     names = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -1,5 +1,6 @@
 import math
 import random
+import zlib
 from collections import Counter
 
 from campuspulse.llm import language_model as lm
@@ -40,6 +41,22 @@ def test_counts_and_base_scores_are_exact_and_the_model_beats_them(spark, monkey
         assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
 
 
+def test_documents_held_out_are_likelier_than_by_plain_counts(spark, sf_small):
+    """By a twentieth of a power of ten for each token at least, also on texts that share no passage with those learnt."""
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text").collect()
+    passages = {}
+    for r in docs:
+        words = (r.text or "").lower().split()
+        for k in range(len(words) - 19):
+            passages.setdefault(tuple(words[k:k + 20]), set()).add(r.doc_id)
+    shared = {i for ids in passages.values() if len(ids) > 1 for i in ids}
+    scores = lm.document_scores(spark, sf_small).collect()
+    assert {r.doc_id: r.held_out for r in scores} == {r.doc_id: zlib.crc32(str(r.doc_id).encode()) % 7 == 2 for r in docs}
+    for rows in ([r for r in scores if r.held_out], [r for r in scores if r.held_out and r.doc_id not in shared]):
+        tokens = sum(r.n_tokens for r in rows)
+        assert tokens > 1000 and sum(r.score - r.base_score for r in rows) > 0.05 * tokens
+
+
 def vocabulary(n_common, n_rare):
     """All counts, and what tasks know when the last ``n_rare`` words are not common."""
     words = [f"w{i}".encode() for i in range(n_common + n_rare)]
