@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuspulse.llm.text import read_table
+from campuspulse.llm.text import cut_lineage, read_table
 from campuspulse.session import run_dir
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -194,8 +194,9 @@ def compare_tokenizers(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     per_text = _links(aligned, "digest").join(counts, "pair").groupBy("digest").agg(
         F.sum(F.when(F.col("is_best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("links")).alias("count_sum"))
-    measured = aligned.select("digest", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "groups_sha256").join(
-        per_text, "digest", "left")
+    # Written first: a join of two tables can split the rows of a text with very many copies.
+    measured = cut_lineage(aligned.select("digest", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "groups_sha256").join(
+        per_text, "digest", "left"))
     of_docs = docs.select(F.col(doc_id).alias("doc_id"), F.md5(text).alias("digest")).join(measured, "digest", "left")
     return (of_docs.select("doc_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in MEASURES),
                            F.coalesce("groups_sha256", F.lit("")).alias("groups_sha256")),
