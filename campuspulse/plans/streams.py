@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from campuspulse.operators import ingest, windows
 from campuspulse.plans.common import resolve_as_of
 from campuspulse.plans.ingest import ACCEPTED_EVENTS_CTE, FLAGGED_READINGS_SQL
 from campuspulse.session import run_dir
+from campuspulse.sources.stored import folders
 from campuspulse.sources.streams import record_file_stream
 from campuspulse.sources.tables import Tables, table_path
 from campuspulse.streaming import node_offline, occupancy, publish, room_state, sensor_job, watermarked
@@ -127,11 +129,17 @@ def backfill_readings(spark: SparkSession, base: str, history: str, first_day: d
     readings = windows.flagged_readings(events, window).withColumn("day", F.to_date("window_start"))
     if in_range is not None:
         readings = readings.filter(in_range)
+    days = {name: d for name in folders(spark, history) if (d := re.fullmatch(r"day=(\d{4}-\d\d-\d\d)", name))}
+    before = {name: set(folders(spark, f"{history}/{name}", files=True)) for name, d in days.items()
+              if in_range is None or str(first_day) <= d[1] <= str(last_day)}
     # Range partitioning on (day, room, sensor): each task writes one or two day folders, and a
     # heavy day is split over as many tasks as its size needs instead of landing in one.
     (readings.repartitionByRange("day", "room_id", "sensor_type").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(history))
-    stored = spark.read.parquet(history)
+    for name, files in before.items():  # a day that the write has left alone has no windows any more
+        if files == set(folders(spark, f"{history}/{name}", files=True)):
+            readings.drop("day").limit(0).write.mode("overwrite").parquet(f"{history}/{name}")
+    stored = spark.read.schema(readings.schema).parquet(history)
     if in_range is not None:
         stored = stored.filter(in_range)
     return stored.select(*windows.READING_COLUMNS)

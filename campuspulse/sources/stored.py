@@ -27,12 +27,12 @@ def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders inside a folder (an empty list if it does not exist)."""
+def folders(spark: SparkSession, path: str, files: bool = False) -> list[str]:
+    """Names of the folders (or the files) inside a folder; none if it does not exist."""
     fs, jpath = file_system(spark, path)
     if not fs.exists(jpath):
         return []
-    return [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
+    return [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory() != files]
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from campuspulse.modeling import training
 from campuspulse.operators import features
 from campuspulse.plans import calendar, ingest, maintenance, modeling, readings, streams
+from campuspulse.schemas import MESSAGE_SCHEMA
 from campuspulse.sources.stored import StoredTable, kept_table
 from campuspulse.sources.tables import Tables
 from tests.oracle import assert_same_rows, data_root
@@ -121,3 +122,20 @@ def test_new_calendar_events_are_added_once(spark, base):
         assert kept.count() == before + 1
         names = {r.event_id: (r.event_name, r.seed_key) for r in kept.filter(F.col("event_id").isin("new-event", known.event_id)).collect()}
         assert names[known.event_id][0] == known.event_name and names["new-event"][0] == "open day" and len(names["new-event"][1]) == 32
+
+
+def test_a_backfill_empties_days_without_windows(spark, tmp_path):
+    """Made-up records of three days, of which the second and third are then withdrawn."""
+    rooms = spark.createDataFrame([("r", "b", "lab")], "room_id string, building_id string, room_type string")
+    rooms.write.parquet(f"{tmp_path}/rooms.parquet")
+
+    def backfill(days, *span):
+        rows = [("sensor.raw", 0, d, None, None, '{"room_id":"r","sensor_type":"co2","value":1,"timestamp_ms":%d}' % (d * 86_400_000)) for d in days]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("overwrite").parquet(f"{tmp_path}/sensor_messages.parquet")
+        streams.backfill_readings(spark, str(tmp_path), f"{tmp_path}/history", *(dt.date(1970, 1, 1 + d) for d in span))
+        return sorted(r.day.day - 1 for r in spark.read.parquet(f"{tmp_path}/history").collect())
+
+    assert backfill([1, 2, 3]) == [1, 2, 3]
+    assert backfill([1], 1, 2) == [1, 3]
+    assert backfill([1], 1, 2) == [1, 3]
+    assert backfill([1]) == [1]
