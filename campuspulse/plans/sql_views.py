@@ -2,10 +2,10 @@
 
 ``register(spark, base)`` makes every stored table a temporary view under
 its own name, adds the read views (current room status, active
-alerts, hourly readings, recent anomalies, latest occupancy, and all readings
-to filter by room, time and type) built from the
-same DataFrame operators the jobs use, and defines SQL table functions for
-the room lookups and the calendar context.
+alerts, hourly readings, recent anomalies, latest occupancy, all readings to
+filter by room, time and type, and the term and expected fill of each date)
+built from the same DataFrame operators the jobs use, and defines a SQL table
+function for a room's latest readings.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from campuspulse.operators import alerts, readings
+from campuspulse.plans import calendar
 from campuspulse.plans.common import resolve_as_of
 from campuspulse.sources.tables import TABLES, Tables, table_path
 
 VIEW_NAMES = ("v_current_room_status", "v_active_alerts", "v_hourly_readings", "mv_recent_anomalies",
-              "mv_latest_occupancy", "v_room_readings")
+              "mv_latest_occupancy", "v_room_readings", "v_occupancy_factor", "v_term_context")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -44,6 +45,8 @@ def register(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -
     readings.latest_occupancy(t.sensor_readings).createOrReplaceTempView("mv_latest_occupancy")
     t.sensor_readings.select("room_id", "ts", "sensor_type", "avg_value", "min_value", "max_value").createOrReplaceTempView(
         "v_room_readings")
+    calendar.occupancy_factor_daily(spark, base).createOrReplaceTempView("v_occupancy_factor")
+    calendar.term_context(spark, base).createOrReplaceTempView("v_term_context")
 
     spark.sql("""
 CREATE OR REPLACE TEMPORARY FUNCTION get_latest_room_reading(p_room_id STRING)
@@ -53,14 +56,3 @@ RETURN SELECT ts, sensor_type, avg_value, min_value, max_value, anomaly_flag FRO
   SELECT *, row_number() OVER (ORDER BY ts DESC NULLS LAST, sensor_type, sample_count DESC NULLS LAST,
                                         building_id NULLS LAST, created_at DESC NULLS LAST) AS rn
   FROM sensor_readings WHERE room_id = p_room_id) WHERE rn <= 5""")
-    spark.sql("""
-CREATE OR REPLACE TEMPORARY FUNCTION get_occupancy_factor_for_date(check_date DATE)
-RETURNS DOUBLE
-RETURN coalesce((SELECT (occupancy_factor_min + occupancy_factor_max) / 2 FROM calendar_events
-                  WHERE start_date <= check_date AND end_date >= check_date AND start_date <= end_date
-                  ORDER BY event_id LIMIT 1), 1.0)""")
-    spark.sql("""
-CREATE OR REPLACE TEMPORARY FUNCTION get_current_academic_term(check_date DATE)
-RETURNS TABLE (term_id STRING, term_name STRING, occupancy_factor DOUBLE)
-RETURN SELECT term_id, term_name, get_occupancy_factor_for_date(check_date) FROM academic_terms
-  WHERE start_date <= check_date AND end_date >= check_date ORDER BY term_id LIMIT 1""")

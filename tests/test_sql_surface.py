@@ -20,7 +20,7 @@ def test_views_and_table_functions(spark):
     want = readings.last_readings(spark, base, room_id=room).orderBy("rank").collect()
     assert [(r.ts, r.sensor_type) for r in got] == [(r.ts, r.sensor_type) for r in want]
     day = spark.sql("SELECT min(start_date) AS d FROM academic_terms").first().d
-    ctx = spark.sql(f"SELECT * FROM get_current_academic_term(DATE'{day}')").collect()
+    ctx = spark.sql(f"SELECT * FROM v_term_context WHERE date = DATE'{day}'").collect()
     want = calendar.term_context(spark, base, day, day).collect()
     assert [(r.term_id, r.occupancy_factor) for r in ctx] == [(r.term_id, r.occupancy_factor) for r in want]
 
