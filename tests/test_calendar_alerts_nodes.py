@@ -109,9 +109,8 @@ def test_heartbeat_lapses_batch_and_stream_agree(spark):
     lapses = nodes.heartbeat_lapses(df, dt.timedelta(seconds=60)).collect()
     assert [(r.last_seen, r.offline_at, r.back_at) for r in lapses] == [
         (T0 + dt.timedelta(seconds=100), T0 + dt.timedelta(seconds=160), T0 + dt.timedelta(seconds=161))]
-    starts, ends = merge_sessions([], [], [161 * 10**6, 10 * 10**6], 60 * 10**6)
-    starts, ends = merge_sessions(starts, ends, [100 * 10**6, 40 * 10**6], 60 * 10**6)
-    assert list(zip(starts, ends)) == [(10 * 10**6, 100 * 10**6), (161 * 10**6, 161 * 10**6)]
+    sessions = merge_sessions([], [161 * 10**6, 10 * 10**6], 60 * 10**6)
+    assert merge_sessions(sessions, [100 * 10**6, 40 * 10**6], 60 * 10**6) == [(10 * 10**6, 100 * 10**6), (161 * 10**6, 161 * 10**6)]
 
 
 def test_offline_nodes_at_time(spark):
