@@ -1,9 +1,10 @@
 """Personal data in texts: fixed patterns, widened by a conditional random field.
 
 The patterns find e-mail addresses, IP addresses, payment cards and telephone
-numbers.  A linear-chain conditional random field over the shapes of words,
-fitted on a small labelled table, adds what has the look of such data but
-breaks a pattern (a telephone number that runs into the next number).
+numbers.  A linear-chain conditional random field over the shapes of words and
+the words around them, fitted on a small labelled table, adds what has the look
+of such data but breaks a pattern (a telephone number without ``+`` after
+"call", a mistyped card, a number that runs into the next one).
 Words without a digit, ``@`` or ``+`` are outside by definition, so they cut
 the chain into short runs, and Viterbi decodes all runs of a batch together.
 
@@ -26,7 +27,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuspulse.llm.text import read_table, sample_rows, text_of
+from campuspulse.llm.labelled_details import Labelled, labelled_table
+from campuspulse.llm.text import read_table, text_of
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind: string, start: int, end: int, found_by: string>>"
@@ -78,7 +80,7 @@ _EDGES = ".,;:!?()[]{}<>\"'"
 _AS_SPACE = str.maketrans("\t\n\x0b\x0c\r", "     ")
 _SHAPE = str.maketrans({**dict.fromkeys("0123456789", "0"), **dict.fromkeys("abcdefghijklmnopqrstuvwxyz", "a"),
                         **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "A")})
-N_FEATURES = 4096
+N_FEATURES = 1 << 16
 
 
 def marked_words(text: str) -> list[tuple[int, int, bool]]:
@@ -95,17 +97,47 @@ def marked_words(text: str) -> list[tuple[int, int, bool]]:
     return words
 
 
-@lru_cache(200_000)
+def _number(name: str) -> int:
+    return zlib.crc32(name.encode("utf-8", "surrogatepass")) % N_FEATURES
+
+
+def _shape_features(word: str) -> tuple[int, int, int]:
+    word = word.strip(_EDGES.replace("(", "").replace(")", ""))
+    shape, digits = word.translate(_SHAPE), re.sub("[^0-9]", "", word)
+    valid = "ok" if 12 <= len(digits) <= 19 and passes_luhn(digits) else ""
+    return (_number(f"={shape}{valid}"), _number("~" + re.sub(r"(.)\1+", r"\1", shape)),
+            _number(f"#{min(len(digits), 20)}{valid}"))
+
+
+_usual_shape_features = lru_cache(200_000)(_shape_features)
+
+
 def word_features(word: str) -> tuple[int, int, int]:
     """Numbers of three features: exact shape, shape without run lengths, count of digits.
 
     The exact shape and the count also tell whether a card's digits have a valid check digit.
     """
-    word = word.strip(_EDGES.replace("(", "").replace(")", ""))[:64]
-    shape, digits = word.translate(_SHAPE), re.sub("[^0-9]", "", word)
-    valid = "ok" if 12 <= len(digits) <= 19 and passes_luhn(digits) else ""
-    named = (f"={shape}{valid}", "~" + re.sub(r"(.)\1+", r"\1", shape), f"#{min(len(digits), 20)}{valid}")
-    return tuple(zlib.crc32(x.encode()) % N_FEATURES for x in named)
+    return (_usual_shape_features if len(word) <= 64 else _shape_features)(word)
+
+
+def _named(word: str) -> str:
+    """A neighbouring word as the field sees it: in lower case without punctuation, or ``0`` if it is marked itself."""
+    return "0" if _MARK.search(word) else word.strip(_EDGES).lower()
+
+
+def cue_features(spaced: str, start: int, end: int) -> tuple[int, int, int]:
+    """Numbers of the features of the two words before a run and the one after it."""
+    cues = []
+    for side in ("<", "<<"):
+        while start and spaced[start - 1] == " ":
+            start -= 1
+        first = spaced.rfind(" ", 0, start) + 1
+        cues.append(_number(side[0] + _named(spaced[first:start])))
+        start = first
+    while end < len(spaced) and spaced[end] == " ":
+        end += 1
+    last = spaced.find(" ", end)
+    return cues[0], cues[1], _number(">" + _named(spaced[end:last if last >= 0 else len(spaced)]))
 
 
 # ---- the random field -------------------------------------------------------------------
@@ -147,9 +179,12 @@ class ShapeField:
             tag[:reach[t]] = came[at, tag[:reach[t]]]
         return tags
 
-    def fit(self, features: np.ndarray, lengths: np.ndarray, tags: np.ndarray, rounds: int = 150, rate: float = 0.3,
-            decay: float = 1e-3) -> ShapeField:
-        """Maximise the likelihood of the tags by adaptive gradient steps over the whole labelled table."""
+    def fit(self, features: np.ndarray, lengths: np.ndarray, tags: np.ndarray, rounds: int = 100, rate: float = 0.3,
+            decay: float = 1e-4) -> ShapeField:
+        """Maximise the likelihood of the tags by adaptive gradient steps over the whole labelled table.
+
+        Features seen once or twice keep no weight, so that chance neighbours teach nothing.
+        """
         n, (first, reach) = self.n_tags, self.steps(lengths)
         if not reach:
             return self
@@ -161,14 +196,16 @@ class ShapeField:
         np.add.at(seen, (tags[here], tags[here + 1]), 1)
         np.add.at(seen, (n, tags[first]), 1)
         np.add.at(seen, (tags[last], n), 1)
-        total = [np.full_like(self.shapes, 1e-8), np.full_like(self.moves, 1e-8)]
+        used, slots, times = np.unique(features, return_inverse=True, return_counts=True)
+        slots, shapes = slots.reshape(features.shape), self.shapes[used]
+        total = [np.full_like(shapes, 1e-8), np.full_like(self.moves, 1e-8)]
 
         def log_sum(x: np.ndarray, axis: int) -> np.ndarray:
             top = x.max(axis=axis, keepdims=True)
             return np.squeeze(top, axis) + np.log(np.exp(x - top).sum(axis=axis))
 
         for _ in range(rounds):
-            emitted, move = self.scores(features), self.moves[:n, :n]
+            emitted, move = shapes[slots].sum(axis=1), self.moves[:n, :n]
             ahead, behind = np.zeros_like(emitted), np.zeros_like(emitted)
             ahead[first] = self.moves[n, :n] + emitted[first]
             for t, k in enumerate(reach[1:], 1):
@@ -182,18 +219,18 @@ class ShapeField:
                 whole[first[:k] + t] = log_sum(ahead[first] + behind[first], 1)[:k]
             chance = np.exp(ahead + behind - whole[:, None])
             error = np.eye(n)[tags] - chance
-            up = np.zeros_like(self.shapes)
-            for column in features.T:
-                np.add.at(up, column, error)
+            up = np.stack([np.bincount(slots.ravel(), np.repeat(e, slots.shape[1])) for e in error.T], axis=1)
+            up[times < 3] = 0
             expected = np.zeros_like(seen)
             if len(here):
                 expected[:n, :n] = np.exp(ahead[here][:, :, None] + move + (emitted + behind)[here + 1][:, None, :]
                                           - whole[here][:, None, None]).sum(axis=0)
             expected[n, :n], expected[:n, n] = chance[first].sum(axis=0), chance[last].sum(axis=0)
-            for weights, step, squares in ((self.shapes, up, total[0]), (self.moves, seen - expected, total[1])):
+            for weights, step, squares in ((shapes, up, total[0]), (self.moves, seen - expected, total[1])):
                 step = step - decay * len(tags) * weights
                 squares += step ** 2
                 weights += rate * step / np.sqrt(squares)
+        self.shapes[used] = shapes
         return self
 
 
@@ -201,32 +238,36 @@ def _runs(texts: list[str]) -> tuple[list[tuple[int, int, int]], np.ndarray, np.
     """Marked words of all texts as (text number, start, end), their features, and the lengths of the runs."""
     words, features, lengths = [], [], []
     for i, text in enumerate(texts):
-        for start, end, joined in marked_words(text):
-            words.append((i, start, end))
-            features.append(word_features(text[start:end]))
-            if joined:
-                lengths[-1] += 1
-            else:
-                lengths.append(1)
-    return words, np.array(features, dtype=int).reshape(-1, 3), np.array(lengths, dtype=int)
-
-
-def labelled_texts(docs: DataFrame, text: str = "text", rows: int = 2000) -> list[str]:
-    """At most ``rows`` texts with marked words, none over 20,000 characters, the same on each run."""
-    some = docs.select(F.col(text).alias("text")).filter(
-        (F.length("text") <= 20_000) & F.col("text").rlike("[0-9][0-9.]{5}|@"))
-    return [r["text"] for r in sample_rows(some, rows)]
-
-
-def fit_field(texts: list[str]) -> ShapeField:
-    """Fit on words labelled by the patterns: a word has the kind of the pattern's span it lies in."""
-    words, features, lengths = _runs(texts)
-    spans, tags = [pattern_spans(t) for t in texts], np.zeros(len(words), dtype=int)
+        marked, k = marked_words(text), 0
+        spaced = text.translate(_AS_SPACE) if marked else ""
+        while k < len(marked):
+            j = k + 1
+            while j < len(marked) and marked[j][2]:
+                j += 1
+            cues = cue_features(spaced, marked[k][0], marked[j - 1][1])
+            for start, end, _ in marked[k:j]:
+                words.append((i, start, end))
+                features.append(word_features(text[start:end]) + cues)
+            lengths.append(j - k)
+            k = j
+    return words, np.array(features, dtype=int).reshape(-1, 6), np.array(lengths, dtype=int)
+
+
+def fit_field(labelled: list[Labelled]) -> ShapeField:
+    """Fit on labelled texts: a word has the kind of the detail it lies in."""
+    words, features, lengths = _runs([text for text, _ in labelled])
+    tags = np.zeros(len(words), dtype=int)
     for k, (i, start, end) in enumerate(words):
-        tags[k] = next((kind + 1 for s, kind, e in spans[i] if s < end and start < e), 0)
+        tags[k] = next((KINDS.index(kind) + 1 for s, kind, e in labelled[i][1] if s < end and start < e), 0)
     return ShapeField().fit(features, lengths, tags)
 
 
+@lru_cache(1)
+def usual_field() -> ShapeField:
+    """The field fitted on the made-up labelled table."""
+    return fit_field(labelled_table())
+
+
 def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
     while start < end and text[end - 1] in _EDGES:
         end -= 1
@@ -281,9 +322,12 @@ def personal_spans(text: Column, field: ShapeField) -> Column:
     return of_batches(text)
 
 
-def redact(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with each span replaced by its kind, such as ``[email]``; overlapping spans become one."""
-    field = fit_field(labelled_texts(docs, text))
+def redact(docs: DataFrame, text: str = "text", field: ShapeField | None = None) -> DataFrame:
+    """``docs`` with each span replaced by its kind, such as ``[email]``; overlapping spans become one.
+
+    ``field`` may be one fitted on labelled texts of your own.
+    """
+    field = field or usual_field()
 
     @F.pandas_udf("string")
     def of_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -305,7 +349,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
 def personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Personal data of every document: counts and a digest of the patterns' spans, and all spans."""
     docs = read_table(spark, base, "documents")
-    found = docs.select("doc_id", personal_spans(text_of(), fit_field(labelled_texts(docs))).alias("found"))
+    found = docs.select("doc_id", personal_spans(text_of(), usual_field()).alias("found"))
     fixed = F.filter("found", lambda s: s["found_by"] == "pattern")
 
     def listed(spans: Column) -> Column:
