@@ -136,6 +136,33 @@ def congestion_features(space: DataFrame, dictionary: DataFrame, dataset: str, s
     return out.fillna(0, subset=[c for c in cols if c != "_split"])
 
 
+def coming_half_hours(space: DataFrame, hours: int = 24) -> DataFrame:
+    """Input rows for the half hours that follow each data set's newest one, for all its rooms.
+
+    A room keeps the properties of its newest row.  Its activity is the newest
+    one seen at that time of day, or else the newest of all.  Holidays, events
+    and everything measured are null.
+    """
+    def half_hour(ts: str) -> Column:
+        return (2 * F.hour(ts) + F.minute(ts) / 30).cast("int")
+
+    kept = ("building_id", "room_type", "sensor_type")
+    last = F.max(F.struct("timestamp", "activity_type", *kept)).alias("last")
+    by_time = space.filter(F.col("room_id").isNotNull() & F.col("timestamp").isNotNull()).groupBy(
+        "dataset", "room_id", half_hour("timestamp").alias("half_hour")).agg(last)
+    rooms = by_time.groupBy("dataset", "room_id").agg(
+        F.max("last").alias("last"),
+        F.map_from_entries(F.collect_list(F.struct("half_hour", "last.activity_type"))).alias("activities"))
+    newest = space.groupBy("dataset").agg(F.max("timestamp").alias("newest"))  # one row per data set
+    step = F.expr("INTERVAL 30 MINUTES")
+    coming = rooms.join(F.broadcast(newest), "dataset").select("*", F.explode(F.sequence(
+        F.col("newest") + step, F.col("newest") + F.make_dt_interval(hours=F.lit(hours)), step)).alias("timestamp"))
+    known = {"dataset": F.col("dataset"), "timestamp": F.col("timestamp"), "room_id": F.col("room_id"),
+             "activity_type": F.coalesce(F.col("activities")[half_hour("timestamp")], F.col("last.activity_type")),
+             "is_weekend": _flag(F.weekday("timestamp") >= 5), **{c: F.col(f"last.{c}") for c in kept}}
+    return coming.select(*(known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SPACE_INPUT_SCHEMA.fields))
+
+
 def with_test_flag(features: DataFrame, test_size: float = 0.2) -> DataFrame:
     """Replace ``_split`` with ``is_test`` (hash below ``test_size``)."""
     return features.withColumn("is_test", F.col("_split") < F.lit(float(test_size))).drop("_split")

@@ -12,6 +12,7 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -385,38 +386,36 @@ def insights_report(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(report.schema).option("header", True).csv(os.path.join(target, "insights_report"))
 
 
-def score_room_predictions(spark: SparkSession, base: str, horizon_minutes: int = 30) -> DataFrame:
-    """Serve the congestion forecasters' outputs as rows of the predictions table.
+def room_forecast(space: DataFrame, dataset: str, model: PipelineModel, version: str, confidence: float,
+                  hours: int = 24) -> DataFrame:
+    """Occupancy of a data set's rooms in the ``hours`` after its newest row, as rows of the predictions table.
 
-    Every canteen and library half-hour row with a known room is scored by
-    the current model of its data set; the prediction is valid for
-    ``horizon_minutes`` from its time, and its confidence is the model's
-    test R squared clipped to [0, 1].  The energy forecaster predicts per
-    building, not per room, and is not served here.
+    Each prediction is valid for its half hour and counts as made at the newest row's time.
     """
-    space = read_space(spark, base)
-    target = run_dir(spark, "room_predictions")
-    out = None
+    space = space.filter(F.col("dataset") == dataset)
+    dictionary = ops.label_dictionary(space, dataset, ops.SPACE_CATEGORICALS)
+    coming = ops.congestion_features(ops.coming_half_hours(space, hours), dictionary, dataset, keep_raw=("timestamp", "room_id"))
+    made_at = space.agg(F.max("timestamp")).first()[0]
+    return model.transform(coming).select(
+        uuid_from_key(F.col("raw_room_id"), ts_key("raw_timestamp"), F.lit("occupancy"), F.lit(version)).alias("prediction_id"),
+        F.col("raw_timestamp").alias("ts"), F.col("raw_room_id").alias("room_id"),
+        F.lit("occupancy").alias("prediction_type"), F.col("predicted").alias("predicted_value"),
+        F.lit(float(confidence)).alias("confidence"), F.lit(version).alias("model_version"),
+        (F.col("raw_timestamp") + F.make_dt_interval(mins=F.lit(30))).alias("valid_until"),
+        F.lit(made_at).cast("timestamp").alias("created_at"))
+
+
+def score_room_predictions(spark: SparkSession, base: str, hours: int = 24) -> DataFrame:
+    """Forecast the coming day of every canteen and library room with the current model of its data set.
+
+    The confidence is the model's test R squared clipped to [0, 1].  The energy
+    forecaster predicts per building, not per room, and is not served here.
+    """
+    space, target, out = read_space(spark, base), run_dir(spark, "room_predictions"), None
     for preset, model, predictions, version_name in current_models(
             spark, base, os.path.join(target, "training"), (training.CANTEEN_MODEL, training.LIBRARY_MODEL)):
-        dataset = "canteen" if preset is training.CANTEEN_MODEL else "library"
-        dictionary = ops.label_dictionary(space.filter(F.col("dataset") == dataset), dataset,
-                                          ops.SPACE_CATEGORICALS)
-        feats = ops.congestion_features(space, dictionary, dataset, keep_raw=("timestamp", "room_id")).filter(
-            F.col("raw_room_id").isNotNull())
-        err = F.col("predicted") - F.col("actual")
-        r2 = predictions.agg(F.when(F.var_pop("actual") != 0,
-                                    1 - F.avg(err * err) / F.var_pop("actual"))).first()[0]
-        confidence = min(max(r2 if r2 is not None else 0.0, 0.0), 1.0)
-        version = f"{_slug(preset)}/{version_name}"
-        scored = model.transform(feats)
-        rows = scored.select(
-            uuid_from_key(F.col("raw_room_id"), ts_key("raw_timestamp"), F.lit("occupancy"),
-                          F.lit(version)).alias("prediction_id"),
-            F.col("raw_timestamp").alias("ts"), F.col("raw_room_id").alias("room_id"),
-            F.lit("occupancy").alias("prediction_type"), F.col("predicted").alias("predicted_value"),
-            F.lit(float(confidence)).alias("confidence"), F.lit(version).alias("model_version"),
-            (F.col("raw_timestamp") + F.make_dt_interval(mins=F.lit(horizon_minutes))).alias("valid_until"),
-            F.col("raw_timestamp").alias("created_at"))
+        r2 = ops.regression_metrics(predictions).first()["r2"]
+        rows = room_forecast(space, "canteen" if preset is training.CANTEEN_MODEL else "library", model,
+                             f"{_slug(preset)}/{version_name}", min(max(r2 or 0.0, 0.0), 1.0), hours)
         out = rows if out is None else out.unionByName(rows)
-    return out.dropDuplicates(["prediction_id"])
+    return out
