@@ -38,8 +38,8 @@ class Collisions:
     threshold: float = 0.65        # share of the lines on which a vector must fall into the window
     growth: float = 1.25           # from one radius to the next
     first_radius: float = 0.1      # in standard deviations of the projections
-    block_rows: int = 8192
-    chunk_rows: int = 1024
+    block_rows: int = 16384
+    chunk_rows: int = 4096
     seed: int = 11
 
 
@@ -57,17 +57,17 @@ class SortedProjections:
     def search(self, query: np.ndarray, k: int, is_own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and distances of at least the ``k`` nearest found; ``is_own`` marks rows to leave out."""
         how, n = self.how, len(self.vectors)
-        centre, radius = query @ self.lines, how.first_radius * self.step
-        hits, seen = np.zeros(n, dtype=np.int32), is_own.copy()
+        centre = query @ self.lines
+        radii = how.first_radius * self.step * how.growth ** np.arange(self._steps(centre))
+        reach = how.width * radii / 2
+        hits, seen = np.zeros(n, dtype=np.int64), is_own.copy()
         low = high = np.array([np.searchsorted(v, c) for v, c in zip(self.values, centre)])
+        lows = np.array([np.searchsorted(v, c - reach) for v, c in zip(self.values, centre)]).T
+        highs = np.array([np.searchsorted(v, c + reach, side="right") for v, c in zip(self.values, centre)]).T
         found, distances = np.empty(0, dtype=int), np.empty(0)
-        while True:
-            reach = how.width * radius / 2
-            wider = [(np.searchsorted(v, c - reach), np.searchsorted(v, c + reach, side="right"))
-                     for v, c in zip(self.values, centre)]
-            new_low, new_high = np.array(wider).T
+        for radius, new_low, new_high in zip(radii, lows, highs):
             entered = [part for o, a, b, c, d in zip(self.order, new_low, low, high, new_high) for part in (o[a:b], o[c:d])]
-            hits += np.bincount(np.concatenate(entered), minlength=n).astype(np.int32)
+            hits += np.bincount(np.concatenate(entered), minlength=n)
             low, high = new_low, new_high
             fresh = np.nonzero((hits >= how.threshold * how.lines) & ~seen)[0]
             if len(fresh):
@@ -75,8 +75,14 @@ class SortedProjections:
                 found = np.concatenate([found, fresh])
                 distances = np.concatenate([distances, np.sqrt(((self.vectors[fresh] - query) ** 2).sum(axis=1))])
             if len(found) >= k and np.partition(distances, k - 1)[k - 1] <= radius or seen.all():
-                return found, distances
-            radius *= how.growth
+                break
+        return found, distances
+
+    def _steps(self, centre: np.ndarray) -> int:
+        """How many radii it takes until the windows around ``centre`` hold every projection."""
+        furthest = max((self.values[:, -1] - centre).max(), (centre - self.values[:, 0]).max())
+        times = min(2 * furthest / (self.how.width * self.how.first_radius * self.step), 1e300)
+        return 2 + max(0, int(np.log(times) / np.log(self.how.growth))) if times > 0 else 2
 
 
 def _searching(k: int, how: Collisions) -> Callable[[pa.Table], pa.Table]:
