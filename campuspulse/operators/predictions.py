@@ -61,23 +61,27 @@ def prediction_accuracy(preds: DataFrame, readings: DataFrame) -> DataFrame:
     A prediction of type ``energy`` or ``occupancy`` covers the UTC hours
     from its time to its expiry (both truncated to the hour).  Stored
     readings of the same room and sensor type are first rolled up per hour,
-    then joined on (room, type, hour): an equi-join on at most 169 rows per
-    prediction, never all readings of a room.  ``actual`` is the mean window
-    mean over those hours, null when there is none; a prediction that expires
-    before its own time covers no hour.
+    then joined on (room, type, day), never all readings of a room, and kept
+    if the hour is covered.  ``actual`` is the mean window mean over those
+    hours, null when there is none; a prediction that expires before its own
+    time covers no hour.
+
+    Spark takes the table of days for no larger than the predictions' files and
+    would copy it to every executor, so the joins ask for a shuffle.
     """
     served = preds.filter(F.col("prediction_type").isin(*SERVED_TYPES)).select(
         "prediction_id", "room_id", "prediction_type", "predicted_value", "model_version", "ts", "valid_until")
-    lasting = served.filter(F.date_trunc("hour", "ts") <= F.date_trunc("hour", "valid_until"))
-    hours = lasting.select("prediction_id", "room_id", F.col("prediction_type").alias("sensor_type"),
-                          F.explode(F.sequence(F.date_trunc("hour", "ts"), F.date_trunc("hour", "valid_until"),
-                                               F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    first, last = F.date_trunc("hour", "ts"), F.date_trunc("hour", "valid_until")
+    days = served.filter(first <= last).select(
+        "prediction_id", "room_id", F.col("prediction_type").alias("sensor_type"), first.alias("_first"), last.alias("_last"),
+        F.explode(F.sequence(F.to_date(first), F.to_date(last))).alias("_day"))
     hourly = readings.filter(F.col("sensor_type").isin(*SERVED_TYPES) & F.col("avg_value").isNotNull()).groupBy(
         "room_id", "sensor_type", F.date_trunc("hour", "ts").alias("hour")).agg(
-        F.sum("avg_value").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    covered = hours.join(hourly, on=["room_id", "sensor_type", "hour"], how="inner").groupBy("prediction_id").agg(
+        F.sum("avg_value").alias("_sum"), F.count(F.lit(1)).alias("_n")).withColumn("_day", F.to_date("hour"))
+    covered = days.hint("merge").join(hourly, on=["room_id", "sensor_type", "_day"], how="inner").filter(
+        F.col("hour").between(F.col("_first"), F.col("_last"))).groupBy("prediction_id").agg(
         F.sum("_sum").alias("_sum"), F.sum("_n").alias("readings"))
-    joined = served.join(covered, on="prediction_id", how="left")
+    joined = served.join(covered.hint("merge"), on="prediction_id", how="left")
     actual = F.col("_sum") / F.col("readings")
     return joined.select(
         "prediction_id", "room_id", "prediction_type", "model_version", "predicted_value",

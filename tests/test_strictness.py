@@ -85,6 +85,26 @@ def test_a_prediction_that_expires_before_its_time_has_no_actual(spark):
     assert predictions.prediction_accuracy(served, stored).select("actual", "readings").collect() == [(None, 0)]
 
 
+def _predicted_and_stored(spark, folder):
+    """A prediction from 22:30 to 01:10 of the next day, and readings of the hours around it, as small stored tables."""
+    at = dt.datetime(2026, 1, 5, 22, 30)
+    served = spark.createDataFrame([("p", "r", "energy", 1.0, "v", at, dt.datetime(2026, 1, 6, 1, 10))],
+                                   "prediction_id string, room_id string, prediction_type string, predicted_value double, "
+                                   "model_version string, ts timestamp, valid_until timestamp")
+    hours = [(5, 21, 59, 100.0), (5, 22, 0, 1.0), (5, 23, 59, 2.0), (6, 0, 0, 3.0), (6, 1, 59, 6.0), (6, 2, 0, 100.0), (4, 23, 0, 100.0)]
+    stored = spark.createDataFrame([("r", "energy", value, dt.datetime(2026, 1, day, hour, minute)) for day, hour, minute, value in hours],
+                                   "room_id string, sensor_type string, avg_value double, ts timestamp")
+    served.write.parquet(f"{folder}/served")
+    stored.write.parquet(f"{folder}/stored")
+    return spark.read.parquet(f"{folder}/served"), spark.read.parquet(f"{folder}/stored")
+
+
+def test_the_hours_of_predictions_are_not_copied_to_every_executor(spark, tmp_path):
+    accuracy = predictions.prediction_accuracy(*_predicted_and_stored(spark, tmp_path))
+    assert accuracy.select("actual", "readings", "abs_error").collect() == [(3.0, 4, 2.0)]
+    assert "BroadcastExchange" not in accuracy._jdf.queryExecution().executedPlan().toString()
+
+
 def test_equal_incoming_alerts_get_ids_of_their_own(spark, sf_small):
     schema = spark.read.parquet(f"{sf_small}/alerts.parquet").schema
     incoming = spark.createDataFrame([("r", "INFO", "hot")] * 3 + [("r", "INFO", "cold")], "room_id string, severity string, message string")
