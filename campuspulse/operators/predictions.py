@@ -91,9 +91,9 @@ def prediction_accuracy(preds: DataFrame, readings: DataFrame) -> DataFrame:
 
 def prediction_accuracy_by_model(accuracy: DataFrame, preds: DataFrame) -> DataFrame:
     """Per model version, type and UTC day of prediction: predictions, how many had readings to
-    compare with, and the mean absolute error over those."""
+    compare with, and the mean absolute error over those.  Both tables grow with the predictions, so their join is shuffled."""
     days = preds.select("prediction_id", F.to_date("ts").alias("day"))
-    joined = accuracy.join(days, on="prediction_id", how="inner")
+    joined = accuracy.join(days.hint("merge"), on="prediction_id", how="inner")
     return joined.groupBy("model_version", "prediction_type", "day").agg(
         F.count(F.lit(1)).alias("predictions"),
         F.count_if(F.col("readings") > 0).alias("covered"),

@@ -105,6 +105,13 @@ def test_the_hours_of_predictions_are_not_copied_to_every_executor(spark, tmp_pa
     assert "BroadcastExchange" not in accuracy._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_accuracy_of_models_copies_no_table_of_predictions(spark, tmp_path):
+    served, stored = _predicted_and_stored(spark, tmp_path)
+    models = predictions.prediction_accuracy_by_model(predictions.prediction_accuracy(served, stored), served)
+    assert models.collect() == [("v", "energy", dt.date(2026, 1, 5), 1, 1, 2.0)]
+    assert "BroadcastExchange" not in models._jdf.queryExecution().executedPlan().toString()
+
+
 def test_equal_incoming_alerts_get_ids_of_their_own(spark, sf_small):
     schema = spark.read.parquet(f"{sf_small}/alerts.parquet").schema
     incoming = spark.createDataFrame([("r", "INFO", "hot")] * 3 + [("r", "INFO", "cold")], "room_id string, severity string, message string")
