@@ -36,7 +36,7 @@ MESSAGE_COLUMNS = ("channel", "event_time", "room_id", "building_id", "sensor_ty
 PUBLISHED_COLUMNS = (*MESSAGE_COLUMNS[:-1], "position", "payload")
 MESSAGE_SCHEMA = ("channel string, event_time timestamp, room_id string, building_id string, sensor_type string, node_id string, "
                   "sample_count long, message_id string, position long, payload string")
-#: Messages that one task numbers and writes.
+#: Messages that one task numbers and writes, if they are dealt out evenly.
 MESSAGES_PER_FILE = 500_000
 
 
@@ -72,17 +72,19 @@ class Outbox:
         self.spark, self.folder = spark, folder
         self.log = changelog.MergedLog(spark, folder, ["message_id"])
 
-    def append(self, messages: DataFrame, batch_id: int) -> bool:
+    def append(self, messages: DataFrame, batch_id: int, stored: bool = False) -> bool:
         """Publish a batch's messages, unless that has been done; tells whether it was done now.
 
-        ``messages`` must give the same rows each time it is read.
+        ``messages`` must give the same rows each time it is read.  If they come straight from a ``stored`` table,
+        its files are numbered as they lie, without a shuffle; what has yet to be worked out is dealt out anew.
         """
         tasks = 0 if self.log.holds(batch_id) else -(-messages.count() // MESSAGES_PER_FILE)
         if tasks:
             # Rows are numbered in turn over the tasks: row r of task t gets r * tasks + t.
             number = F.monotonically_increasing_id()
             row, task = number.bitwiseAND(F.lit((1 << 33) - 1)), F.shiftrightunsigned(number, 33)
-            dealt = messages.select(*MESSAGE_COLUMNS).repartition(tasks, "message_id")
+            chosen = messages.select(*MESSAGE_COLUMNS)
+            dealt = chosen.coalesce(tasks) if stored else chosen.repartition(tasks, "message_id")
             self.log.write(dealt.withColumn("position", self.newest_position() + 1 + row * tasks + task), batch_id)
         return bool(tasks)
 

@@ -26,8 +26,8 @@ class Relay:
         self.states = publish.Outbox(spark, f"{folder}/room_states")
 
     def deliver(self, deliveries: DataFrame, subscriptions: DataFrame, state: DataFrame, batch_id: int) -> None:
-        """``deliveries`` as :func:`routing.route_updates` gives them; ``state`` is that of all rooms by now."""
-        self.events.append(self._to_recipients(deliveries), batch_id)
+        """``deliveries``: a stored table of what :func:`routing.route_updates` gives; ``state`` is that of all rooms by now."""
+        self.events.append(self._to_recipients(deliveries), batch_id, stored=True)
         self.states.append(self._to_new_subscribers(subscriptions, state), batch_id)
 
     def _to_recipients(self, deliveries: DataFrame) -> DataFrame:

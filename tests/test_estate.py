@@ -6,6 +6,7 @@ import pytest
 
 from campuspulse.operators import routing
 from campuspulse.plans import estate
+from campuspulse.streaming import publish
 from campuspulse.streaming.relay import Relay
 from tests.oracle import compare, data_root, duck
 
@@ -71,6 +72,20 @@ def test_deliveries_are_published_to_their_recipients(spark, sf_small, tmp_path)
         Relay(spark, f"{tmp_path}/relay").states.messages().select("message_id").distinct().count()
 
 
+def test_stored_deliveries_are_numbered_as_they_lie(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(publish, "MESSAGES_PER_FILE", 10)
+    nodes = [f"n{k:02d}" for k in range(50)]
+    deliveries = spark.createDataFrame([(n,) for n in nodes], "node_id string").selectExpr(
+        "'node.offline' event", "'admins' recipient", "string(null) room_id", "string(null) building_id", "string(null) sensor_type",
+        "node_id", "timestamp'2026-01-05 12:00:00' event_time", "'{}' payload")
+    deliveries.coalesce(1).write.parquet(f"{tmp_path}/deliveries")
+    relay = Relay(spark, f"{tmp_path}/relay")
+    relay.deliver(spark.read.parquet(f"{tmp_path}/deliveries"), spark.createDataFrame([], "subscriber_id string, scope string, target_id string"),
+                  spark.createDataFrame([], "room_id string, sensor_type string, last_updated timestamp, sample_count long"), 0)
+    published = relay.events.messages().orderBy("position").collect()
+    assert [m.node_id for m in published] == nodes and len({m.position for m in published}) == len(nodes)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_overview_matches_sql_sums(spark, folder):
     base = os.path.join(data_root(), folder)
