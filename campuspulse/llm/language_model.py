@@ -32,12 +32,12 @@ from __future__ import annotations
 import heapq
 import math
 import zlib
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain, count, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +52,8 @@ BRANCHES, TAIL_CLASSES = 16, 16
 COMMON_WORDS = 500_000
 #: Tokens that are held at a time, and tokens of one gradient step.
 TOKENS_HELD, STEP_TOKENS = 400_000, 4096
+#: Tokens that are counted at a time: more of them repeat each other, and fewer counts are sent on.
+TOKENS_COUNTED = 3_000_000
 _PARTS = 64
 #: Evidence that every row begins with: it keeps the first steps short.
 LEAST_SPENT = np.float32(1)
@@ -72,6 +74,7 @@ class Vocabulary:
         self.leaves = {w: k for k, w in enumerate(words)}
         self.counts = np.array([common[w] for w in words] + [-1] * TAIL_CLASSES)
         self.paths, self.bias = class_tree([*(common[w] for w in words), *tail_mass.tolist()])
+        self.depths = (self.paths >= 0).sum(axis=1)
 
 
 def class_tree(sizes: list[float]) -> tuple[np.ndarray, np.ndarray]:
@@ -104,28 +107,38 @@ def tail_class(word: bytes) -> int:
     return zlib.crc32(word[-2:]) % TAIL_CLASSES
 
 
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """The words of texts of bytes, A-Z in lower case; blanks at the ends of a text leave empty words."""
+    return pc.ascii_split_whitespace(pc.ascii_lower(texts.view(pa.string()))).cast(pa.list_(pa.binary()))
+
+
 class Tokens:
     """The tokens of some texts as arrays."""
 
-    def __init__(self, texts: list[bytes], known: Vocabulary) -> None:
-        split = [text.lower().split() for text in texts]
-        for words in split:
-            words.append(END)
-        self.words = list(chain.from_iterable(split))
-        lengths = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
+    def __init__(self, texts: list[bytes] | pa.Array, known: Vocabulary) -> None:
+        split = split_words(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.binary()))
+        numbered = split.flatten().dictionary_encode()
+        dictionary = pa.concat_arrays([numbered.dictionary, pa.array([END], pa.binary())])
+        seen = dictionary.to_numpy(zero_copy_only=False).tolist()
+        number, of = numbered.indices.to_numpy(), np.repeat(np.arange(len(split)), split.value_lengths().to_numpy())
+        full = np.nonzero(number != numbered.dictionary.index(b"").as_py())[0]
+        number, of = number.take(full), of.take(full)
+        lengths = np.bincount(of, minlength=len(split)) + 1
+        at = np.full(len(number) + len(split), len(seen) - 1, dtype=np.int32)
+        at[np.arange(len(number)) + of] = number  # the end of each text stays free
+        self.words = pa.DictionaryArray.from_arrays(at, dictionary)
         self.text = np.repeat(np.arange(len(split)), lengths)
-        place = np.arange(len(self.words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        index: dict[bytes, int] = defaultdict(count().__next__)  # numbers words as they come
-        at = np.fromiter(map(index.__getitem__, self.words), dtype=np.int64, count=len(self.words))
-        leaves = np.fromiter(map(known.leaves.get, index, repeat(-1)), dtype=np.int64, count=len(index))
-        seen, other = list(index), np.nonzero(leaves < 0)[0]
-        leaves[other] = [len(known.leaves) + tail_class(seen[k]) for k in other.tolist()]
-        self.leaf = leaves[at]
-        self.count = known.counts[self.leaf]  # -1 for words that are not common
-        hashes = np.fromiter(map(zlib.crc32, index), dtype=np.uint64, count=len(index))[at]
+        place = np.arange(len(at)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        leaves = np.fromiter(map(known.leaves.get, seen, repeat(-1)), dtype=np.int64, count=len(seen))
+        endings = pc.binary_slice(dictionary, -2).dictionary_encode()
+        shared = np.array([tail_class(ending) for ending in endings.dictionary.to_pylist()]).take(endings.indices.to_numpy())
+        leaves = np.where(leaves < 0, len(known.leaves) + shared, leaves)
+        self.leaf = leaves.take(at)
+        self.count = known.counts.take(self.leaf)  # -1 for words that are not common
+        hashes = np.fromiter(map(zlib.crc32, seen), dtype=np.uint64, count=len(seen)).take(at)
         back = [np.where(place >= k, np.roll(hashes, k), np.uint64(k)) for k in (1, 2, 3)]
         self.features = np.stack([_spread(x, k) for k, x in enumerate(
-            (back[0], back[0] * np.uint64(31) + back[1], back[1], back[2]), 1)], axis=1)
+            (back[0], back[0] * np.uint64(31) + back[1], back[1], back[2]), 1)])
 
 
 def _spread(x: np.ndarray, kind: int) -> np.ndarray:
@@ -133,12 +146,8 @@ def _spread(x: np.ndarray, kind: int) -> np.ndarray:
     return (x ^ (x >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """In place; the largest bias is zero and weights stay small, so nothing overflows below the bound."""
-    np.minimum(logits, 80, out=logits)
-    np.exp(logits, out=logits)
-    logits /= np.maximum(logits.sum(axis=1, keepdims=True), 1e-30)
-    return logits
+def _row_sums(sizes: np.ndarray) -> np.ndarray:
+    return np.maximum(sizes @ np.ones(sizes.shape[1], dtype=np.float32), 1e-30)
 
 
 class MaxEntModel:
@@ -147,17 +156,21 @@ class MaxEntModel:
     def __init__(self, known: Vocabulary, weights: np.ndarray) -> None:
         self.known, self.weights = known, weights
         self.spent = np.full(len(weights), LEAST_SPENT, dtype=np.float32)
+        self.speaker = np.empty(len(weights), dtype=np.int32)
+        self.factors: tuple[np.ndarray, np.ndarray] | None = None
 
     def _choices(self, tokens: Tokens) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For the tokens of each step, every choice of a branch: its token, rows of weights, class and branch."""
+        """For the tokens of each step, every choice of a branch: its token, rows of weights (one for each feature), class and branch."""
         bits = np.uint64(64 - (len(self.weights) - 1).bit_length())
         for k in range(0, len(tokens.words), STEP_TOKENS):
             part = slice(k, min(k + STEP_TOKENS, len(tokens.words)))
             paths = self.known.paths.take(tokens.leaf[part], axis=0)
-            of, level = np.nonzero(paths >= 0)
-            of_class, branch = np.divmod(paths[of, level], BRANCHES)
-            features = tokens.features[part].take(of, axis=0) + of_class[:, None].astype(np.uint64)
-            yield part, of, ((features * np.uint64(0xC2B2AE3D27D4EB4F)) >> bits).astype(np.int64), of_class, branch
+            of = np.repeat(np.arange(len(paths)), self.known.depths.take(tokens.leaf[part]))
+            steps = paths[paths >= 0]
+            of_class = steps // BRANCHES
+            branch = steps - of_class * BRANCHES
+            features = tokens.features[:, part].take(of, axis=1) + of_class.astype(np.uint64)
+            yield part, of, ((features * np.uint64(0xC2B2AE3D27D4EB4F)) >> bits).view(np.int64), of_class, branch
 
     def drawn_in(self, evidence: np.ndarray, strength: float) -> MaxEntModel:
         """The model with each row of weights as strong as its evidence allows."""
@@ -165,46 +178,69 @@ class MaxEntModel:
 
     def chances(self, rows: np.ndarray, of_class: np.ndarray) -> np.ndarray:
         logits = self.known.bias.take(of_class, axis=0)
-        for column in rows.T:
+        for column in rows:
             logits += self.weights.take(column, axis=0)
-        return _softmax(logits)
+        np.minimum(logits, 80, out=logits)  # the largest bias is zero and weights stay small: nothing overflows below
+        np.exp(logits, out=logits)
+        logits /= _row_sums(logits)[:, None]
+        return logits
 
     def learn(self, tokens: Tokens, rate: float) -> None:
+        self.factors = None
+        whole_rows = self.weights.view(f"V{self.weights[0].nbytes}")[:, 0]  # set in one piece each
         for _, of, rows, of_class, branch in self._choices(tokens):
             error = self.chances(rows, of_class)
-            error[np.arange(len(of)), branch] -= 1
-            shift = len(of).bit_length()
-            for column in rows.T:
-                packed = np.sort((column << shift) + np.arange(len(of)))
-                ordered, order = packed >> shift, packed & ((1 << shift) - 1)
-                last = np.nonzero(np.append(ordered[1:] != ordered[:-1], True))[0]
-                slope = np.cumsum(error.take(order, axis=0), axis=0).take(last, axis=0)  # sums up to each row's end
-                slope[1:] -= slope[:-1].copy()
-                at = ordered[last]
-                spent = self.spent[at] + np.einsum("ij,ij->i", slope, slope) / BRANCHES
+            choices = np.arange(len(of), dtype=np.int32)
+            error.reshape(-1)[choices * BRANCHES + branch] -= 1
+            for column in rows:
+                at, slope = self._sum_by_row(column, choices, error)
+                spent = self.spent.take(at) + np.einsum("ij,ij->i", slope, slope) / BRANCHES
                 self.spent[at] = spent
                 slope *= (rate / np.sqrt(spent))[:, None]
-                self.weights[at] = self.weights.take(at, axis=0) - slope
+                np.subtract(self.weights.take(at, axis=0), slope, out=slope)
+                whole_rows[at] = slope.view(whole_rows.dtype)[:, 0]
+
+    def _sum_by_row(self, rows: np.ndarray, choices: np.ndarray, error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The different rows of weights, and for each the sum of its choices' errors.
+
+        One choice speaks for each row, and only the others are added to it: most contexts are met once in a step.
+        """
+        self.speaker[rows] = choices
+        speaker = self.speaker.take(rows)
+        speaks = speaker == choices
+        first, others = np.nonzero(speaks)[0], np.nonzero(~speaks)[0]
+        slope = error.take(first, axis=0)
+        place = (np.cumsum(speaks) - 1).take(speaker.take(others))
+        pairs = np.complex64  # adds two numbers at a time
+        into = place[:, None] * (BRANCHES // 2) + np.arange(BRANCHES // 2)
+        np.add.at(slope.view(pairs).reshape(-1), into.reshape(-1), error.view(pairs).take(others, axis=0).reshape(-1))
+        return rows.take(first), slope
 
     def score(self, tokens: Tokens) -> np.ndarray:
         """Log10 chance of each token; for one that is not common without its own count, which is added as log10(count + 1)."""
         out = np.empty(len(tokens.words))
+        if self.factors is None:  # the weights stay as they are now: their exponentials are taken once, and multiplied
+            self.factors = np.exp(np.clip(self.weights, -20, 20)), np.exp(self.known.bias)
+        factors, sizes = self.factors
         for part, of, rows, of_class, branch in self._choices(tokens):
-            chance = self.chances(rows, of_class)[np.arange(len(of)), branch]
+            size = sizes.take(of_class, axis=0)
+            for column in rows:
+                size *= factors.take(column, axis=0)
+            chance = size.reshape(-1).take(np.arange(len(of)) * BRANCHES + branch) / _row_sums(size)
             out[part] = np.bincount(of, weights=np.log10(np.maximum(chance, 1e-30, dtype=np.float64)))
         tail = np.nonzero(tokens.count < 0)[0]
         out[tail] -= np.log10(self.known.tail_mass[tokens.leaf[tail] - len(self.known.leaves)])
         return out
 
 
-def _held(texts: list[bytes], most: int = TOKENS_HELD) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with about ``most`` tokens."""
+def _held(texts: pa.RecordBatch, most: int = TOKENS_HELD) -> Iterator[pa.RecordBatch]:
+    """The rows of ``texts`` (with ``bytes``) in parts of about ``most`` tokens."""
     first, size = 0, 0
-    for k, text in enumerate(texts):
-        size += len(text) // 6 + 1
-        if size >= most or k == len(texts) - 1:
-            yield first, k + 1
-            first, size = k + 1, 0
+    for k, length in enumerate(pc.binary_length(texts["bytes"]).to_pylist(), 1):
+        size += length // 6 + 1
+        if size >= most or k == len(texts):
+            yield texts.slice(first, k - first)
+            first, size = k, 0
 
 
 # ---- jobs ---------------------------------------------------------------------------------------
@@ -213,19 +249,11 @@ def count_words(texts: DataFrame) -> DataFrame:
     """``word`` and ``n`` over all rows of ``texts`` (``bytes``), end tokens included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
-
-        def made() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
-
         for batch in batches:
-            for text in batch["bytes"]:
-                found.update(text.as_py().lower().split())
-                found[END] += 1
-                if len(found) > TOKENS_HELD:
-                    yield made()
-                    found.clear()
-        yield made()
+            yield pa.RecordBatch.from_arrays([pa.array([END], pa.binary()), pa.array([len(batch)], pa.int64())], ["word", "n"])
+            for part in _held(batch, TOKENS_COUNTED):
+                found = split_words(part["bytes"]).flatten().value_counts()
+                yield pa.RecordBatch.from_arrays(found.flatten(), ["word", "n"]).filter(pc.not_equal(found.field(0), b""))
 
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -272,15 +300,14 @@ def train(texts: DataFrame, known: Vocabulary, rate: float = 0.25) -> MaxEntMode
             start, known_evidence = shared.value
             model, seen = MaxEntModel(words.value, start.copy()), 0
             for batch in batches:
-                data = batch["bytes"].to_pylist()
-                if last_turn and not seen:
-                    unmet = Tokens(data[:next(_held(data, TRIAL_TOKENS))[1]], words.value)
+                if last_turn and not seen and len(batch):
+                    unmet = Tokens(next(_held(batch, TRIAL_TOKENS))["bytes"], words.value)
                     logs = [model.drawn_in(known_evidence, strength).score(unmet).sum() for strength in STRENGTHS]
                     yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([np.array(logs, dtype=np.float32).tobytes()])],
                                                      ["part", "sums"])
-                for first, last in _held(data):
-                    model.learn(Tokens(data[first:last], words.value), rate)
-                seen += len(data)
+                for part in _held(batch):
+                    model.learn(Tokens(part["bytes"], words.value), rate)
+                seen += len(batch)
             if not seen:
                 return
             edges = np.linspace(0, len(model.weights), _PARTS + 1).astype(int)
@@ -309,20 +336,19 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: MaxEntModel) -> DataF
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = MaxEntModel(*shared.value)
+        own_logs = np.log10(np.maximum(model.known.counts, 0) + 1.0)
         for batch in batches:
-            data = batch["bytes"].to_pylist()
-            for first, last in _held(data):
-                tokens, n = Tokens(data[first:last], shared.value[0]), last - first
+            for part in _held(batch):
+                tokens, n = Tokens(part["bytes"], shared.value[0]), len(part)
                 counted = tokens.count >= 0
-                own = np.log10(np.maximum(tokens.count, 0) + 1.0)
+                own = own_logs.take(tokens.leaf)
 
                 def total(values: np.ndarray, of: np.ndarray = tokens.text, n: int = n) -> np.ndarray:
                     return np.bincount(of, weights=values, minlength=n)
 
                 rare = np.nonzero(~counted)[0]
                 ends = np.searchsorted(tokens.text[rare], np.arange(n + 1)).astype(np.int32)
-                words = pa.ListArray.from_arrays(pa.array(ends), pa.array([tokens.words[k] for k in rare], pa.binary()))
-                part = batch.slice(first, n)
+                words = pa.ListArray.from_arrays(pa.array(ends), tokens.words.take(pa.array(rare)).dictionary_decode())
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], part["held_out"], pa.array(np.bincount(tokens.text, minlength=n)),
                      pa.array(total(counted).astype(np.int64)), pa.array(total(own)),
@@ -334,7 +360,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: MaxEntModel) -> DataF
         score, "doc_id long, held_out boolean, n_tokens long, n_common long, common_logs double, model_logs double, rare array<binary>"
     ).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     scored = spark.read.parquet(folder)
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row").agg(
+    rare = scored.select("row", F.explode("rare").alias("word")).join(counts.hint("shuffle_hash"), "word").groupBy("row").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     logs = F.coalesce("rare_logs", F.lit(0.0))
     return scored.drop("rare").join(rare, "row", "left").select(

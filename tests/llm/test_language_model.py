@@ -82,6 +82,33 @@ def test_chances_of_all_tokens_add_up_to_one():
         assert abs(total - 1) < 1e-3
 
 
+def test_errors_of_choices_that_share_a_row_are_added_up():
+    rng = lm.np.random.default_rng(1)
+    model = lm.MaxEntModel(vocabulary(40, 0)[1], lm.np.zeros((64, lm.BRANCHES), dtype="float32"))
+    for n_rows in (1, 9, 64):
+        rows, error = rng.integers(0, n_rows, 500), rng.random((500, lm.BRANCHES), dtype="float32")
+        at, sums = model._sum_by_row(rows, lm.np.arange(500, dtype="int32"), error)
+        assert sorted(at.tolist()) == sorted(set(rows.tolist()))
+        for row, got in zip(at, sums, strict=True):
+            assert lm.np.allclose(got, error[rows == row].sum(axis=0), rtol=1e-4)
+
+
+def test_tokens_are_the_words_between_blanks_and_an_end_for_each_text():
+    given = [b"", b"  ", b" One\x0btwo\x0c THREE\r\n", "\xc4b\xa0c d".encode(), b"w1", b"\xff w1 x\x1fy "]
+    tokens = lm.Tokens(given, vocabulary(3, 2)[1])
+    assert tokens.words.to_pylist() == [w for t in given for w in [*t.lower().split(), lm.END]]
+    assert tokens.text.tolist() == [k for k, t in enumerate(given) for _ in range(len(t.split()) + 1)]
+    assert [int(n) for w, n in zip(tokens.words.to_pylist(), tokens.count, strict=True) if w == b"w1"] == [2, 2]
+
+
+def test_scores_follow_what_is_learnt_between_them():
+    known = vocabulary(40, 0)[1]
+    model, tokens = lm.MaxEntModel(known, lm.np.zeros((1 << 12, lm.BRANCHES), dtype="float32")), lm.Tokens([b"w1 w2 w3"], known)
+    before = model.score(tokens).sum()
+    model.learn(tokens, 0.25)
+    assert model.score(tokens).sum() > before
+
+
 def test_every_common_word_is_predicted_from_the_words_before_it():
     """Also the last of 3000 equally frequent words, and from the third word back alone."""
     known = lm.Vocabulary({f"w{i}".encode(): 5 for i in range(3000)} | {lm.END: 5}, 15005, 3001, lm.np.ones(lm.TAIL_CLASSES))
