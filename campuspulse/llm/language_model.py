@@ -55,6 +55,8 @@ TOKENS_HELD, STEP_TOKENS = 400_000, 4096
 #: Tokens that are counted at a time: more of them repeat each other, and fewer counts are sent on.
 TOKENS_COUNTED = 3_000_000
 _PARTS = 64
+#: Spreads the sum of a feature and a class over the table of weights.
+MIXER = np.uint64(0xC2B2AE3D27D4EB4F)
 #: Evidence that every row begins with: it keeps the first steps short.
 LEAST_SPENT = np.float32(1)
 #: How much evidence halves a row's weights: the strengths to choose from, and the tokens of a task that are scored for it.
@@ -138,7 +140,7 @@ class Tokens:
         hashes = np.fromiter(map(zlib.crc32, seen), dtype=np.uint64, count=len(seen)).take(at)
         back = [np.where(place >= k, np.roll(hashes, k), np.uint64(k)) for k in (1, 2, 3)]
         self.features = np.stack([_spread(x, k) for k, x in enumerate(
-            (back[0], back[0] * np.uint64(31) + back[1], back[1], back[2]), 1)])
+            (back[0], back[0] * np.uint64(31) + back[1], back[1], back[2]), 1)]) * MIXER
 
 
 def _spread(x: np.ndarray, kind: int) -> np.ndarray:
@@ -169,8 +171,10 @@ class MaxEntModel:
             steps = paths[paths >= 0]
             of_class = steps // BRANCHES
             branch = steps - of_class * BRANCHES
-            features = tokens.features[:, part].take(of, axis=1) + of_class.astype(np.uint64)
-            yield part, of, ((features * np.uint64(0xC2B2AE3D27D4EB4F)) >> bits).view(np.int64), of_class, branch
+            rows = tokens.features[:, part].take(of, axis=1)
+            rows += of_class.astype(np.uint64) * MIXER
+            rows >>= bits
+            yield part, of, rows.view(np.int64), of_class, branch
 
     def drawn_in(self, evidence: np.ndarray, strength: float) -> MaxEntModel:
         """The model with each row of weights as strong as its evidence allows."""
@@ -180,7 +184,8 @@ class MaxEntModel:
         logits = self.known.bias.take(of_class, axis=0)
         for column in rows:
             logits += self.weights.take(column, axis=0)
-        np.minimum(logits, 80, out=logits)  # the largest bias is zero and weights stay small: nothing overflows below
+        if logits.size and logits.max() > 80:  # the largest bias is zero and weights stay small: nothing overflows below
+            np.minimum(logits, 80, out=logits)
         np.exp(logits, out=logits)
         logits /= _row_sums(logits)[:, None]
         return logits
@@ -227,7 +232,8 @@ class MaxEntModel:
             for column in rows:
                 size *= factors.take(column, axis=0)
             chance = size.reshape(-1).take(np.arange(len(of)) * BRANCHES + branch) / _row_sums(size)
-            out[part] = np.bincount(of, weights=np.log10(np.maximum(chance, 1e-30, dtype=np.float64)))
+            out[part] = np.bincount(of, weights=np.log(np.maximum(chance, 1e-30, dtype=np.float64)))
+        out /= math.log(10)
         tail = np.nonzero(tokens.count < 0)[0]
         out[tail] -= np.log10(self.known.tail_mass[tokens.leaf[tail] - len(self.known.leaves)])
         return out
